@@ -36,13 +36,14 @@ def vote_params(spark: SparkSession, input_dir: str) -> DataFrame:
 def record_runs(outer: DataFrame, history_dir: str) -> None:
     """Append finished runs to the run history, partitioned by experiment and run.
 
-    The run summaries go to ``<history>/runs`` and the outer-fold rows to
-    ``<history>/folds``, both partitioned by ``experiment, run_id``.
+    The outer-fold rows go to ``<history>/folds`` and then the run summaries
+    to ``<history>/runs``, both partitioned by ``experiment, run_id``. A run
+    counts as recorded once its summary exists, so the summary is written last.
     """
-    S.run_summary(outer).write.mode("append").partitionBy("experiment", "run_id").parquet(
-        f"{history_dir}/runs")
     (outer.where(F.col("finished_at").isNotNull())
      .write.mode("append").partitionBy("experiment", "run_id").parquet(f"{history_dir}/folds"))
+    S.run_summary(outer).write.mode("append").partitionBy("experiment", "run_id").parquet(
+        f"{history_dir}/runs")
 
 
 def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
