@@ -33,7 +33,11 @@ _PUBLISHED: dict[str, tuple[str, VinModel]] = {}
 
 def training_rows(spark: SparkSession, input_dir: str, label: str = TARGET_LABEL) -> tuple[DataFrame, list[str]]:
     """Training rows ``row_id, vin, vehicle_attrs, <label>, label_idx`` and the class list."""
-    labels_df = training_labels(spark, input_dir)
+    return rows_from_labels(training_labels(spark, input_dir), label)
+
+
+def rows_from_labels(labels_df: DataFrame, label: str = TARGET_LABEL) -> tuple[DataFrame, list[str]]:
+    """Training rows and class list (in order of first appearance) from a training-label table."""
     cls = classes(labels_df, label)
     names = [r[label] for r in cls.orderBy("ordinal").collect()]
     rows = (corpus(labels_df, label)
@@ -62,7 +66,13 @@ def nested_cv(spark: SparkSession, input_dir: str, config: TuningConfig = WIDE)
 def publish(spark: SparkSession, input_dir: str, workspace: str, config: TuningConfig = ACTIVE
             ) -> tuple[str, DataFrame, VinModel]:
     """Select, refit and publish a model; return run id, outer results and the model."""
-    rows, names = training_rows(spark, input_dir, config.label)
+    return publish_labels(training_labels(spark, input_dir), workspace, config)
+
+
+def publish_labels(labels_df: DataFrame, workspace: str, config: TuningConfig = ACTIVE
+                   ) -> tuple[str, DataFrame, VinModel]:
+    """Select by nested CV, refit the voted candidate on all rows, save it and record the run."""
+    rows, names = rows_from_labels(labels_df, config.label)
     result = TU.nested_cv(rows, names, config.candidates, config.folds, config.seed, config.l2,
                           config.label, refit=True)
     run_id = uuid.uuid4().hex
