@@ -24,6 +24,7 @@ and ``H = sum(p (1 - p))``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -201,6 +202,26 @@ def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: Da
                                                      s["threshold"].alias("threshold"))).alias("splits")))
 
 
+@contextmanager
+def _latency_mode(spark: SparkSession):
+    """Whole-stage code generation off while training.
+
+    Training runs many small jobs over collapsed units; compiling fresh
+    generated code for each wide per-class aggregation costs more than the
+    interpreted evaluation saves. The previous setting is restored afterwards.
+    """
+    key = "spark.sql.codegen.wholeStage"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float = 3.0,
           bins: int = 16) -> Forest:
     """Train every fit of ``fits`` on its rows of ``data``.
@@ -208,6 +229,11 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
     ``data``: ``fit_id INT, indices ARRAY<INT>, values ARRAY<DOUBLE>, label INT``
     (label in ``0 .. num_classes - 1``). Deterministic: no sampling is involved.
     """
+    with _latency_mode(data.sparkSession):
+        return _train(data, fits, num_classes, l2, bins)
+
+
+def _train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float, bins: int) -> Forest:
     spark = data.sparkSession
     k = num_classes
     borders = cut_lineage(_borders(data, bins))
