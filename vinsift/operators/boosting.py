@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -202,24 +202,36 @@ def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: Da
                                                      s["threshold"].alias("threshold"))).alias("splits")))
 
 
-@contextmanager
-def _latency_mode(spark: SparkSession):
-    """Whole-stage code generation off while training.
+UNITS_PER_PARTITION = 200_000
 
-    Training runs many small jobs over collapsed units; compiling fresh
-    generated code for each wide per-class aggregation costs more than the
-    interpreted evaluation saves. The previous setting is restored afterwards.
-    """
-    key = "spark.sql.codegen.wholeStage"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+
+@contextmanager
+def _session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply session settings for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _latency_settings(units: int, parallelism: int) -> dict[str, str]:
+    """Settings for the many small jobs of a training loop.
+
+    The level passes run over collapsed units, so they are latency-bound:
+    compiling fresh generated code for each wide per-class aggregation costs
+    more than it saves, and adaptive re-planning turns every exchange into
+    its own job. Shuffle partitions are sized from the unit count instead.
+    """
+    parts = max(2, min(parallelism * 4, -(-units // UNITS_PER_PARTITION)))
+    return {"spark.sql.codegen.wholeStage": "false", "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(parts)}
 
 
 def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float = 3.0,
@@ -229,15 +241,17 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
     ``data``: ``fit_id INT, indices ARRAY<INT>, values ARRAY<DOUBLE>, label INT``
     (label in ``0 .. num_classes - 1``). Deterministic: no sampling is involved.
     """
-    with _latency_mode(data.sparkSession):
-        return _train(data, fits, num_classes, l2, bins)
-
-
-def _train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float, bins: int) -> Forest:
     spark = data.sparkSession
     k = num_classes
     borders = cut_lineage(_borders(data, bins))
     units = _units(data, borders, k)
+    settings = _latency_settings(units.count(), spark.sparkContext.defaultParallelism)
+    with _session_conf(spark, settings):
+        return _train(spark, units, borders, fits, k, l2)
+
+
+def _train(spark: SparkSession, units: DataFrame, borders: DataFrame, fits: Sequence[FitSpec], k: int,
+           l2: float) -> Forest:
     lr = {f.fit_id: f.learning_rate for f in fits}
     tree_rows: list[tuple] = []
     leaf_frames: list[DataFrame] = []
@@ -265,13 +279,24 @@ def _train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
                 continue
             ul = (u.where(F.col("fit_id").isin(lvl))
                   .withColumn("leaf", _leaf("bins", _fit_splits({fid: splits[fid] for fid in lvl}))))
+            # Leaf totals travel in the same aggregation as feature -1, and reach
+            # the split rows through a window over (fit, leaf): one job per level.
             cand = (ul.select("fit_id", "leaf", "g", "h", F.explode("bins").alias("feature", "b"))
                     .where(F.col("b") != 0)
                     .withColumn("j", F.explode(F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1))
-                                               .otherwise(F.sequence(F.col("b"), F.lit(-1))))))
-            side = cand.groupBy("fit_id", "leaf", "feature", "j").agg(*_sums("sg", "g", k), *_sums("sh", "h", k))
-            tot = ul.groupBy("fit_id", "leaf").agg(*_sums("tg", "g", k), *_sums("th", "h", k))
-            d = side.join(tot, ["fit_id", "leaf"])
+                                               .otherwise(F.sequence(F.col("b"), F.lit(-1)))))
+                    .select("fit_id", "leaf", "g", "h", "feature", "j"))
+            totals = ul.select("fit_id", "leaf", "g", "h", F.lit(-1).alias("feature"), F.lit(0).alias("j"))
+            sums = (cand.unionByName(totals).groupBy("fit_id", "leaf", "feature", "j")
+                    .agg(*_sums("sg", "g", k), *_sums("sh", "h", k)))
+            w = Window.partitionBy("fit_id", "leaf")
+            is_total = F.col("feature") == -1
+            d = sums.select(
+                "fit_id", "leaf", "feature", "j", *[F.col(f"sg{c}") for c in range(k)],
+                *[F.col(f"sh{c}") for c in range(k)],
+                *[F.max(F.when(is_total, F.col(f"sg{c}"))).over(w).alias(f"tg{c}") for c in range(k)],
+                *[F.max(F.when(is_total, F.col(f"sh{c}"))).over(w).alias(f"th{c}") for c in range(k)],
+            ).where(~is_total)
             g = [F.col(f"sg{c}") for c in range(k)]
             h = [F.col(f"sh{c}") for c in range(k)]
             G = [F.col(f"tg{c}") for c in range(k)]
