@@ -1,4 +1,4 @@
-"""Cleaning queries against their reference SQL on the small and odd tables."""
+"""Cleaning queries against their equivalent SQL on the small and odd tables."""
 
 from __future__ import annotations
 
@@ -36,10 +36,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_small(spark, small, query, sql):
+def test_matches_equivalent_sql_small(spark, small, query, sql):
     assert_same(query(spark, small), small, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_odd(spark, odd, query, sql):
+def test_matches_equivalent_sql_odd(spark, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)

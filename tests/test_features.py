@@ -1,4 +1,4 @@
-"""Features against reference SQL, a plain-Python hash, and fold laws."""
+"""Features against equivalent SQL, a plain-Python hash, and fold laws."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, odd, query, sql):
+def test_matches_equivalent_sql(spark, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)
 
 

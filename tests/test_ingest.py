@@ -1,4 +1,4 @@
-"""Landing-file ingest against reference SQL, plus hand-made edge lines."""
+"""Landing-file ingest against equivalent SQL, plus hand-made edge lines."""
 
 from __future__ import annotations
 

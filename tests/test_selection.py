@@ -1,4 +1,4 @@
-"""Model-selection reports against reference SQL, plus the hand-checked tie rules."""
+"""Model-selection reports against equivalent SQL, plus the hand-checked tie rules."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("which", ["odd", "medium"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_equivalent_sql(spark, request, which, query, sql):
     d = request.getfixturevalue(which)
     assert_same(query(spark, d), d, sql)
 

@@ -1,8 +1,8 @@
 """Multiclass gradient boosting (softmax loss) with oblivious trees, on Spark aggregations.
 
 Many fits train together: every row carries a ``fit_id``, and each pass over
-the data serves all fits of a grid search at once. The driver only ever sees
-model parameters: one winning split per fit and level.
+the data serves all fits of a grid search at once. The Spark driver only ever
+sees model parameters: one winning split per fit and level.
 
 Training data per fit is collapsed first: rows with identical feature vectors
 become one *unit* with a class-count vector, since they always share a leaf.

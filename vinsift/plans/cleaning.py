@@ -282,7 +282,7 @@ def workspace_for(spark: SparkSession, input_dir: str, *parts: str) -> str:
     return input_workspace(spark, input_dir, *parts)
 
 
-# -- reference SQL (DuckDB, over the input tables registered as views) ----------
+# -- equivalent SQL (DuckDB, over the input tables registered as views) ----------
 
 LABEL_VALUES_SQL = """
   SELECT 'make' AS label, vin, make AS value FROM vin_observations

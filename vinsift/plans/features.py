@@ -11,7 +11,7 @@ from vinsift.functions.vin import vehicle_attrs, wmi
 from vinsift.operators import features as FE
 from vinsift.operators.folds import nested_folds as nested_folds_op
 from vinsift.operators.folds import stratified_folds as stratified_folds_op
-from vinsift.plans.cleaning import classes, training_labels
+from vinsift.plans.cleaning import TRAINING_LABELS_CTE_SQL, classes, training_labels
 from vinsift.sources import tables as T
 
 
@@ -82,9 +82,7 @@ def heldout_vectors(spark: SparkSession, input_dir: str, k: int = 2, seed: int =
             .select("row_id", (F.col("fold") == 1).alias("heldout"), "indices", "values"))
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------
-
-from vinsift.plans.cleaning import TRAINING_LABELS_CTE_SQL  # noqa: E402
+# -- equivalent SQL (DuckDB) -------------------------------------------------------
 
 _WS = r"[\s\x{0B}\x{85}\p{Z}]{2,}"
 _NORM = f"lower(regexp_replace(substr(vin, 4, 7), '{_WS}', ' ', 'g'))"

@@ -59,7 +59,7 @@ def score_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/responses").drop("responded_at")
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------
+# -- equivalent SQL (DuckDB) -------------------------------------------------------
 
 VALIDATED_CTE_SQL = """
   r AS (SELECT request_id, min(body) AS body, min(received_at) AS received_at

@@ -58,7 +58,7 @@ def latest_model_run(spark: SparkSession, input_dir: str) -> DataFrame:
     return S.latest_runs(T.outer_scores(spark, input_dir))
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------
+# -- equivalent SQL (DuckDB) -------------------------------------------------------
 
 _PARAMS = "vectorizer, learning_rate, depth, iterations"
 

@@ -113,7 +113,7 @@ def as_observations(typed_with_ids: DataFrame, source: str = "landing") -> DataF
                                  F.current_timestamp().alias("loaded_at"))
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------
+# -- equivalent SQL (DuckDB) -------------------------------------------------------
 
 _SQL_QUOTED = '"[^"]*(?:""[^"]*)*"'
 _SQL_FIELD = f'(?:{_SQL_QUOTED}|(?:[^",][^,]*)?)'
