@@ -32,6 +32,7 @@ CASES = [
     (C.alias_only_conflicts, C.ALIAS_ONLY_CONFLICTS_SQL),
     (C.validate_labels, C.VALIDATE_LABELS_SQL),
     (C.export_validated_csv, C.EXPORT_VALIDATED_CSV_SQL),
+    (C.source_quality, C.SOURCE_QUALITY_SQL),
 ]
 
 

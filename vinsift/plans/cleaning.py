@@ -480,3 +480,36 @@ SELECT label, row_id, verdict FROM v"""
 EXPORT_VALIDATED_CSV_SQL = f"""
 WITH {VERDICTS_CTE_SQL}
 SELECT label, verdict, row_id, vin, make, model, year, body FROM v"""
+
+
+# -- feed quality -------------------------------------------------------------------
+
+def source_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Label quality per source feed.
+
+    For each ``source``: its rows, the rows whose VIN is quarantined for
+    model (conflicting), the rows with a null VIN, and the rows with a null
+    value of each label. Feeds that send conflicting or empty labels show up
+    here before they spoil the training labels.
+    """
+    obs = T.observations(spark, input_dir)
+    bad = V.conflicting_keys(obs, TARGET_LABEL).withColumn("_bad", F.lit(True))
+    flagged = obs.join(bad, KEY, "left")
+    return flagged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_bad").alias("model_conflict_rows"),
+        F.sum(F.col(KEY).isNull().cast("long")).alias("null_vin_rows"),
+        *[F.sum(F.col(lab).isNull().cast("long")).alias(f"null_{lab}_rows") for lab in LABELS])
+
+
+SOURCE_QUALITY_SQL = f"""
+WITH {MODEL_CONFLICTS_SQL}
+SELECT source, count(*) AS rows,
+       CAST(count(mc.vin) AS BIGINT) AS model_conflict_rows,
+       CAST(sum(CASE WHEN o.vin IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_vin_rows,
+       CAST(sum(CASE WHEN make IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_make_rows,
+       CAST(sum(CASE WHEN model IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_model_rows,
+       CAST(sum(CASE WHEN year IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_year_rows,
+       CAST(sum(CASE WHEN body IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_body_rows
+FROM vin_observations o LEFT JOIN mc ON o.vin = mc.vin
+GROUP BY source"""
