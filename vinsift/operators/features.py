@@ -24,24 +24,31 @@ from vinsift.functions.murmur import with_murmur3
 from vinsift.functions.text import bigrams
 from vinsift.operators.ordinal import with_ordinal
 
-LITERAL_MAX_TERMS = 50_000
+# Map literals are searched linearly, so only small term tables are inlined.
+LITERAL_MAX_TERMS = 4_096
 ENTRY = "struct<i:int,w:double>"
 
 
-def sparse_sum(entries: Column, drop_zero: bool = False, normalize: bool = False) -> Column:
-    """``struct<indices, values>`` summing ``w`` per distinct ``i`` of an entry array."""
-    uniq = F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["i"])))
-    pairs = F.transform(uniq, lambda u: F.struct(
+def with_sparse(df: DataFrame, entries: Column, drop_zero: bool = False, normalize: bool = False) -> DataFrame:
+    """Add ``indices`` and ``values``: the sum of ``w`` per distinct ``i`` of an entry array.
+
+    Each step is its own column, so the per-row entry list is computed once
+    and later steps only refer to it.
+    """
+    x = (df.withColumn("_e", entries)
+         .withColumn("_u", F.array_sort(F.array_distinct(F.transform("_e", lambda e: e["i"])))))
+    x = x.withColumn("_p", F.transform("_u", lambda u: F.struct(
         u.alias("i"),
-        F.aggregate(F.filter(entries, lambda e: e["i"] == u), F.lit(0.0),
-                    lambda a, e: a + e["w"]).alias("w")))
+        F.aggregate(F.filter("_e", lambda e: e["i"] == u), F.lit(0.0), lambda a, e: a + e["w"]).alias("w"))))
     if drop_zero:
-        pairs = F.filter(pairs, lambda p: p["w"] != 0)
-    values = F.transform(pairs, lambda p: p["w"])
+        x = x.withColumn("_p", F.filter("_p", lambda p: p["w"] != 0))
+    x = x.withColumn("indices", F.transform("_p", lambda p: p["i"])).withColumn(
+        "values", F.transform("_p", lambda p: p["w"]))
     if normalize:
-        norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda a, x: a + x * x))
-        values = F.when(norm > 0, F.transform(values, lambda x: x / norm)).otherwise(values)
-    return F.struct(F.transform(pairs, lambda p: p["i"]).alias("indices"), values.alias("values"))
+        x = x.withColumn("_n", F.sqrt(F.aggregate("values", F.lit(0.0), lambda a, v: a + v * v)))
+        x = x.withColumn("values", F.when(F.col("_n") > 0, F.transform("values", lambda v: v / F.col("_n")))
+                         .otherwise(F.col("values")))
+    return x.drop("_e", "_u", "_p", "_n")
 
 
 def hashed_terms(terms: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
@@ -137,13 +144,12 @@ def apply_literal(df: DataFrame, text: str, table: DataFrame, drop_zero: bool =
                             F.lit(list(range(1, len(terms) + 1))).cast("array<int>"))
     idx = F.lit([int(r["term_index"]) for r in rows]).cast("array<int>")
     wts = F.lit([float(r["weight"]) for r in rows]).cast("array<double>")
-    found = F.filter(F.transform(bigrams(F.col(text)), lambda t: F.try_element_at(pos, t)),
-                     lambda p: p.isNotNull())
-    entries = F.transform(found, lambda p: F.struct(F.element_at(idx, p).alias("i"),
-                                                   F.element_at(wts, p).alias("w")))
-    v = sparse_sum(entries, drop_zero, normalize)
-    return df.withColumn("_v", v).withColumn("indices", F.col("_v.indices")) \
-        .withColumn("values", F.col("_v.values")).drop("_v")
+    x = df.withColumn("_terms", bigrams(F.col(text)))
+    x = x.withColumn("_found", F.filter(F.transform("_terms", lambda t: F.try_element_at(pos, t)),
+                                        lambda p: p.isNotNull()))
+    entries = F.transform("_found", lambda p: F.struct(F.element_at(idx, p).alias("i"),
+                                                      F.element_at(wts, p).alias("w")))
+    return with_sparse(x, entries, drop_zero, normalize).drop("_terms", "_found")
 
 
 def apply_join(rows: DataFrame, text: str, table: DataFrame, row_key: Sequence[str],
@@ -161,9 +167,10 @@ def apply_join(rows: DataFrame, text: str, table: DataFrame, row_key: Sequence[s
     entries = (hit.groupBy(*keys)
                .agg(F.collect_list(F.struct(F.col("term_index").alias("i"),
                                             F.col("weight").alias("w"))).alias("_e")))
-    v = sparse_sum(F.coalesce(F.col("_e"), F.array().cast(f"array<{ENTRY}>")), drop_zero, normalize)
-    return (rows.select(*keys).join(entries, keys, "left")
-            .select(*keys, v.getField("indices").alias("indices"), v.getField("values").alias("values")))
+    joined = rows.select(*keys).join(entries, keys, "left").withColumnRenamed("_e", "_entries")
+    out = with_sparse(joined, F.coalesce(F.col("_entries"), F.array().cast(f"array<{ENTRY}>")),
+                      drop_zero, normalize)
+    return out.select(*keys, "indices", "values")
 
 
 def vectorize_grouped(rows: DataFrame, kind: str, text: str, fit_rows: DataFrame,

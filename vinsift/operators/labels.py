@@ -73,15 +73,19 @@ def fill_within_key(df: DataFrame, value: str, key: str = KEY, order: str = "row
     rows = df.where(F.col(key).isNotNull())
     lo, width = _chunk_width(rows, order, chunk_rows)
     x = rows.withColumn("_chunk", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    # Both fills use growing frames (start of partition to current row); a
+    # current-row-to-end frame would be re-evaluated for every row.
     w = Window.partitionBy(key, "_chunk").orderBy(order)
+    w_desc = Window.partitionBy(key, "_chunk").orderBy(F.col(order).desc())
     v = F.col(value)
     if forward:
         x = x.withColumn("_ff", F.last(v, True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     if backward:
-        x = x.withColumn("_bf", F.first(v, True).over(w.rowsBetween(0, Window.unboundedFollowing)))
+        x = x.withColumn("_bf", F.last(v, True).over(w_desc.rowsBetween(Window.unboundedPreceding, 0)))
     known = F.when(v.isNotNull(), F.struct(F.col(order).alias("o"), v.alias("v")))
     summary = x.groupBy(key, "_chunk").agg(F.max(known).alias("_last"), F.min(known).alias("_first"))
     wc = Window.partitionBy(key).orderBy("_chunk")
+    wc_desc = Window.partitionBy(key).orderBy(F.col("_chunk").desc())
     carry_cols = []
     if forward:
         summary = summary.withColumn(
@@ -89,7 +93,7 @@ def fill_within_key(df: DataFrame, value: str, key: str = KEY, order: str = "row
         carry_cols.append("_carry_ff")
     if backward:
         summary = summary.withColumn(
-            "_carry_bf", F.first("_first", True).over(wc.rowsBetween(1, Window.unboundedFollowing)).getField("v"))
+            "_carry_bf", F.last("_first", True).over(wc_desc.rowsBetween(Window.unboundedPreceding, -1)).getField("v"))
         carry_cols.append("_carry_bf")
     out = x.join(summary.select(key, "_chunk", *carry_cols), [key, "_chunk"])
     if forward:
