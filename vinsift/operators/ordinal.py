@@ -39,9 +39,3 @@ def with_ordinal(df: DataFrame, order_cols: Sequence[str], name: str = "ordinal"
             .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
             .drop("_part", "_mono", "_offset"))
 
-
-def with_group_ordinal(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                       name: str = "ordinal") -> DataFrame:
-    """1-based position within each group; groups must be small (one task each)."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(name, F.row_number().over(w))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinsift.config import BIGRAMS, HASHING, TFIDF, Candidate
+from vinsift.config import Candidate
 from vinsift.operators import boosting as B
 from vinsift.operators import selection as S
 from vinsift.operators.features import Vectorizer, vectorize_grouped
@@ -199,5 +199,3 @@ def train_holdout(rows: DataFrame, classes: list[str], candidate: Candidate, k:
     return (held.select("row_id", label).join(pred.select("row_id", "prediction"), "row_id", "left")
             .select("row_id", label, F.element_at(names, F.col("prediction") + 1).alias("prediction")))
 
-
-KINDS = (BIGRAMS, HASHING, TFIDF)

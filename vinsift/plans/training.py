@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinsift.config import ACTIVE, KEY, TARGET_LABEL, WIDE, Candidate, TuningConfig
+from vinsift.config import ACTIVE, KEY, TARGET_LABEL, WIDE, TuningConfig
 from vinsift.operators import selection as S
 from vinsift.operators import tuning as TU
 from vinsift.operators.model import VinModel
@@ -153,6 +153,3 @@ def predict_one_vin(spark: SparkSession, input_dir: str, vin: str = "VLTA31KB7N4
     one = spark.createDataFrame([(vin,)], f"{KEY} string")
     return model.predict(one).select(KEY, "prediction")
 
-
-def _candidate(c: Candidate) -> tuple:
-    return c.key()
