@@ -11,7 +11,6 @@ A published run leaves, under a workspace folder:
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from vinsift.plans.cleaning import classes, training_labels
 from vinsift.plans.features import corpus
 from vinsift.plans.selection import record_runs
 from vinsift.session import cut_lineage, input_workspace
+from vinsift.sources import fs
 from vinsift.sources import tables as T
 
 # Models published in this process, by workspace: run id and the in-memory model.
@@ -95,7 +95,7 @@ def train_and_publish_model(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def latest_run(spark: SparkSession, workspace: str, label: str = TARGET_LABEL) -> str | None:
     path = f"{workspace}/runs/runs"
-    if not os.path.exists(path) and not path.startswith(("s3", "gs", "abfs", "hdfs")):
+    if not fs.exists(spark, path):
         return None
     row = S.latest_runs(spark.read.parquet(path)).where(F.col("label") == label).first()
     return row["run_id"] if row else None

@@ -77,7 +77,8 @@ def input_workspace(spark: SparkSession, input_dir: str, *parts: str) -> str:
     Jobs that publish a model and jobs that use it share this folder, so a
     scoring job finds the model a training job published from the same input.
     """
-    tag = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:12]
+    name = input_dir if "://" in input_dir else os.path.abspath(input_dir)
+    tag = hashlib.sha1(name.rstrip("/").encode()).hexdigest()[:12]
     return workspace(spark, f"in-{tag}", *parts)
 
 

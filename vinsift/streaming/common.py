@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vinsift.sources import fs
 from vinsift.sources.tables import DDL
 
 
@@ -17,9 +16,9 @@ def table_stream(spark: SparkSession, input_dir: str, name: str, max_files: int
     The table lives at ``<input_dir>/<name>.parquet`` (a file, or a folder of
     files that grows as data lands).
     """
-    path = os.path.join(input_dir, f"{name}.parquet")
+    path = f"{input_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(DDL[name]).option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(input_dir)
 
@@ -30,7 +29,7 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """Union of the per-batch outputs under ``root`` (only batches before ``before``)."""
-    if not os.path.isdir(root) or not any(n.startswith("batch=") for n in os.listdir(root)):
+    if not any(n.startswith("batch=") for n in fs.child_names(spark, root)):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(f"{schema}, batch BIGINT").option("basePath", root).parquet(root)
     if before is not None:

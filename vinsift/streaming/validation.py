@@ -11,7 +11,6 @@ distinct row, so late rows are handled too.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vinsift.config import KEY, LABELS
 from vinsift.operators import validation as V
 from vinsift.session import fresh_workspace
+from vinsift.sources import fs
 from vinsift.sources.tables import DDL
 from vinsift.streaming.common import batch_path, read_batches, run_until_done, table_stream
 
@@ -60,7 +60,7 @@ def start(spark: SparkSession, observations: DataFrame, out: str, labels: Sequen
 def _latest(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
     """Rows of ``name`` from the latest batch that touched each VIN."""
     root = f"{out}/touched"
-    if not os.path.isdir(root):
+    if not fs.child_names(spark, root):
         return spark.createDataFrame([], schema)
     last = (spark.read.schema("vin STRING, batch BIGINT").option("basePath", root).parquet(root)
             .groupBy(KEY).agg(F.max("batch").alias("batch")))
