@@ -287,7 +287,10 @@ def _train(spark: SparkSession, units: DataFrame, borders: DataFrame, fits: Sequ
                                                .otherwise(F.sequence(F.col("b"), F.lit(-1)))))
                     .select("fit_id", "leaf", "g", "h", "feature", "j"))
             totals = ul.select("fit_id", "leaf", "g", "h", F.lit(-1).alias("feature"), F.lit(0).alias("j"))
-            sums = (cand.unionByName(totals).groupBy("fit_id", "leaf", "feature", "j")
+            # Clustered by (fit, leaf) once, so the aggregation and the window
+            # below need no further exchange.
+            sums = (cand.unionByName(totals).repartition("fit_id", "leaf")
+                    .groupBy("fit_id", "leaf", "feature", "j")
                     .agg(*_sums("sg", "g", k), *_sums("sh", "h", k)))
             w = Window.partitionBy("fit_id", "leaf")
             is_total = F.col("feature") == -1
