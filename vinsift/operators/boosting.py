@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -173,15 +173,18 @@ def _units(data: DataFrame, borders: DataFrame, k: int) -> DataFrame:
                 F.array_repeat(F.lit(0.0), k).alias("scores")))
 
 
+# Per-class expressions are written as SQL text: one call per expression
+# instead of one per arithmetic operator keeps plan building cheap.
+
 def _sums(prefix: str, src: str, k: int) -> list[Column]:
-    return [F.sum(F.col(src)[c]).alias(f"{prefix}{c}") for c in range(k)]
+    return [F.expr(f"sum({src}[{c}]) AS {prefix}{c}") for c in range(k)]
 
 
-def _score(g: Sequence[Column], h: Sequence[Column], l2: float) -> Column:
-    out = F.lit(0.0)
-    for gc, hc in zip(g, h):
-        out = out + gc * gc / (hc + F.lit(l2))
-    return out
+def _gain_expr(k: int, l2: float) -> Column:
+    """Split gain over classes: left + right - parent of ``G^2 / (H + l2)``."""
+    terms = [f"sg{c} * sg{c} / (sh{c} + {l2!r}) + (tg{c} - sg{c}) * (tg{c} - sg{c}) / (th{c} - sh{c} + {l2!r})"
+             f" - tg{c} * tg{c} / (th{c} + {l2!r})" for c in range(k)]
+    return F.expr(" + ".join(terms))
 
 
 def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: DataFrame) -> DataFrame:
@@ -292,20 +295,13 @@ def _train(spark: SparkSession, units: DataFrame, borders: DataFrame, fits: Sequ
             sums = (cand.unionByName(totals).repartition("fit_id", "leaf")
                     .groupBy("fit_id", "leaf", "feature", "j")
                     .agg(*_sums("sg", "g", k), *_sums("sh", "h", k)))
-            w = Window.partitionBy("fit_id", "leaf")
-            is_total = F.col("feature") == -1
+            over = "OVER (PARTITION BY fit_id, leaf)"
             d = sums.select(
-                "fit_id", "leaf", "feature", "j", *[F.col(f"sg{c}") for c in range(k)],
-                *[F.col(f"sh{c}") for c in range(k)],
-                *[F.max(F.when(is_total, F.col(f"sg{c}"))).over(w).alias(f"tg{c}") for c in range(k)],
-                *[F.max(F.when(is_total, F.col(f"sh{c}"))).over(w).alias(f"th{c}") for c in range(k)],
-            ).where(~is_total)
-            g = [F.col(f"sg{c}") for c in range(k)]
-            h = [F.col(f"sh{c}") for c in range(k)]
-            G = [F.col(f"tg{c}") for c in range(k)]
-            H = [F.col(f"th{c}") for c in range(k)]
-            delta = (_score(g, h, l2) + _score([a - b for a, b in zip(G, g)], [a - b for a, b in zip(H, h)], l2)
-                     - _score(G, H, l2))
+                "fit_id", "leaf", "feature", "j", *[f"sg{c}" for c in range(k)], *[f"sh{c}" for c in range(k)],
+                *[F.expr(f"max(CASE WHEN feature = -1 THEN sg{c} END) {over} AS tg{c}") for c in range(k)],
+                *[F.expr(f"max(CASE WHEN feature = -1 THEN sh{c} END) {over} AS th{c}") for c in range(k)],
+            ).where(F.col("feature") >= 0)
+            delta = _gain_expr(k, l2)
             gains = d.groupBy("fit_id", "feature", "j").agg(F.sum(delta).alias("gain"))
             best = (gains.groupBy("fit_id")
                     .agg(F.max(F.struct("gain", (-F.col("feature")).alias("nf"), (-F.col("j")).alias("nj"))).alias("b"))
@@ -326,8 +322,8 @@ def _train(spark: SparkSession, units: DataFrame, borders: DataFrame, fits: Sequ
         ul = u.withColumn("leaf", _leaf("bins", _fit_splits(splits)))
         lv = (ul.groupBy("fit_id", "leaf").agg(*_sums("tg", "g", k), *_sums("th", "h", k))
               .withColumn("lr", F.element_at(rates, F.col("fit_id")))
-              .select("fit_id", "leaf", F.array(*[F.col("lr") * F.col(f"tg{c}") / (F.col(f"th{c}") + F.lit(l2))
-                                                  for c in range(k)]).alias("leaf_values")))
+              .select("fit_id", "leaf", F.expr(
+                  "array(" + ", ".join(f"lr * tg{c} / (th{c} + {l2!r})" for c in range(k)) + ") AS leaf_values")))
         lv = lv.persist(StorageLevel.MEMORY_AND_DISK)
         leaf_frames.append(lv.withColumn("iteration", F.lit(it)))
         for fid, sp_list in splits.items():
