@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "vinsift.workspace"
 
+# Private checkpoint folders of local sessions without spark.checkpoint.dir, per application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
                   driver_memory: str = "8g", app: str = "vinsift") -> SparkSession:
@@ -56,8 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="vinsift-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_FALLBACK.get(sc.applicationId)
+        if root is None:
+            root = _LOCAL_FALLBACK[sc.applicationId] = tempfile.mkdtemp(prefix="vinsift-checkpoint-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
