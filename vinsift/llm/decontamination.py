@@ -106,7 +106,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     near = (known.select("item", "n_words", F.col("print").alias("item_print"), "print", blocks)
             .select("item", "n_words", "item_print", "block", F.expr(f"explode({_near_values()})").alias("mask"),
                     F.expr(block).alias("own")).withColumn("value", F.expr("own ^ mask")).drop("own", "mask"))
-    close = (probed.join(near, ["n_words", "block", "value"]).where(f"bit_count(print ^ item_print) <= {RADIUS}")
+    # A merge join: the looked-up values are many for each item, so their table is not broadcast.
+    close = (probed.join(near.hint("merge"), ["n_words", "block", "value"]).where(f"bit_count(print ^ item_print) <= {RADIUS}")
              .select("id", "at", "item", "n_words", "shingles").distinct()
              .join(known.select("item", "n_words", F.col("shingles").alias("wanted")), ["item", "n_words"]))
     shared = ("aggregate(array_distinct(shingles), 0, (a, s) -> a + "
