@@ -26,7 +26,7 @@ from vinsift.llm.storage import stored
 from vinsift.sources.tables import read_table
 
 SHARE = 23                      # least frequency held, as a power of one half
-FREQUENT_WORDS = 3_000_000      # words whose exact counts go to all workers: 16 bytes each
+FREQUENT_WORDS = 500_000        # words whose exact counts go to all workers: 16 bytes each
 BITS_PER_LEVEL, PROBES = 14, 4
 SEGMENT_TOKENS = 1 << 20        # tokens for each separately built segment of the filter
 BIGRAM_WEIGHT = 0.5
