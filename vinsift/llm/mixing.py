@@ -41,10 +41,11 @@ def fit_domains(labelled: DataFrame, text_col: str, domain_col: str) -> tuple[np
              .select("domain", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow())
     domains = sorted(set(drawn["domain"].to_pylist())) or ["all"]
     counts = np.full((BUCKETS, len(domains)), 0.5)
-    if len(drawn):
-        found = tokens.words(drawn["text"].combine_chunks())
-        of = np.searchsorted(np.array(domains, dtype=object), np.array(drawn["domain"].to_pylist(), dtype=object))
-        np.add.at(counts, (_bucket(found.values), of[tokens.owners(found)]), 1)
+    texts = drawn["text"].combine_chunks()
+    of = np.searchsorted(np.array(domains, dtype=object), np.array(drawn["domain"].to_pylist(), dtype=object))
+    for start, stop in tokens.slices(texts):
+        found = tokens.words(texts.slice(start, stop - start))
+        np.add.at(counts, (_bucket(found.values), of[start:stop][tokens.owners(found)]), 1)
     return np.log(counts / counts.sum(axis=0)).astype(np.float32), domains
 
 
