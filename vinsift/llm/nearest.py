@@ -26,7 +26,7 @@ from vinsift.sources.tables import read_table
 SAMPLE = 20_000                 # vectors that the tree is fitted on, drawn by id hash
 CALIBRATION = 200               # of them serve as calibration queries
 RECALL = 0.97
-BRANCHES, LEAF_SAMPLE = 12, 100
+BRANCHES, LEAF_SAMPLE = 12, 500
 PART_VECTORS, PART_QUERIES = 8192, 1024
 
 
