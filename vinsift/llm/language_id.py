@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinsift.llm import tokens
+from vinsift.llm.sampling import class_sample
 from vinsift.sources.tables import read_table
 
 WINDOW = 256
@@ -114,23 +115,16 @@ def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return room.reshape(-1, WINDOW), np.repeat(np.arange(len(sizes)), counts)
 
 
-def fit(labelled: DataFrame, text_col: str, lang_col: str) -> tuple[ByteNetwork, list[str]]:
-    """Train on the first window of at most ``SAMPLE_PER_LANGUAGE`` documents of each language.
+def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[ByteNetwork, list[str]]:
+    """Train on the first window of about ``SAMPLE_PER_LANGUAGE`` documents of each language at most.
 
-    The documents with the lowest text hashes are taken, so the choice does not depend on order.
-    Rows without text or language are ignored.
+    Rows without id, text or language are ignored.
     """
     start = F.expr(f"substring(CAST(`{text_col}` AS BINARY), 1, {WINDOW})").alias("start")
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), start)
-    # Rows with a low hash are likelier than needed to be enough; the count decides how low.
-    counts = rows.groupBy("lang").count()
-    most = counts.agg(F.max("count")).first()[0]
-    if not most:
+    drawn = (class_sample(labelled.where(F.col(text_col).isNotNull()), id_col, lang_col, SAMPLE_PER_LANGUAGE)
+             .select(F.col(lang_col).alias("lang"), start).toPandas())
+    if drawn.empty:
         return ByteNetwork(1), [UNKNOWN]
-    share = counts.select("lang", F.least(F.lit(1.0), F.lit(SAMPLE_PER_LANGUAGE) / F.col("count")).alias("share"))
-    drawn = (rows.join(share, "lang")
-             .where("(xxhash64(start) & 1048575L) / 1048576D < share").select("lang", "start").toPandas())
     drawn = drawn.sort_values(["lang", "start"])
     classes = sorted(drawn.lang.unique())
     windows = np.stack([np.frombuffer(bytes(b).ljust(WINDOW), dtype=np.uint8) for b in drawn.start])
@@ -169,7 +163,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     without a letter get ``und`` and score 0, as does everything if nothing is labelled.
     Repeated rows and null ids are answered each. Other columns are ignored.
     """
-    network, classes = fit(labelled, text_col, lang_col)
+    network, classes = fit(labelled, id_col, text_col, lang_col)
     extra = {name: column.alias(name) for name, column in (keep or {}).items()}
     source = docs.select(F.col(id_col).alias("id"), *extra.values(),
                          F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))

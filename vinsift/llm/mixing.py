@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinsift.llm import tokens
+from vinsift.llm.sampling import class_sample
 from vinsift.session import cut_lineage
 from vinsift.sources.tables import read_table
 
@@ -32,13 +33,11 @@ def _bucket(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(48)).astype(np.intp)
 
 
-def fit_domains(labelled: DataFrame, text_col: str, domain_col: str) -> tuple[np.ndarray, list[str]]:
+def fit_domains(labelled: DataFrame, id_col: str, text_col: str, domain_col: str) -> tuple[np.ndarray, list[str]]:
     """Log-likelihood of each word bucket in each domain, and the domains in order."""
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(domain_col).isNotNull()).select(
-        F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
-    share = rows.groupBy("domain").agg((F.lit(SAMPLE_PER_DOMAIN) / F.count(F.lit(1))).alias("share"))
-    drawn = (rows.join(share, "domain").where("(xxhash64(text) & 1048575L) / 1048576D < share")
-             .select("domain", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toArrow())
+    drawn = (class_sample(labelled.where(F.col(text_col).isNotNull()), id_col, domain_col, SAMPLE_PER_DOMAIN)
+             .select(F.col(domain_col).cast("string").alias("domain"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+             .toArrow())
     domains = sorted(set(drawn["domain"].to_pylist())) or ["all"]
     counts = np.full((BUCKETS, len(domains)), 0.5)
     texts = drawn["text"].combine_chunks()
@@ -93,7 +92,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     Null, blank and empty texts have equal shares everywhere and no words, so they do not count.
     An empty table gives no rows; if nothing is labelled, all belong to one domain at rate 1.
     """
-    weights, domains = fit_domains(labelled, text_col, domain_col)
+    weights, domains = fit_domains(labelled, id_col, text_col, domain_col)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(source.dtypes)["id"]
     members = cut_lineage(source.mapInArrow(_memberships(weights), f"id {kind}, n_words long, grid array<long>"))

@@ -93,16 +93,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_reach(percent: int) -> str:
     """SQL test whether the odd sketches of rows x and y allow a similarity of ``percent``.
 
-    It errs towards yes by four standard errors of the samples and two samples more.
+    It errs towards yes by four standard errors of the samples and three samples more.
     """
     t, k, bits = percent / 100, 1 << SAMPLE_BITS, SKETCH_BITS
     differ = " + ".join(f"bit_count(x.odd[{i}] ^ y.odd[{i}])" for i in range(bits // 64))
     union = f"((x.n_shingles + y.n_shingles) / {1 + t}D)"
-    filled = f"({k} * (1 - exp(-{union} / {k})))"
+    expected = [f"{k} * (1 - exp(-{n} / {k}))" for n in (union, "x.n_shingles", "y.n_shingles")]
+    # Samples expected of the union, corrected by how many the two sets really have.
+    filled = f"({expected[0]} * (x.n_samples + y.n_samples) / ({expected[1]} + {expected[2]}))"
     slack = f"(0.02D + {4 * (t * (1 - t) / k) ** 0.5}D * (1 - {filled} / {union}))"
     toggles = f"(-{bits / 2}D * ln(greatest(1 - ({differ}) / {bits / 2}D, 1e-9D)))"
     return (f"least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}"
-            f" AND (x.n_samples + y.n_samples - {toggles}) / 2 + 2 >= ({t}D - {slack}) * {filled}")
+            f" AND (x.n_samples + y.n_samples - {toggles}) / 2 + 3 >= ({t}D - {slack}) * {filled}")
 
 
 def _confirm(percent: int):
