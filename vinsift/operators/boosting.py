@@ -11,25 +11,27 @@ zero); a split "value > border" sends a unit right.
 
 Each level of a tree is one aggregation. For a unit in leaf L whose feature f
 sits in bin b != 0, and for every candidate threshold j between zero and b,
-the unit lies on the side of j away from zero; summing gradients and
-hessians per ``(fit, leaf, feature, j)`` gives that side, and the leaf totals
-give the other. Units lacking f sit at zero and are covered by the totals, so
-the work per level is proportional to the non-zero entries, not to the
-feature count. The split maximises ``sum over leaves and classes of
-G^2 / (H + l2)`` (ties to the smallest feature, then threshold), and a leaf's
-value is ``learning_rate * G / (H + l2)`` per class, with ``G = sum(y - p)``
-and ``H = sum(p (1 - p))``.
+the unit lies on the side of j away from zero. Every task sums gradients and
+hessians of its own units per ``(fit, leaf, feature, j)`` in numpy; only these
+sums are shuffled. They give that side, and the leaf totals give the other.
+Units lacking f sit at zero and are covered by the totals, so the work per
+level is proportional to the non-zero entries, not to the feature count. The
+split maximises ``sum over leaves and classes of G^2 / (H + l2)`` (ties to the
+smallest feature, then threshold), and a leaf's value is
+``learning_rate * G / (H + l2)`` per class, with ``G = sum(y - p)`` and
+``H = sum(p (1 - p))``. The sums of the chosen split are the totals of the next
+level's leaves, so leaf values need no pass of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from vinsift.session import cut_lineage
 from vinsift.sources.tables import bounded_broadcast
@@ -109,37 +111,6 @@ class Forest:
         return Forest(k, spark.read.parquet(f"{path}/trees"), spark.read.parquet(f"{path}/leaves"))
 
 
-def _softmax(scores: Column) -> Column:
-    mx = F.array_max(scores)
-    e = F.transform(scores, lambda s: F.exp(s - mx))
-    z = F.aggregate(e, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(e, lambda v: v / z)
-
-
-def _leaf(bins: str, splits: Column) -> Column:
-    return F.aggregate(splits, F.lit(0), lambda acc, s: acc * 2 + F.when(
-        F.coalesce(F.try_element_at(F.col(bins), s["feature"]), F.lit(0)) > s["j"], 1).otherwise(0))
-
-
-def _splits_literal(splits: dict[int, list[tuple]]) -> Column:
-    """The chosen splits of every fit as a map literal ``fit_id -> [(feature, j)]``.
-
-    The map has one entry per fit and one element per level, so it stays
-    small, and a literal needs no broadcast job.
-    """
-    entries = []
-    for fid, sp in splits.items():
-        arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(j).alias("j")) for f, j, *_ in sp]) \
-            if sp else F.array()
-        entries += [F.lit(fid), arr.cast("array<struct<feature:int,j:int>>")]
-    return F.create_map(*entries)
-
-
-def _fit_splits(splits: dict[int, list[tuple]]) -> Column:
-    return F.coalesce(F.element_at(_splits_literal(splits), F.col("fit_id")),
-                      F.array().cast("array<struct<feature:int,j:int>>"))
-
-
 def _borders(data: DataFrame, bins: int) -> DataFrame:
     qs = [i / bins for i in range(1, bins)]
     ent = data.select("fit_id", F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
@@ -151,7 +122,11 @@ def _borders(data: DataFrame, bins: int) -> DataFrame:
             .withColumn("zero_bin", F.size(F.filter("borders", lambda b: b < 0))))
 
 
+UNIT_SCHEMA = "fit_id int, y array<double>, features array<int>, bins array<int>, scores array<double>"
+
+
 def _units(data: DataFrame, borders: DataFrame, k: int) -> DataFrame:
+    """Distinct feature vectors of each fit with class counts, non-zero bins and scores of zero."""
     grouped = (data.groupBy("fit_id", "indices", "values", "label").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("fit_id", "indices", "values")
                .agg(F.map_from_entries(F.collect_list(F.struct("label", F.col("_n").cast("double")))).alias("_ym")))
@@ -164,27 +139,158 @@ def _units(data: DataFrame, borders: DataFrame, k: int) -> DataFrame:
         "fit_id", "unit_id", F.col("e.indices").alias("feature"), F.col("e.values").alias("value"))
     binned = (ent.join(borders, ["fit_id", "feature"])
               .withColumn("bin", F.size(F.filter("borders", lambda b: b < F.col("value"))) - F.col("zero_bin"))
-              .groupBy("unit_id").agg(F.map_from_entries(F.collect_list(F.struct("feature", "bin"))).alias("bins")))
-    return cut_lineage(
-        units.join(binned, "unit_id", "left")
-        .select("fit_id", "unit_id", "y",
-                F.coalesce("bins", F.create_map().cast("map<int,int>")).alias("bins"),
-                F.aggregate("y", F.lit(0.0), lambda a, b: a + b).alias("n"),
-                F.array_repeat(F.lit(0.0), k).alias("scores")))
+              .where("bin <> 0")
+              .groupBy("unit_id").agg(F.array_sort(F.collect_list(F.struct("feature", "bin"))).alias("b")))
+    none = F.array().cast("array<int>")
+    return cut_lineage(units.join(binned, "unit_id", "left").select(
+        "fit_id", "y", F.coalesce("b.feature", none).alias("features"), F.coalesce("b.bin", none).alias("bins"),
+        F.array_repeat(F.lit(0.0), k).alias("scores")))
 
 
-# Per-class expressions are written as SQL text: one call per expression
-# instead of one per arithmetic operator keeps plan building cheap.
-
-def _sums(prefix: str, src: str, k: int) -> list[Column]:
-    return [F.expr(f"sum({src}[{c}]) AS {prefix}{c}") for c in range(k)]
-
-
-def _gain_expr(k: int, l2: float) -> Column:
-    """Split gain over classes: left + right - parent of ``G^2 / (H + l2)``."""
-    terms = [f"sg{c} * sg{c} / (sh{c} + {l2!r}) + (tg{c} - sg{c}) * (tg{c} - sg{c}) / (th{c} - sh{c} + {l2!r})"
-             f" - tg{c} * tg{c} / (th{c} + {l2!r})" for c in range(k)]
-    return F.expr(" + ".join(terms))
+@dataclass
+class _Leaves:
+    """A growing tree of one fit: its splits, and the gradient and hessian totals of its leaves."""
+
+    splits: list[tuple[int, int]]
+    ids: np.ndarray
+    g: np.ndarray
+    h: np.ndarray
+
+    def split(self, feature: int, j: int, ids: np.ndarray, g: np.ndarray, h: np.ndarray) -> None:
+        """Divide every leaf; ``g`` and ``h`` are the sums of leaves ``ids`` on the side away from zero."""
+        far_g, far_h = np.zeros_like(self.g), np.zeros_like(self.h)
+        at = np.searchsorted(self.ids, ids)
+        far_g[at], far_h[at] = g, h
+        near = self.ids * 2 + (0 if j >= 0 else 1)
+        far = self.ids * 2 + (1 if j >= 0 else 0)
+        new = np.concatenate([near, far])
+        g, h = np.concatenate([self.g - far_g, far_g]), np.concatenate([self.h - far_h, far_h])
+        order = np.argsort(new)
+        order = order[h[order].sum(axis=1) > 1e-12]
+        self.ids, self.g, self.h = new[order], g[order], h[order]
+        self.splits.append((feature, j))
+
+    def stop(self) -> None:
+        self.ids = self.ids * 2
+        self.splits.append((-1, NO_SPLIT))
+
+
+class _Part:
+    """The units of one fit in an Arrow batch, as arrays."""
+
+    def __init__(self, batch: pa.RecordBatch, rows: np.ndarray):
+        part = batch.take(pa.array(rows))
+        self.n = len(part)
+        self.y, self.scores = (part.column(i).flatten().to_numpy().reshape(self.n, -1) for i in (1, 4))
+        self.owner = np.repeat(np.arange(self.n), part.column(2).value_lengths().to_numpy())
+        self.features, self.bins = (part.column(i).flatten().to_numpy() for i in (2, 3))
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        p = np.exp(self.scores - self.scores.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        n = self.y.sum(axis=1, keepdims=True)
+        return self.y - n * p, n * p * (1 - p)
+
+    def leaves(self, splits: list[tuple[int, int]]) -> np.ndarray:
+        leaf = np.zeros(self.n, dtype=np.int64)
+        for feature, j in splits:
+            own = self.features == feature
+            value = np.zeros(self.n, dtype=np.int64)
+            value[self.owner[own]] = self.bins[own]
+            leaf = leaf * 2 + (value > j)
+        return leaf
+
+
+def _parts(batch: pa.RecordBatch, fits) -> Iterator[tuple[int, _Part]]:
+    ids = batch.column(0).to_numpy()
+    for fit in np.unique(ids).tolist():
+        if fit in fits:
+            yield fit, _Part(batch, np.flatnonzero(ids == fit))
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]),
+                                    pa.array(values.reshape(-1)))
+
+
+def _totals(fits: set[int]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit, part in _parts(batch, fits):
+                g, h = (x.sum(axis=0, keepdims=True) for x in part.gradients())
+                yield pa.RecordBatch.from_arrays([pa.array([fit], type=pa.int32()), _lists(g), _lists(h)],
+                                                 ["fit_id", "g", "h"])
+    return run
+
+
+SUM_SCHEMA = "fit_id int, feature int, leaf long, j int, g array<double>, h array<double>"
+
+
+def _side_sums(splits: dict[int, list[tuple[int, int]]]):
+    """Gradient sums of each task's units per fit, leaf, feature and threshold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit, part in _parts(batch, splits):
+                steps = np.abs(part.bins)
+                entry = np.repeat(np.arange(len(steps)), steps)
+                if not len(entry):
+                    continue
+                nth = np.arange(len(entry)) - np.repeat(np.cumsum(steps) - steps, steps)
+                j = np.where(part.bins[entry] > 0, nth, -1 - nth)
+                owner = part.owner[entry]
+                keys = np.stack([part.features[entry], part.leaves(splits[fit])[owner], j])
+                order = np.lexsort(keys[::-1])
+                keys = keys[:, order]
+                first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+                g, h = (np.add.reduceat(x[owner[order]], first, axis=0) for x in part.gradients())
+                feature, leaf, j = keys[:, first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), fit, dtype=np.int32)), pa.array(feature.astype(np.int32)),
+                     pa.array(leaf), pa.array(j.astype(np.int32)), _lists(g), _lists(h)],
+                    ["fit_id", "feature", "leaf", "j", "g", "h"])
+    return run
+
+
+def _best_split(growing: dict[int, _Leaves], l2: float):
+    """The best split among the features of one group, with its sums per leaf."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        tree = growing[table["fit_id"][0].as_py()]
+        g, h = (table[c].chunk(0).flatten().to_numpy().reshape(len(table), -1) for c in ("g", "h"))
+        keys = np.stack([table[c].to_numpy().astype(np.int64) for c in ("feature", "j", "leaf")])
+        order = np.lexsort(keys[::-1])
+        keys = keys[:, order]
+        first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        g, h = (np.add.reduceat(x[order], first, axis=0) for x in (g, h))
+        feature, j, leaf = keys[:, first]
+        at = np.searchsorted(tree.ids, leaf)
+        all_g, all_h = tree.g[at], tree.h[at]
+        gain = (g ** 2 / (h + l2) + (all_g - g) ** 2 / (np.maximum(all_h - h, 0) + l2)
+                - all_g ** 2 / (all_h + l2)).sum(axis=1)
+        split = np.flatnonzero(np.append(True, (feature[1:] != feature[:-1]) | (j[1:] != j[:-1])))
+        # Rounded, so that the order of summation cannot decide between equal splits.
+        gains = np.round(np.add.reduceat(gain, split), 9)
+        best = int(gains.argmax())
+        own = slice(split[best], split[best + 1] if best + 1 < len(split) else len(gain))
+        return pa.table({"fit_id": table["fit_id"][:1], "gain": [float(gains[best])],
+                         "feature": pa.array([int(feature[split[best]])], type=pa.int32()),
+                         "j": pa.array([int(j[split[best]])], type=pa.int32()), "leaves": [leaf[own].tolist()],
+                         "g": [g[own].reshape(-1).tolist()], "h": [h[own].reshape(-1).tolist()]})
+    return run
+
+
+def _advance(grown: dict[int, _Leaves], values: dict[int, np.ndarray]):
+    """Add the new trees' leaf values to the scores."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            scores = batch.column(4).flatten().to_numpy().reshape(len(batch), -1).copy() if len(batch) else None
+            for fit, part in _parts(batch, grown):
+                at = np.searchsorted(grown[fit].ids, part.leaves(grown[fit].splits))
+                scores[ids == fit] += values[fit][np.minimum(at, len(values[fit]) - 1)]
+            if scores is not None:
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], _lists(scores)], batch.schema.names)
+    return run
 
 
 def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: DataFrame) -> DataFrame:
@@ -205,36 +311,8 @@ def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: Da
                                                      s["threshold"].alias("threshold"))).alias("splits")))
 
 
-UNITS_PER_PARTITION = 200_000
-
-
-@contextmanager
-def _session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Apply session settings for the duration of a block, then restore them."""
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def _latency_settings(units: int, parallelism: int) -> dict[str, str]:
-    """Settings for the many small jobs of a training loop.
-
-    The level passes run over collapsed units, so they are latency-bound:
-    compiling fresh generated code for each wide per-class aggregation costs
-    more than it saves, and adaptive re-planning turns every exchange into
-    its own job. Shuffle partitions are sized from the unit count instead.
-    """
-    parts = max(2, min(parallelism * 4, -(-units // UNITS_PER_PARTITION)))
-    return {"spark.sql.codegen.wholeStage": "false", "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(parts)}
+# Features of a fit are dealt over so many groups when the best split is sought.
+FEATURE_GROUPS = 8
 
 
 def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float = 3.0,
@@ -242,111 +320,64 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
     """Train every fit of ``fits`` on its rows of ``data``.
 
     ``data``: ``fit_id INT, indices ARRAY<INT>, values ARRAY<DOUBLE>, label INT``
-    (label in ``0 .. num_classes - 1``). Deterministic: no sampling is involved.
+    (label in ``0 .. num_classes - 1``). ``bins`` bounds the number of value ranges
+    per feature. Deterministic: no sampling is involved.
     """
     spark = data.sparkSession
-    k = num_classes
     borders = cut_lineage(_borders(data, bins))
-    units = _units(data, borders, k)
-    settings = _latency_settings(units.count(), spark.sparkContext.defaultParallelism)
-    with _session_conf(spark, settings):
-        return _train(spark, units, borders, fits, k, l2)
-
-
-def _train(spark: SparkSession, units: DataFrame, borders: DataFrame, fits: Sequence[FitSpec], k: int,
-           l2: float) -> Forest:
-    lr = {f.fit_id: f.learning_rate for f in fits}
+    units = _units(data, borders, num_classes)
     tree_rows: list[tuple] = []
-    leaf_frames: list[DataFrame] = []
+    leaf_rows: list[tuple[int, int, np.ndarray, np.ndarray]] = []
     for it in range(max((f.iterations for f in fits), default=0)):
-        active = [f for f in fits if f.iterations > it]
-        ids = [f.fit_id for f in active]
-        p = _softmax(F.col("scores"))
-        # Gradients of this iteration; one projection over the checkpointed units,
-        # kept in executor memory for the level passes and rebuilt from the
-        # checkpoint if an executor is lost.
-        u = (units.where(F.col("fit_id").isin(ids))
-             .withColumn("_p", p)
-             .select("fit_id", "unit_id", "bins",
-                     F.zip_with("y", "_p", lambda yc, pc: yc - F.col("n") * pc).alias("g"),
-                     F.transform("_p", lambda pc: F.col("n") * pc * (1 - pc)).alias("h"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-        splits: dict[int, list[tuple]] = {fid: [] for fid in ids}
-        exhausted: set[int] = set()
-        for level in range(max(f.depth for f in active)):
-            for fid in exhausted:
-                if len(splits[fid]) == level:
-                    splits[fid].append((-1, NO_SPLIT))
-            lvl = [f.fit_id for f in active if f.depth > level and f.fit_id not in exhausted]
-            if not lvl:
-                continue
-            ul = (u.where(F.col("fit_id").isin(lvl))
-                  .withColumn("leaf", _leaf("bins", _fit_splits({fid: splits[fid] for fid in lvl}))))
-            # Leaf totals travel in the same aggregation as feature -1, and reach
-            # the split rows through a window over (fit, leaf): one job per level.
-            cand = (ul.select("fit_id", "leaf", "g", "h", F.explode("bins").alias("feature", "b"))
-                    .where(F.col("b") != 0)
-                    .withColumn("j", F.explode(F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1))
-                                               .otherwise(F.sequence(F.col("b"), F.lit(-1)))))
-                    .select("fit_id", "leaf", "g", "h", "feature", "j"))
-            totals = ul.select("fit_id", "leaf", "g", "h", F.lit(-1).alias("feature"), F.lit(0).alias("j"))
-            # Clustered by (fit, leaf) once, so the aggregation and the window
-            # below need no further exchange.
-            sums = (cand.unionByName(totals).repartition("fit_id", "leaf")
-                    .groupBy("fit_id", "leaf", "feature", "j")
-                    .agg(*_sums("sg", "g", k), *_sums("sh", "h", k)))
-            over = "OVER (PARTITION BY fit_id, leaf)"
-            d = sums.select(
-                "fit_id", "leaf", "feature", "j", *[f"sg{c}" for c in range(k)], *[f"sh{c}" for c in range(k)],
-                *[F.expr(f"max(CASE WHEN feature = -1 THEN sg{c} END) {over} AS tg{c}") for c in range(k)],
-                *[F.expr(f"max(CASE WHEN feature = -1 THEN sh{c} END) {over} AS th{c}") for c in range(k)],
-            ).where(F.col("feature") >= 0)
-            delta = _gain_expr(k, l2)
-            gains = d.groupBy("fit_id", "feature", "j").agg(F.sum(delta).alias("gain"))
-            best = (gains.groupBy("fit_id")
-                    .agg(F.max(F.struct("gain", (-F.col("feature")).alias("nf"), (-F.col("j")).alias("nj"))).alias("b"))
-                    .select("fit_id", F.col("b.gain").alias("gain"), (-F.col("b.nf")).alias("feature"),
-                            (-F.col("b.nj")).alias("j")))
-            found = {r["fit_id"]: r for r in best.collect()}
-            for fid in lvl:
-                r = found.get(fid)
-                if r is not None and r["gain"] > 1e-9:
-                    splits[fid].append((int(r["feature"]), int(r["j"])))
-                else:
+        active = {f.fit_id: f for f in fits if f.iterations > it}
+        sums: dict[int, list] = {}
+        for r in units.mapInArrow(_totals(set(active)), "fit_id int, g array<double>, h array<double>").collect():
+            sums.setdefault(r.fit_id, []).append((r.g, r.h))
+        growing = {fid: _Leaves([], np.zeros(1, dtype=np.int64), *np.array(x).sum(axis=0)[:, None, :])
+                   for fid, x in sums.items()}
+        open_fits = set(growing)
+        for level in range(max(f.depth for f in active.values())):
+            open_fits = {fid for fid in open_fits if active[fid].depth > level}
+            found: dict[int, tuple] = {}
+            if open_fits:
+                now = {fid: growing[fid] for fid in open_fits}
+                best = (units.mapInArrow(_side_sums({fid: t.splits for fid, t in now.items()}), SUM_SCHEMA)
+                        .groupBy("fit_id", F.pmod("feature", F.lit(FEATURE_GROUPS)).alias("part"))
+                        .applyInArrow(_best_split(now, l2), "fit_id int, gain double, feature int, j int, "
+                                                            "leaves array<long>, g array<double>, h array<double>"))
+                for r in best.collect():
+                    key = (r.gain, -r.feature, -r.j)
+                    if r.gain > 1e-9 and key > found.get(r.fit_id, ((0.0,),))[0]:
+                        found[r.fit_id] = (key, r)
+            for fid, tree in growing.items():
+                if fid in found:
+                    r = found[fid][1]
+                    shape = (len(r.leaves), num_classes)
+                    tree.split(r.feature, r.j, np.array(r.leaves), np.reshape(r.g, shape), np.reshape(r.h, shape))
+                elif active[fid].depth > level:
                     # Leaves cannot improve, so no deeper level of this tree can either.
-                    splits[fid].append((-1, NO_SPLIT))
-                    exhausted.add(fid)
-        for f in active:
-            splits[f.fit_id] += [(-1, NO_SPLIT)] * (f.depth - len(splits[f.fit_id]))
-        rates = F.create_map(*[x for fid in ids for x in (F.lit(fid), F.lit(lr[fid]))])
-        ul = u.withColumn("leaf", _leaf("bins", _fit_splits(splits)))
-        lv = (ul.groupBy("fit_id", "leaf").agg(*_sums("tg", "g", k), *_sums("th", "h", k))
-              .withColumn("lr", F.element_at(rates, F.col("fit_id")))
-              .select("fit_id", "leaf", F.expr(
-                  "array(" + ", ".join(f"lr * tg{c} / (th{c} + {l2!r})" for c in range(k)) + ") AS leaf_values")))
-        lv = lv.persist(StorageLevel.MEMORY_AND_DISK)
-        leaf_frames.append(lv.withColumn("iteration", F.lit(it)))
-        for fid, sp_list in splits.items():
-            tree_rows += [(fid, it, lvl_no, f, j) for lvl_no, (f, j) in enumerate(sp_list)]
-        moved = (units
-                 .withColumn("leaf", F.when(F.col("fit_id").isin(ids), _leaf("bins", _fit_splits(splits))))
-                 .join(lv, ["fit_id", "leaf"], "left")
-                 .withColumn("scores", F.when(F.col("leaf_values").isNull(), F.col("scores"))
-                             .otherwise(F.zip_with("scores", "leaf_values", lambda a, b: a + b)))
-                 .select("fit_id", "unit_id", "y", "bins", "n", "scores"))
-        units = cut_lineage(moved)
-        u.unpersist()
+                    tree.stop()
+            open_fits = set(found)
+        values = {fid: active[fid].learning_rate * t.g / (t.h + l2) for fid, t in growing.items()}
+        for fid, tree in growing.items():
+            tree_rows += [(fid, it, level, f, j) for level, (f, j) in enumerate(tree.splits)]
+            leaf_rows.append((fid, it, tree.ids, values[fid]))
+        if any(f.iterations > it + 1 for f in fits):
+            units = cut_lineage(units.mapInArrow(_advance(growing, values), UNIT_SCHEMA))
     trees = _resolve_thresholds(spark, tree_rows, borders)
-    if leaf_frames:
-        leaves = leaf_frames[0]
-        for f in leaf_frames[1:]:
-            leaves = leaves.unionByName(f)
-        leaves = cut_lineage(leaves.select("fit_id", "iteration", "leaf", "leaf_values"))
-        for f in leaf_frames:
-            f.unpersist()
-    else:
-        leaves = spark.createDataFrame([], "fit_id int, iteration int, leaf int, leaf_values array<double>")
-    return Forest(k, trees, leaves)
+    return Forest(num_classes, trees, _leaf_frame(spark, leaf_rows))
+
+
+def _leaf_frame(spark: SparkSession, rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> DataFrame:
+    schema = "fit_id int, iteration int, leaf int, leaf_values array<double>"
+    if not rows:
+        return spark.createDataFrame([], schema)
+    sizes = [len(ids) for _, _, ids, _ in rows]
+    table = pa.table({"fit_id": np.repeat([r[0] for r in rows], sizes).astype(np.int32),
+                      "iteration": np.repeat([r[1] for r in rows], sizes).astype(np.int32),
+                      "leaf": np.concatenate([r[2] for r in rows]).astype(np.int32),
+                      "leaf_values": _lists(np.concatenate([r[3] for r in rows]))})
+    return cut_lineage(spark.createDataFrame(table, schema))
 
 
 def accuracy(predictions: DataFrame, label: str = "label", group: Sequence[str] = ("fit_id",)) -> DataFrame:
