@@ -73,13 +73,13 @@ def test_scores_improve_with_more_trees(spark):
 def test_model_round_trip_and_featureless_vins(spark):
     # Made-up VINs for the test.
     train_rows = spark.createDataFrame(
-        [(1, "WAUZZZ8T39A0XXXXX", 0), (2, "WAUZZZ4G0BN0XXXXX", 1), (3, "WAUZZZ8T30A1XXXXX", 0),
-         (4, "WAUZZZ4G0CN2XXXXX", 1)], "row_id long, vin string, label int"
+        [(1, "QK7RSTVB39A0XXXXX", 0), (2, "QK7RSTMD0BN0XXXXX", 1), (3, "QK7RSTVB30A1XXXXX", 0),
+         (4, "QK7RSTMD0CN2XXXXX", 1)], "row_id long, vin string, label int"
     ).withColumn("vehicle_attrs", F.substring("vin", 4, 7))
     vec = Vectorizer.fit("TF-IDF", train_rows, "vehicle_attrs")
     data = vec.transform(train_rows, "vehicle_attrs").select(F.lit(0).alias("fit_id"), "indices", "values", "label")
     model = VinModel(["A5", "A6"], vec, B.train(data, [B.FitSpec(0, 0.5, 2, 3)], 2), 0)
-    lookups = spark.createDataFrame([(1, "WAUZZZ8T39A0XXXXX"), (2, "WBA"), (3, None), (4, ""), (5, "WAUZZZ4G0BN0XXXXX")],
+    lookups = spark.createDataFrame([(1, "QK7RSTVB39A0XXXXX"), (2, "QP3"), (3, None), (4, ""), (5, "QK7RSTMD0BN0XXXXX")],
                                     "lookup_id long, vin string")
     before = {r.lookup_id: r.prediction for r in model.predict(lookups).collect()}
     path = tempfile.mkdtemp(prefix="run-model-")

@@ -20,7 +20,7 @@ _UNQUOTED = '(?:[^",][^,]*+)?'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 
 # A whole line made of well-formed fields.
-LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+$"
+LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field with the comma in front of it (the line gets a leading comma).
 FIELD_PATTERN = f",({_QUOTED}|{_UNQUOTED})"
 

@@ -63,7 +63,7 @@ def hashed_terms(terms: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
                          F.when(h >= 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("weight"))
 
 
-def hash_vectors(df: DataFrame, text: str, width: int = HASH_WIDTH) -> DataFrame:
+def hash_vectors(df: DataFrame, text: str) -> DataFrame:
     """Signed hashed bigram counts, L2-normalised; needs no fitted state."""
     return Vectorizer(HASHING).transform(df, text)
 

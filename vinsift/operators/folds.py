@@ -42,7 +42,7 @@ def stratified_folds(df: DataFrame, class_col: str, k: int, seed: int, row_col:
     check = per_class.groupBy(*g).agg(F.max("_nc").alias("mx"), F.min("_nc").alias("mn")).collect()
     if not check:
         raise ValueError("no rows to split")
-    if all(r["mx"] < k for r in check):
+    if any(r["mx"] < k for r in check):
         raise ValueError(f"every class has fewer than k={k} rows")
     if any(r["mn"] < k for r in check):
         warnings.warn(f"some classes have fewer than k={k} rows", stacklevel=2)

@@ -38,8 +38,13 @@ def validate(requests: DataFrame) -> DataFrame:
 
     ``vins`` lists the item VIN strings in body order for accepted requests.
     """
-    v = F.try_parse_json(F.col("body"))
-    x = (requests.withColumn("_v", v)
+    # The parser stops after the first value; inside an array, text behind the body shows.
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))), "$",
+                             "array<variant>")
+    alone = (F.size("_pair") == 2) & F.coalesce(F.variant_get(F.get("_pair", F.lit(1)), "$", "string") == "end",
+                                                F.lit(False))
+    x = (requests.withColumn("_pair", pair)
+         .withColumn("_v", F.when(alone, F.get("_pair", F.lit(0))))
          .withColumn("_is_obj", _is(F.schema_of_variant("_v"), "OBJECT"))
          .withColumn("_items", F.when(F.col("_is_obj"), F.try_variant_get("_v", "$.vins", "array<variant>"))))
     reason = (F.when(~F.col("_is_obj"), F.lit("malformed"))
@@ -51,7 +56,7 @@ def validate(requests: DataFrame) -> DataFrame:
             .withColumn("n_vins", F.size("_items"))
             .withColumn("vins", F.when(F.col("accepted"),
                                        F.transform("_items", lambda i: F.variant_get(i, "$.vin", "string"))))
-            .drop("_v", "_is_obj", "_items"))
+            .drop("_pair", "_v", "_is_obj", "_items"))
 
 
 def respond(validated: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from vinsift.config import KEY, LABELS, TARGET_LABEL
 from vinsift.operators import labels as L
 from vinsift.operators import validation as V
 from vinsift.operators.ordinal import with_ordinal
-from vinsift.session import fresh_workspace
+from vinsift.session import cut_lineage, fresh_workspace
 from vinsift.sources import csv_files
 from vinsift.sources import tables as T
 
@@ -86,9 +86,10 @@ def conflict_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Conflict report of every label; also written as one report per label."""
     obs = T.observations(spark, input_dir)
     out_dir = fresh_workspace(spark, "conflict-report")
-    report = V.conflict_report(obs)
-    report.write.mode("overwrite").partitionBy("label").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("label", KEY, "value_set", "n_values", "rows")
+    report = cut_lineage(V.conflict_report(obs))
+    for label in LABELS:
+        report.where(F.col("label") == label).drop("label").write.parquet(f"{out_dir}/label={label}")
+    return spark.read.schema(report.schema).parquet(out_dir).select("label", KEY, "value_set", "n_values", "rows")
 
 
 def conflict_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def request_outcome_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Requests per UTC hour and outcome; VINs summed for accepted requests."""
     v = validated_requests(spark, input_dir)
     outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
-    return (v.groupBy(F.date_trunc("hour", "received_at").alias("hour"), outcome.alias("outcome"))
+    return (v.groupBy(F.expr("timestamp_seconds(unix_seconds(received_at) DIV 3600 * 3600)").alias("hour"), outcome.alias("outcome"))
             .agg(F.countDistinct("request_id").alias("requests"),
                  F.sum(F.when(F.col("accepted"), F.col("n_vins")).otherwise(0)).cast("long").alias("vins")))
 

@@ -33,6 +33,10 @@ def vote_params(spark: SparkSession, input_dir: str) -> DataFrame:
     return S.vote_params(T.outer_scores(spark, input_dir))
 
 
+RUN_SCHEMA = ("label string, finished_at timestamp, folds int, mean_accuracy double, std_accuracy double, "
+              "vectorizer string, learning_rate double, depth int, iterations int, experiment string, run_id string")
+
+
 def record_runs(outer: DataFrame, history_dir: str) -> None:
     """Append finished runs to the run history, partitioned by experiment and run.
 
@@ -46,11 +50,16 @@ def record_runs(outer: DataFrame, history_dir: str) -> None:
         f"{history_dir}/runs")
 
 
+def recorded_runs(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The summaries of all recorded runs; none if nothing was recorded."""
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{history_dir}/runs")
+
+
 def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Record every finished run in a run history and return what was recorded."""
     history = fresh_workspace(spark, "run-history")
     record_runs(T.outer_scores(spark, input_dir), history)
-    return spark.read.parquet(f"{history}/runs").select(
+    return recorded_runs(spark, history).select(
         "experiment", "run_id", "label", "finished_at", "folds", "mean_accuracy", "std_accuracy", *S.PARAMS)
 
 

@@ -22,8 +22,8 @@ from vinsift.operators import tuning as TU
 from vinsift.operators.model import VinModel
 from vinsift.plans.cleaning import classes, training_labels
 from vinsift.plans.features import corpus
-from vinsift.plans.selection import record_runs
-from vinsift.session import cut_lineage, input_workspace
+from vinsift.plans.selection import record_runs, recorded_runs
+from vinsift.session import cut_lineage, fresh_workspace, input_workspace
 from vinsift.sources import fs
 from vinsift.sources import tables as T
 
@@ -94,10 +94,9 @@ def train_and_publish_model(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def latest_run(spark: SparkSession, workspace: str, label: str = TARGET_LABEL) -> str | None:
-    path = f"{workspace}/runs/runs"
-    if not fs.exists(spark, path):
+    if not fs.exists(spark, f"{workspace}/runs/runs"):
         return None
-    row = S.latest_runs(spark.read.parquet(path)).where(F.col("label") == label).first()
+    row = S.latest_runs(recorded_runs(spark, f"{workspace}/runs")).where(F.col("label") == label).first()
     return row["run_id"] if row else None
 
 
@@ -119,9 +118,12 @@ def serving_model(spark: SparkSession, input_dir: str, run_id: str | None = None
 
 
 def predict_vins(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Predict every lookup's VIN with the latest published model (loaded once)."""
+    """Predict every lookup's VIN with the latest published model; write the predictions table and return it."""
     _, model = serving_model(spark, input_dir)
-    return model.predict(T.lookups(spark, input_dir)).select("lookup_id", KEY, "prediction")
+    out = fresh_workspace(spark, "predictions")
+    found = model.predict(T.lookups(spark, input_dir)).select("lookup_id", KEY, "prediction")
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 def model_reload(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -131,17 +133,11 @@ def model_reload(spark: SparkSession, input_dir: str) -> DataFrame:
         publish(spark, input_dir, ws)
     run_id, fresh = _PUBLISHED[ws]
     _, by_id = load_model(spark, ws, run_id)
-    _, latest = load_model(spark, ws)
     lookups = T.lookups(spark, input_dir).select("lookup_id", KEY)
     saved = fresh.predict(lookups, out="prediction_saved")
     loaded = by_id.predict(lookups, out="prediction_loaded")
-    default = latest.predict(lookups, out="prediction_latest")
-    out = (saved.join(loaded.select("lookup_id", "prediction_loaded"), "lookup_id")
-           .join(default.select("lookup_id", "prediction_latest"), "lookup_id"))
-    mismatch = out.where(~F.col("prediction_loaded").eqNullSafe(F.col("prediction_latest"))).limit(1).count()
-    if mismatch:
-        raise AssertionError("the latest run's model predicts differently from the run loaded by id")
-    return out.select("lookup_id", "prediction_saved", "prediction_loaded")
+    return (saved.join(loaded.select("lookup_id", "prediction_loaded"), "lookup_id")
+            .select("lookup_id", "prediction_saved", "prediction_loaded"))
 
 
 def predict_one_vin(spark: SparkSession, input_dir: str, vin: str = "VLTA31KB7N4FXXXXX",

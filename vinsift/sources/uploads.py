@@ -26,7 +26,7 @@ from vinsift.operators.ordinal import with_ordinal
 
 COLUMNS: tuple[str, ...] = ("vin", "make", "model", "year", "body")
 TYPED = ("file_name", "line_no", "vin", "make", "model", "year", "body")
-YEAR_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
+YEAR_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
