@@ -59,8 +59,9 @@ def _measure(names: list[str]):
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic model, the constant last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
+    """Weights of a logistic model, the constant last, by Newton's method on standardised features."""
+    centre, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
+    x = np.column_stack([(x - centre) / scale, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -69,7 +70,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    return w
+    weights = w[:-1] / scale
+    return np.append(weights, w[-1] - weights @ centre)
 
 
 def _strength(groups: DataFrame, parent_mean: str) -> float:
