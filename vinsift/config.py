@@ -50,12 +50,17 @@ class Candidate:
 
 @dataclass(frozen=True)
 class TuningConfig:
-    """Nested cross-validation settings."""
+    """Nested cross-validation settings.
+
+    ``label`` is the column to learn, ``l2`` damps leaf values, and ``bins`` bounds the
+    number of value ranges per feature that splits can tell apart.
+    """
 
     candidates: tuple[Candidate, ...]
     folds: int = 2
     seed: int = 1
     l2: float = 3.0
+    bins: int = 16
     label: str = TARGET_LABEL
     experiment: str = "vin_model"
 

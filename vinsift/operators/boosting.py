@@ -27,17 +27,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from vinsift.session import cut_lineage
-from vinsift.sources.tables import bounded_broadcast
 
 NO_SPLIT = 1 << 30
-MAX_BROADCAST_TREES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,43 @@ class FitSpec:
     iterations: int
 
 
+class _Tree(NamedTuple):
+    """Feature and threshold per level, and the ids (ascending) and class values of the leaves."""
+
+    splits: list[tuple[int, float]]
+    leaves: np.ndarray
+    values: np.ndarray
+
+
+def _score(forest: dict[int, list[_Tree]], num_classes: int, names: list[str]):
+    """Sum the leaf values of all trees of each row's fit."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for fit in np.unique(ids).tolist():
+                if fit not in forest:
+                    continue
+                part = batch.take(pa.array(np.flatnonzero(ids == fit)))
+                indices, values = part.columns[-2:]
+                features = indices.flatten().to_numpy()
+                order = np.argsort(features, kind="stable")
+                features, values = features[order], values.flatten().to_numpy()[order]
+                owner = np.repeat(np.arange(len(part)), indices.value_lengths().to_numpy())[order]
+                scores = np.zeros((len(part), num_classes))
+                for splits, leaves, leaf_values in forest[fit]:
+                    leaf = np.zeros(len(part), dtype=np.int64)
+                    for feature, threshold in splits:
+                        own = slice(*np.searchsorted(features, [feature, feature + 1]))
+                        value = np.zeros(len(part))
+                        value[owner[own]] = values[own]
+                        leaf = leaf * 2 + (value > threshold)
+                    if len(leaves):
+                        at = np.minimum(np.searchsorted(leaves, leaf), len(leaves) - 1)
+                        scores += np.where((leaves[at] == leaf)[:, None], leaf_values[at], 0.0)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-2], _lists(scores)], names)
+    return run
+
+
 @dataclass
 class Forest:
     """Trained trees of one or more fits.
@@ -62,27 +99,35 @@ class Forest:
     trees: DataFrame
     leaves: DataFrame
 
+    def by_fit(self) -> dict[int, list[_Tree]]:
+        """The trees of every fit as arrays.
+
+        Their size follows from the fits' parameters, not from the data: a tree of depth d
+        has at most ``2 ** d`` leaves, and only those that training rows reached are kept.
+        """
+        table = self.leaves.select("fit_id", "iteration", "leaf", "leaf_values").toArrow()
+        fit, tree, leaf = (table[c].to_numpy().astype(np.int64) for c in ("fit_id", "iteration", "leaf"))
+        values = table["leaf_values"].combine_chunks().flatten().to_numpy().reshape(-1, self.num_classes)
+        order = np.lexsort((leaf, tree, fit))
+        place = (fit << 32 | tree)[order]
+        out: dict[int, list[_Tree]] = {}
+        for r in self.trees.orderBy("fit_id", "iteration").collect():
+            key = r.fit_id << 32 | r.iteration
+            own = order[np.searchsorted(place, key):np.searchsorted(place, key, side="right")]
+            out.setdefault(r.fit_id, []).append(
+                _Tree([(s.feature, s.threshold) for s in r.splits], leaf[own], values[own]))
+        return out
+
     def scores(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Raw class scores per row: ``fit_id, keys..., scores``.
 
-        ``rows`` holds ``fit_id``, ``keys``, ``indices`` and ``values``. Every
-        row is scored by every tree of its fit; rows of other fits are ignored.
+        ``rows`` holds ``fit_id``, ``keys``, ``indices`` and ``values``. Every row meets all
+        trees of its fit where it is, without a shuffle; rows of other fits are ignored.
         """
-        k = self.num_classes
-        zeros = F.array_repeat(F.lit(0.0), k)
-        trees = bounded_broadcast(self.trees, MAX_BROADCAST_TREES)
-        x = (rows.withColumn("_fm", F.map_from_arrays("indices", "values"))
-             .join(trees, "fit_id")
-             .withColumn("leaf", F.aggregate(
-                 "splits", F.lit(0),
-                 lambda acc, s: acc * 2 + F.when(
-                     F.coalesce(F.try_element_at(F.col("_fm"), s["feature"]), F.lit(0.0)) > s["threshold"],
-                     1).otherwise(0))))
-        x = x.join(self.leaves, ["fit_id", "iteration", "leaf"], "left")
-        summed = (x.groupBy("fit_id", *keys)
-                  .agg(F.collect_list(F.coalesce("leaf_values", zeros)).alias("_lv")))
-        return summed.select("fit_id", *keys, F.aggregate(
-            "_lv", zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("scores"))
+        kept = rows.select("fit_id", *keys)
+        schema = StructType([*kept.schema.fields, StructField("scores", ArrayType(DoubleType()))])
+        return (rows.select("fit_id", *keys, "indices", "values")
+                .mapInArrow(_score(self.by_fit(), self.num_classes, schema.names), schema))
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``fit_id, keys..., prediction`` (0-based class index of the highest score).

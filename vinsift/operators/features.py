@@ -4,11 +4,9 @@ Vectors are sparse: ascending ``indices ARRAY<INT>`` and matching
 ``values ARRAY<DOUBLE>``. A row without known bigrams keeps its row with empty
 arrays, and normalisation never divides by zero.
 
-A fitted vocabulary (alphabetical, 0-based) is a small table. When it holds at
-most ``LITERAL_MAX_TERMS`` terms it is turned into a map literal and every row
-is vectorised in place with array functions: no shuffle. Larger vocabularies
-are applied with a join and a regroup per row. Several vocabularies (one per
-cross-validation fold) are applied at once with :func:`vectorize_grouped`.
+A fitted vocabulary (alphabetical, 0-based) is a table. It is joined to the bigrams of
+the distinct texts, and their vectors are joined back to the rows. Several vocabularies
+(one per cross-validation fold) are applied at once with :func:`vectorize_grouped`.
 """
 
 from __future__ import annotations
@@ -24,8 +22,6 @@ from vinsift.functions.murmur import with_murmur3
 from vinsift.functions.text import bigrams
 from vinsift.operators.ordinal import with_ordinal
 
-# Map literals are searched linearly, so only small term tables are inlined.
-LITERAL_MAX_TERMS = 4_096
 ENTRY = "struct<i:int,w:double>"
 
 
@@ -113,14 +109,14 @@ class Vectorizer:
         return self.vocab.select("term", "term_index", weight.alias("weight"))
 
     def transform(self, df: DataFrame, text: str) -> DataFrame:
-        """Add ``indices`` and ``values``; other columns pass through."""
+        """Add ``indices`` and ``values``; other columns pass through. A null text has no terms."""
         table = self.term_table(df, text)
         opts = dict(drop_zero=self.kind == HASHING, normalize=self.kind in (TFIDF, HASHING))
-        if table.limit(LITERAL_MAX_TERMS + 1).count() <= LITERAL_MAX_TERMS:
-            return apply_literal(df, text, table, **opts)
-        keyed = df.withColumn("_row", F.monotonically_increasing_id())
-        vec = apply_join(keyed.select("_row", text), text, table, ["_row"], [], **opts)
-        return keyed.join(vec, "_row").drop("_row")
+        texts = df.select(text).where(F.col(text).isNotNull()).distinct()
+        vec = apply_join(texts, text, table, [text], [], **opts)
+        return df.join(vec, text, "left").select(
+            *df.columns, F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
+            F.coalesce("values", F.array().cast("array<double>")).alias("values"))
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
@@ -135,23 +131,6 @@ class Vectorizer:
         return Vectorizer(kind, vocab)
 
 
-def apply_literal(df: DataFrame, text: str, table: DataFrame, drop_zero: bool = False,
-                  normalize: bool = False) -> DataFrame:
-    """Vectorise in place with the (size-checked) term table as map literals: no shuffle."""
-    rows = table.orderBy("term").collect()
-    terms = [r["term"] for r in rows]
-    pos = F.map_from_arrays(F.lit(terms).cast("array<string>"),
-                            F.lit(list(range(1, len(terms) + 1))).cast("array<int>"))
-    idx = F.lit([int(r["term_index"]) for r in rows]).cast("array<int>")
-    wts = F.lit([float(r["weight"]) for r in rows]).cast("array<double>")
-    x = df.withColumn("_terms", bigrams(F.col(text)))
-    x = x.withColumn("_found", F.filter(F.transform("_terms", lambda t: F.try_element_at(pos, t)),
-                                        lambda p: p.isNotNull()))
-    entries = F.transform("_found", lambda p: F.struct(F.element_at(idx, p).alias("i"),
-                                                      F.element_at(wts, p).alias("w")))
-    return with_sparse(x, entries, drop_zero, normalize).drop("_terms", "_found")
-
-
 def apply_join(rows: DataFrame, text: str, table: DataFrame, row_key: Sequence[str],
                group_cols: Sequence[str], drop_zero: bool = False, normalize: bool = False) -> DataFrame:
     """Vectorise with a join against a per-group term table: ``keys..., indices, values``.

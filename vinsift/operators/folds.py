@@ -6,9 +6,9 @@ sequence goes to fold ``p mod k + 1``. Each class is then spread over the
 folds to within one row, and the fold totals differ by at most one.
 
 A class can hold a third of all rows, so ranks are not computed with a window
-over the class. Rows are ranked inside ``(class, bucket)`` with bucket a
-function of the hash, and each bucket's offset comes from the small table of
-bucket counts, so every task holds only one bucket.
+over the class. Rows are ranked inside ``(class, bucket)``, a bucket being a range
+of hashes, and each bucket's offset comes from the small table of bucket counts, so
+every task holds only one bucket. The number of buckets does not change the folds.
 """
 
 from __future__ import annotations
@@ -19,22 +19,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+# Rows that one task ranks, about.
+BUCKET_ROWS = 1_000_000
 
 
 def stratified_folds(df: DataFrame, class_col: str, k: int, seed: int, row_col: str = "row_id",
                      group_cols: Sequence[str] = (), out: str = "fold",
-                     buckets: int = BUCKETS) -> DataFrame:
+                     bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``out`` in ``1..k``: stratified folds of ``df`` within each group of ``group_cols``.
 
-    Raises when k < 2 or when every class of a group has fewer than k rows;
+    Raises when k < 2 or when every class of any group has fewer than k rows;
     warns when only some classes do.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
     g = list(group_cols)
     h = F.xxhash64(F.lit(seed), F.col(row_col))
-    x = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    bits = max((df.count() // bucket_rows).bit_length(), 1)
+    x = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - bits))
     sizes = (x.groupBy(*g, class_col, "_b")
              .agg(F.count(F.lit(1)).alias("_nb"), F.min(row_col).alias("_first_b")))
     per_class = sizes.groupBy(*g, class_col).agg(F.sum("_nb").alias("_nc"),

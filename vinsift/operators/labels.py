@@ -11,14 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinsift.config import KEY
-from vinsift.sources.tables import bounded_broadcast
-
-# Alias dictionaries larger than this are joined with a shuffle.
-MAX_BROADCAST_ALIASES = 1_000_000
 
 
 def alias_pass(aliases: DataFrame, pass_no: int) -> DataFrame:
@@ -39,8 +35,7 @@ def recode(df: DataFrame, col: str, aliases: DataFrame, passes: Sequence[int] =
     out = df
     names = list(out_cols) if out_cols else [None] * len(passes)
     for i, (p, name) in enumerate(zip(passes, names)):
-        d = bounded_broadcast(alias_pass(aliases, p), MAX_BROADCAST_ALIASES)
-        d = d.select(F.col("alias").alias(f"_alias{i}"), F.col("canonical").alias(f"_canon{i}"))
+        d = alias_pass(aliases, p).select(F.col("alias").alias(f"_alias{i}"), F.col("canonical").alias(f"_canon{i}"))
         target = name or f"_recoded{i}"
         out = (out.join(d, F.col(current) == F.col(f"_alias{i}"), "left")
                .withColumn(target, F.coalesce(F.col(f"_canon{i}"), F.col(current)))
@@ -128,40 +123,33 @@ def impute(df: DataFrame, value: str, key: str = KEY, order: str = "row_id",
             .where(F.col(name).isNotNull()))
 
 
-def training_labels(obs: DataFrame, aliases: DataFrame, label: str = "model", key: str = KEY,
+def training_labels(obs: DataFrame, aliases: DataFrame | None, label: str = "model", key: str = KEY,
                     order: str = "row_id", distinct: bool = False) -> DataFrame:
-    """Training labels ``(row_id, key, label)`` from raw observations in one aggregation.
+    """Training labels ``(row_id, key, label)``, labels as text, from raw observations.
 
     Equivalent to: keep rows whose key does not conflict for ``label``; keep
     distinct ``(key, label)`` pairs with their smallest ``order``; recode the
     label with the alias passes; fill nulls within the key; drop keys with no
-    label. Because a non-conflicting key has at most one distinct label, all
-    of that collapses into a single partial aggregation per key: the minimum
-    and maximum label (equal unless the key conflicts) and the first row of
-    the labelled and of the unlabelled pairs. A key without conflict and with
-    both a null and a non-null label yields two rows with the same label,
-    unless ``distinct`` keeps only the earlier one.
+    label. Without ``aliases`` nothing is recoded.
+
+    Raw rows are hashed once into the few distinct ``(key, label)`` pairs; a key
+    without conflict has at most one labelled and one unlabelled pair. If it has
+    both, it yields two rows with the same label, unless ``distinct`` keeps only
+    the earlier one.
     """
-    lab = F.col(label)
+    lab = F.col("_label")
     per_key = (
         obs.where(F.col(key).isNotNull())
+        .groupBy(key, F.col(label).cast("string").alias("_label")).agg(F.min(order).alias("_rid"))
         .groupBy(key)
-        .agg(F.min(lab).alias("_lo"), F.max(lab).alias("_hi"),
-             F.min(F.when(lab.isNotNull(), F.col(order))).alias("_rid_val"),
-             F.min(F.when(lab.isNull(), F.col(order))).alias("_rid_null"))
-        .where(F.col("_lo") == F.col("_hi"))
+        .agg(F.min(lab).alias("_lo"), F.count(lab).alias("_n"),
+             F.min(F.when(lab.isNotNull(), F.col("_rid"))).alias("_rid_val"),
+             F.min(F.when(lab.isNull(), F.col("_rid"))).alias("_rid_null"))
+        .where("_n = 1")
     )
     if distinct:
         ids = F.array(F.least("_rid_val", "_rid_null"))
     else:
         ids = F.filter(F.array("_rid_val", "_rid_null"), lambda c: c.isNotNull())
     pairs = per_key.select(F.explode(ids).alias(order), key, F.col("_lo").alias(label))
-    return recode(pairs, label, aliases).select(order, key, label)
-
-
-def frequency(df: DataFrame, value: Column | str, key: str = KEY, name: str = "vins") -> DataFrame:
-    """Rows per distinct non-null value that have a non-null key."""
-    v = F.col(value) if isinstance(value, str) else value
-    return (df.where(v.isNotNull())
-            .groupBy(v.alias("value"))
-            .agg(F.count(F.col(key)).alias(name)))
+    return (pairs if aliases is None else recode(pairs, label, aliases)).select(order, key, label)

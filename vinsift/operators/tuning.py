@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinsift.config import Candidate
+from vinsift.config import Candidate, TuningConfig
 from vinsift.operators import boosting as B
 from vinsift.operators import selection as S
 from vinsift.operators.features import Vectorizer, vectorize_grouped
@@ -100,10 +100,10 @@ def _outer_data(rows: DataFrame, best: dict[int, Candidate], final: Candidate |
     return data, specs, final_vec
 
 
-def _train_and_score(data: DataFrame, fits: list[B.FitSpec], num_classes: int, l2: float
+def _train_and_score(data: DataFrame, fits: list[B.FitSpec], num_classes: int, config: TuningConfig
                      ) -> tuple[B.Forest, dict[int, float]]:
     data = cut_lineage(data)
-    forest = B.train(data.where(~F.col("is_valid")).drop("is_valid"), fits, num_classes, l2)
+    forest = B.train(data.where(~F.col("is_valid")).drop("is_valid"), fits, num_classes, config.l2, config.bins)
     valid = data.where(F.col("is_valid"))
     pred = forest.predict(valid.select("fit_id", "row_id", "indices", "values"), ["row_id"])
     acc = B.accuracy(pred.join(valid.select("fit_id", "row_id", "label"), ["fit_id", "row_id"]))
@@ -117,16 +117,15 @@ def _inner_frame(spark, specs: list[tuple], acc: dict[int, float]) -> DataFrame:
         "iterations int, accuracy double")
 
 
-def grid_search(rows: DataFrame, num_classes: int, candidates: Sequence[Candidate], k: int, seed: int,
-                l2: float = 3.0, label: str = "model") -> DataFrame:
+def grid_search(rows: DataFrame, num_classes: int, config: TuningConfig) -> DataFrame:
     """Accuracy of every candidate on every inner fold of every outer fold.
 
     ``rows``: ``row_id, vehicle_attrs, <label>, label_idx``. All fits train
     in one batch.
     """
-    data, specs = _grid_data(rows, candidates, k, seed, label)
+    data, specs = _grid_data(rows, config.candidates, config.folds, config.seed, config.label)
     fits = [B.FitSpec(s[0], s[4], s[5], s[6]) for s in specs]
-    _, acc = _train_and_score(data, fits, num_classes, l2)
+    _, acc = _train_and_score(data, fits, num_classes, config)
     return _inner_frame(rows.sparkSession, specs, acc)
 
 
@@ -142,8 +141,7 @@ def _vote(best: dict[int, Candidate]) -> Candidate:
     return min(votes, key=lambda c: (-votes[c], c.key()))
 
 
-def nested_cv(rows: DataFrame, classes: list[str], candidates: Sequence[Candidate], k: int, seed: int,
-              l2: float = 3.0, label: str = "model", refit: bool = False) -> NestedResult:
+def nested_cv(rows: DataFrame, classes: list[str], config: TuningConfig, refit: bool = False) -> NestedResult:
     """Stratified nested CV: select per outer fold, refit, score; optionally refit the voted winner.
 
     With several candidates the inner grid trains first and the outer refits
@@ -153,7 +151,7 @@ def nested_cv(rows: DataFrame, classes: list[str], candidates: Sequence[Candidat
     """
     spark = rows.sparkSession
     n_cls = len(classes)
-    cands = list(candidates)
+    cands, k, seed, label = list(config.candidates), config.folds, config.seed, config.label
     if len(cands) == 1:
         best = {o: cands[0] for o in range(1, k + 1)}
         final = cands[0] if refit else None
@@ -161,17 +159,17 @@ def nested_cv(rows: DataFrame, classes: list[str], candidates: Sequence[Candidat
         outer_data, outer_specs, final_vec = _outer_data(rows, best, final, k, seed, label, len(inner_specs))
         fits = ([B.FitSpec(s[0], s[4], s[5], s[6]) for s in inner_specs]
                 + [B.FitSpec(fid, c.learning_rate, c.depth, c.iterations) for fid, _, c in outer_specs])
-        forest, acc = _train_and_score(inner_data.unionByName(outer_data), fits, n_cls, l2)
+        forest, acc = _train_and_score(inner_data.unionByName(outer_data), fits, n_cls, config)
         inner = _inner_frame(spark, inner_specs, acc)
     else:
-        inner = grid_search(rows, n_cls, cands, k, seed, l2, label)
+        inner = grid_search(rows, n_cls, config)
         means = S.mean_inner_accuracy(inner, run_keys=())
         best = {r["outer_fold"]: Candidate(r["vectorizer"], r["learning_rate"], r["depth"], r["iterations"])
                 for r in S.best_candidate(means, run_keys=()).collect()}
         final = _vote(best) if refit else None
         outer_data, outer_specs, final_vec = _outer_data(rows, best, final, k, seed, label, 0)
         fits = [B.FitSpec(fid, c.learning_rate, c.depth, c.iterations) for fid, _, c in outer_specs]
-        forest, acc = _train_and_score(outer_data, fits, n_cls, l2)
+        forest, acc = _train_and_score(outer_data, fits, n_cls, config)
     by_fold = {o: fid for fid, o, _ in outer_specs}
     outer = spark.createDataFrame(
         [(o, best[o].vectorizer, best[o].learning_rate, best[o].depth, best[o].iterations,
@@ -181,18 +179,20 @@ def nested_cv(rows: DataFrame, classes: list[str], candidates: Sequence[Candidat
     return NestedResult(inner, outer, final, model)
 
 
-def train_holdout(rows: DataFrame, classes: list[str], candidate: Candidate, k: int, seed: int,
-                  heldout_fold: int = 1, l2: float = 3.0, label: str = "model") -> DataFrame:
+def train_holdout(rows: DataFrame, classes: list[str], candidate: Candidate, config: TuningConfig,
+                  heldout_fold: int = 1) -> DataFrame:
     """Fit on all folds but one (vocabulary included) and predict the held-out fold.
 
     Returns ``row_id, <label>, prediction`` for the held-out rows.
     """
-    folds = stratified_folds(rows, label, k, seed)
+    label = config.label
+    folds = stratified_folds(rows, label, config.folds, config.seed)
     _, v = _vectors(candidate.vectorizer, folds.where(F.col("fold") != heldout_fold), folds)
     data = cut_lineage(v.select(F.lit(0).alias("fit_id"), "row_id", label, "indices", "values",
                                 F.col("label_idx").alias("label"), (F.col("fold") == heldout_fold).alias("heldout")))
     forest = B.train(data.where(~F.col("heldout")).select("fit_id", "indices", "values", "label"),
-                     [B.FitSpec(0, candidate.learning_rate, candidate.depth, candidate.iterations)], len(classes), l2)
+                     [B.FitSpec(0, candidate.learning_rate, candidate.depth, candidate.iterations)], len(classes), config.l2,
+                     config.bins)
     held = data.where(F.col("heldout"))
     pred = forest.predict(held.select("fit_id", "row_id", "indices", "values"), ["row_id"])
     names = F.lit(classes).cast("array<string>")

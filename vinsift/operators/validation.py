@@ -136,6 +136,9 @@ def dedup_rows(df: DataFrame, cols: Sequence[str] = (KEY, *LABELS), order: str =
     Returns ``cols``, ``order`` (the kept row's), ``copies`` and the kept
     row's ``carry`` columns. Partial aggregation collapses repeats map-side.
     """
+    if not carry:
+        return (df.groupBy(*cols).agg(F.min(order).alias(order), F.count(F.lit(1)).alias("copies"))
+                .select(order, *cols, "copies"))
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in carry])).alias("_first")
     return (
         df.groupBy(*cols)

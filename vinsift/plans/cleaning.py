@@ -197,10 +197,15 @@ def impute_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # -- training labels ------------------------------------------------------------
 
-def training_labels(spark: SparkSession, input_dir: str, distinct: bool = False) -> DataFrame:
-    """Training labels ``(row_id, vin, model)`` from the input tables (not written)."""
-    return L.training_labels(T.observations(spark, input_dir), T.aliases(spark, input_dir),
-                             TARGET_LABEL, distinct=distinct)
+def training_labels(spark: SparkSession, input_dir: str, distinct: bool = False, label: str = TARGET_LABEL,
+                    obs: DataFrame | None = None) -> DataFrame:
+    """Training labels ``(row_id, vin, <label>)`` from ``obs`` or the input's observations (not written).
+
+    The alias dictionaries hold model names, so other labels are taken as they are.
+    """
+    aliases = T.aliases(spark, input_dir) if label == TARGET_LABEL else None
+    return L.training_labels(T.observations(spark, input_dir) if obs is None else obs, aliases, label,
+                             distinct=distinct)
 
 
 def write_training_labels(labels_df: DataFrame, out_dir: str) -> str:

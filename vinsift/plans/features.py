@@ -12,6 +12,7 @@ from vinsift.operators import features as FE
 from vinsift.operators.folds import nested_folds as nested_folds_op
 from vinsift.operators.folds import stratified_folds as stratified_folds_op
 from vinsift.plans.cleaning import TRAINING_LABELS_CTE_SQL, classes, training_labels
+from vinsift.session import cut_lineage
 from vinsift.sources import tables as T
 
 
@@ -34,19 +35,24 @@ def char_bigrams(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def training_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
     """Training rows with manufacturer code, feature text, target and class ordinal."""
-    labels_df = training_labels(spark, input_dir)
+    labels_df = cut_lineage(training_labels(spark, input_dir))
     cls = classes(labels_df).select(TARGET_LABEL, F.col("ordinal").alias("class_ordinal"))
     return corpus(labels_df).join(cls, TARGET_LABEL).select(
         "row_id", KEY, "wmi", "vehicle_attrs", TARGET_LABEL, "class_ordinal")
 
 
+def _rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Training rows with their texts, built once for all the passes over them."""
+    return cut_lineage(corpus(training_labels(spark, input_dir)))
+
+
 def bigram_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
-    rows = corpus(training_labels(spark, input_dir))
+    rows = _rows(spark, input_dir)
     return FE.vocabulary(rows, "vehicle_attrs")
 
 
 def _vectors(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
-    rows = corpus(training_labels(spark, input_dir))
+    rows = _rows(spark, input_dir)
     model = FE.Vectorizer.fit(kind, rows, "vehicle_attrs")
     return model.transform(rows, "vehicle_attrs").select("row_id", "indices", "values")
 
@@ -64,19 +70,19 @@ def hash_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, input_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
-    labels_df = training_labels(spark, input_dir)
+    labels_df = cut_lineage(training_labels(spark, input_dir))
     return stratified_folds_op(labels_df, TARGET_LABEL, k, seed).select("row_id", TARGET_LABEL, "fold")
 
 
 def nested_folds(spark: SparkSession, input_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
-    labels_df = training_labels(spark, input_dir)
+    labels_df = cut_lineage(training_labels(spark, input_dir))
     return nested_folds_op(labels_df, TARGET_LABEL, k, k, seed).select(
         "outer_fold", "row_id", "own_fold", "inner_fold")
 
 
 def heldout_vectors(spark: SparkSession, input_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
     """Count vectors with the vocabulary fitted on fold 2 only; fold 1 is held out."""
-    rows = stratified_folds_op(corpus(training_labels(spark, input_dir)), TARGET_LABEL, k, seed)
+    rows = stratified_folds_op(_rows(spark, input_dir), TARGET_LABEL, k, seed)
     model = FE.Vectorizer.fit(BIGRAMS, rows.where(F.col("fold") != 1), "vehicle_attrs")
     return (model.transform(rows, "vehicle_attrs")
             .select("row_id", (F.col("fold") == 1).alias("heldout"), "indices", "values"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinsift.config import ACTIVE, Paths, TuningConfig
-from vinsift.operators import labels as L
-from vinsift.plans.cleaning import validate_observations, write_training_labels
+from vinsift.plans.cleaning import training_labels, validate_observations, write_training_labels
 from vinsift.plans.training import publish_labels
 from vinsift.session import fresh_workspace
 from vinsift.sources import tables as T
@@ -27,7 +26,7 @@ def refresh(spark: SparkSession, input_dir: str, root: str, config: TuningConfig
     obs = spark.read.parquet(f"{root}/observations")
     validate_observations(obs, paths.validated)
     good = spark.read.parquet(f"{paths.validated}/vin_{config.label}_pairs_good")
-    labels_df = L.training_labels(good, T.aliases(spark, input_dir), config.label)
+    labels_df = training_labels(spark, input_dir, label=config.label, obs=good)
     training = write_training_labels(labels_df, paths.training)
     run_id, _, _ = publish_labels(spark.read.parquet(training), root, config)
     return run_id

@@ -1,4 +1,4 @@
-"""Model selection, training, publishing and prediction jobs for the ``model`` label.
+"""Model selection, training, publishing and prediction jobs.
 
 A published run leaves, under a workspace folder:
 
@@ -27,13 +27,13 @@ from vinsift.session import cut_lineage, fresh_workspace, input_workspace
 from vinsift.sources import fs
 from vinsift.sources import tables as T
 
-# Models published in this process, by workspace: run id and the in-memory model.
-_PUBLISHED: dict[str, tuple[str, VinModel]] = {}
+# Models published in this process, by workspace and label: run id and the in-memory model.
+_PUBLISHED: dict[tuple[str, str], tuple[str, VinModel]] = {}
 
 
 def training_rows(spark: SparkSession, input_dir: str, label: str = TARGET_LABEL) -> tuple[DataFrame, list[str]]:
     """Training rows ``row_id, vin, vehicle_attrs, <label>, label_idx`` and the class list."""
-    return rows_from_labels(training_labels(spark, input_dir), label)
+    return rows_from_labels(training_labels(spark, input_dir, label=label), label)
 
 
 def rows_from_labels(labels_df: DataFrame, label: str = TARGET_LABEL) -> tuple[DataFrame, list[str]]:
@@ -49,32 +49,30 @@ def rows_from_labels(labels_df: DataFrame, label: str = TARGET_LABEL) -> tuple[D
 def train_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit on fold 2 of two stratified folds and predict the held-out fold 1."""
     rows, names = training_rows(spark, input_dir)
-    c = ACTIVE.candidates[0]
-    return TU.train_holdout(rows, names, c, 2, ACTIVE.seed)
+    return TU.train_holdout(rows, names, ACTIVE.candidates[0], ACTIVE)
 
 
 def grid_search(spark: SparkSession, input_dir: str, config: TuningConfig = WIDE) -> DataFrame:
-    rows, names = training_rows(spark, input_dir)
-    return TU.grid_search(rows, len(names), config.candidates, config.folds, config.seed, config.l2)
+    rows, names = training_rows(spark, input_dir, config.label)
+    return TU.grid_search(rows, len(names), config)
 
 
 def nested_cv(spark: SparkSession, input_dir: str, config: TuningConfig = WIDE) -> DataFrame:
-    rows, names = training_rows(spark, input_dir)
-    return TU.nested_cv(rows, names, config.candidates, config.folds, config.seed, config.l2).outer
+    rows, names = training_rows(spark, input_dir, config.label)
+    return TU.nested_cv(rows, names, config).outer
 
 
 def publish(spark: SparkSession, input_dir: str, workspace: str, config: TuningConfig = ACTIVE
             ) -> tuple[str, DataFrame, VinModel]:
     """Select, refit and publish a model; return run id, outer results and the model."""
-    return publish_labels(training_labels(spark, input_dir), workspace, config)
+    return publish_labels(training_labels(spark, input_dir, label=config.label), workspace, config)
 
 
 def publish_labels(labels_df: DataFrame, workspace: str, config: TuningConfig = ACTIVE
                    ) -> tuple[str, DataFrame, VinModel]:
     """Select by nested CV, refit the voted candidate on all rows, save it and record the run."""
     rows, names = rows_from_labels(labels_df, config.label)
-    result = TU.nested_cv(rows, names, config.candidates, config.folds, config.seed, config.l2,
-                          config.label, refit=True)
+    result = TU.nested_cv(rows, names, config, refit=True)
     run_id = uuid.uuid4().hex
     result.model.save(f"{workspace}/models/{run_id}")
     outer = cut_lineage(result.outer.select(
@@ -82,7 +80,7 @@ def publish_labels(labels_df: DataFrame, workspace: str, config: TuningConfig =
         F.lit(config.label).alias("label"), "outer_fold", "vectorizer", "learning_rate", "depth",
         "iterations", "accuracy", F.current_timestamp().alias("finished_at")))
     record_runs(outer, f"{workspace}/runs")
-    _PUBLISHED[workspace] = (run_id, result.model)
+    _PUBLISHED[workspace, config.label] = (run_id, result.model)
     return run_id, outer, result.model
 
 
@@ -129,9 +127,9 @@ def predict_vins(spark: SparkSession, input_dir: str) -> DataFrame:
 def model_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predictions of the published in-memory model versus the reloaded one, per lookup."""
     ws = input_workspace(spark, input_dir)
-    if ws not in _PUBLISHED:
+    if (ws, TARGET_LABEL) not in _PUBLISHED:
         publish(spark, input_dir, ws)
-    run_id, fresh = _PUBLISHED[ws]
+    run_id, fresh = _PUBLISHED[ws, TARGET_LABEL]
     _, by_id = load_model(spark, ws, run_id)
     lookups = T.lookups(spark, input_dir).select("lookup_id", KEY)
     saved = fresh.predict(lookups, out="prediction_saved")

@@ -8,7 +8,6 @@ the scan and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COLUMNS: dict[str, tuple[str, ...]] = {
     "vin_observations": ("row_id", "vin", "make", "model", "year", "body", "source", "loaded_at"),
@@ -69,13 +68,3 @@ def inner_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "outer_scores")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The count is one cheap job on a small side; beyond the bound the frame is
-    returned unchanged and the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
