@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from vinsift.config import BIGRAMS, HASHING, Candidate, TuningConfig
 from vinsift.operators import tuning as TU
-from vinsift.plans import refresh, scoring
+from vinsift.plans import cleaning, refresh, scoring
+from vinsift.plans import prediction_reports as PR
 from vinsift.plans import training as TR
 from vinsift.session import input_workspace
 
@@ -88,3 +90,49 @@ def test_refresh_publishes_from_landing_lines(spark, small):
     assert TR.latest_run(spark, root) == run_id
     assert TR.load_model(spark, root)[1].predict(
         spark.createDataFrame([("QK7RSTVB39A0XXXXX",)], "vin string")).where(F.col("prediction").isNotNull()).count() == 1
+
+
+def test_class_report_counts_each_training_row_once(spark, small):
+    report = {r.model: r for r in PR.class_report(spark, small, ONE).collect()}
+    rows, names = TR.training_rows(spark, small)
+    pairs = Counter((r.model, r.prediction) for fold in (1, 2)
+                    for r in TU.train_holdout(rows, names, ONE.candidates[0], ONE, fold).collect())
+    assert set(report) == set(names) and sum(pairs.values()) == rows.count()
+    for name, r in report.items():
+        wrong = {p: n for (m, p), n in pairs.items() if m == name != p}
+        predicted = sum(n for (_, p), n in pairs.items() if p == name)
+        assert (r.rows, r.predicted, r.correct) == (sum(wrong.values()) + pairs[name, name], predicted, pairs[name, name])
+        assert r.recall == r.correct / r.rows and r.precision == (r.correct / predicted if predicted else None)
+        assert r.confused_with == min(wrong, key=lambda p: (-wrong[p], p), default=None)
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_every_observation_gets_one_model(spark, request, which, published):
+    d = request.getfixturevalue(which)
+    if which == "odd":
+        TR.publish(spark, d, input_workspace(spark, d), ONE)
+    got = PR.complete_models(spark, d).collect()
+    labels = {r.vin: r.model for r in cleaning.training_labels(spark, d).collect()}
+    recoded = Counter((r.row_id, r.model_pass2) for r in cleaning.recode_labels(spark, d).collect())
+    assert Counter(r.row_id for r in got) == Counter(k for k, _ in recoded.elements())
+    finals: dict = {}
+    for r in got:
+        if r.vin is None:
+            assert (r.row_id, r.known_model) in recoded and r.final_model == r.known_model
+            continue
+        assert r.known_model == labels.get(r.vin)
+        assert r.final_model in set(labels.values()) and r.known_model in (None, r.final_model)
+        assert finals.setdefault(r.vin, r.final_model) == r.final_model
+
+
+def test_prediction_drift_covers_all_hours_and_classes(spark, small, published):
+    got = PR.prediction_drift(spark, small).collect()
+    seen = spark.read.parquet(f"{small}/vin_lookups.parquet").select("lookup_id", "requested_at")
+    want = Counter((r.requested_at.replace(minute=0, second=0, microsecond=0), r.prediction)
+                   for r in TR.predict_vins(spark, small).where("vin IS NOT NULL").join(seen, "lookup_id").collect())
+    hours = {h for h, _ in want}
+    assert len(got) == len(hours) * len(published[2].classes)
+    assert {(r.hour, r.model): r.predictions for r in got if r.predictions} == dict(want)
+    for h in hours:
+        assert sum(r.share for r in got if r.hour == h) == pytest.approx(1)
+        assert sum(r.training_share for r in got if r.hour == h) == pytest.approx(1)
