@@ -139,6 +139,17 @@ def test_secret_spans(spark):
         "assign:2:25", "", "access:0:18", "hex:16:32", f"random:4:{4 + len(token)}", "", "", ""]
 
 
+def test_secrets_inside_paths():
+    # All keys here are made up for the test.
+    plain = "q7Zp0vXk3TnB9sLw2RfY8mHd5JcG1aUeK4iNo6Vx"
+    for key in (plain, plain[:12] + "-" + plain[13:26] + "_" + plain[27:], plain[:12] + "/" + plain[13:26] + "+" + plain[27:]):
+        for before, after in (("https://host.com/in-bound/", " x"), ("see a_b/some-long-name/", "/file")):
+            text = before + key + after
+            found = secret_scan.random_spans(text, [])
+            assert [text[s.start:s.end] for s in found] == [key]
+    assert secret_scan.random_spans("https://host.com/a_guide/internationalization-and-localization/of-software", []) == []
+
+
 def test_quality_posteriors_keep_good_and_reject_bad(spark, docs, rows, empty):
     junk = spark.createDataFrame([(2000 + i, "### $$$ " * (20 + i), "aa", "s1", 1, "x", 1) for i in range(30)], SCHEMA)
     both = docs.union(junk)

@@ -4,7 +4,8 @@ Known formats are found by pattern. Beyond them, every run of at least 20 charac
 could encode bytes is tested. Its encoding is inferred from the characters it uses. Over
 that alphabet, a random token has even symbol counts (chi-squared test), changes sides of
 the middle as often as chance does (runs test) and has unrelated neighbours (serial
-correlation). A token that fails any of them is not random.
+correlation). A token that fails any of them is not random. Paths and compound names join
+several words to one run; if the whole run is not random, its parts are tested.
 
 Passing is weak evidence in a short token, as it may just be a word. So each token gets the
 probability that written text of its length repeats symbols as rarely, and the
@@ -31,7 +32,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+SHORTEST = 20           # characters of the shortest token that is tested
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}={{0,2}}")
+_SPLITS = [re.compile(p) for p in (r"[^/+]+", r"[^_-]+", r"[^/+_-]+")]
+_WORDS_BEFORE = re.compile(r"(?:(?:[A-Z]?[a-z]{0,18}|[A-Z]{1,19}|[0-9]{1,19})[/+_-])*")
+_WORDS_AFTER = re.compile(r"(?:(?:[a-z]{0,18}[A-Z]?|[A-Z]{1,19}|[0-9]{1,19})[/+_-])*")     # for the reversed text
 
 # Alphabets in order of inference: the first that holds all characters of a token wins.
 _ALPHABETS = {
@@ -108,6 +113,33 @@ def text_likeness(token: str, encoding: str) -> float:
     return min(1.0, sum(math.exp(i * math.log(expected) - expected - math.lgamma(i + 1)) for i in range(repeats + 1)))
 
 
+def _chance(token: str) -> float | None:
+    """``text_likeness`` of a token, 1 if it is not random; None if no alphabet holds it."""
+    encoding = next((k for k, a in _ALPHABETS.items() if set(token) <= set(a)), None)
+    if encoding is None:
+        return None
+    alphabet = _ALPHABETS[encoding]
+    chance = text_likeness(token, encoding)
+    if chance <= FALSE_FINDS and randomness([alphabet.index(c) for c in token], len(alphabet)) < REJECT:
+        return 1.0
+    return chance
+
+
+def _pieces(run: str) -> list[tuple[int, int]]:
+    """Parts of a path or compound name that are long enough to test, without the plain words around them.
+
+    A key may hold two of the four separators itself, so the run is split at either pair and at all.
+    """
+    found = set()
+    for split in _SPLITS:
+        for m in split.finditer(run):
+            start = m.start() + _WORDS_BEFORE.match(m[0]).end()
+            end = m.end() - _WORDS_AFTER.match(m[0][::-1]).end()
+            if end - start >= SHORTEST:
+                found.add((start, end))
+    return sorted(found - {(0, len(run))})
+
+
 def random_spans(text: str, known: list[Span]) -> list[Span]:
     """Spans of further tokens that are random by all tests; none overlaps a known span."""
     tested = []
@@ -115,17 +147,20 @@ def random_spans(text: str, known: list[Span]) -> list[Span]:
         if any(s.start < m.end() and m.start() < s.end for s in known):
             continue
         token = m[0].rstrip("=")
-        encoding = next((k for k, a in _ALPHABETS.items() if set(token) <= set(a)), None)
-        if encoding is None:
-            continue
-        alphabet = _ALPHABETS[encoding]
-        chance = text_likeness(token, encoding)
-        if chance <= FALSE_FINDS and randomness([alphabet.index(c) for c in token], len(alphabet)) < REJECT:
-            chance = 1.0
-        tested.append((chance, Span(m.start(), 3, m.end())))
+        chance = _chance(token)
+        if chance is not None:
+            tested.append((chance, Span(m.start(), 3, m.end())))
+        if chance is None or chance > FALSE_FINDS:
+            for start, end in _pieces(token):
+                if (part := _chance(token[start:end])) is not None:
+                    tested.append((part, Span(m.start() + start, 3, m.end() if end == len(token) else m.start() + end)))
     tested.sort()
     last = max((i for i, (p, _) in enumerate(tested, start=1) if p <= FALSE_FINDS * i / len(tested)), default=0)
-    return [span for _, span in tested[:last]]
+    found: list[Span] = []
+    for span in sorted((s for _, s in tested[:last]), key=lambda s: s.start - s.end):
+        if not any(s.start < span.end and span.start < s.end for s in found):
+            found.append(span)
+    return found
 
 
 def _listed(spans: list[Span]) -> str:
