@@ -214,3 +214,17 @@ def test_scores_match_exact_counts(docs, rows, empty, monkeypatch, frequent):
         assert r.score < 0
     assert language_model.score_texts(empty, "true").count() == 0
     assert language_model.score_texts(docs, "true").count() == len(rows)
+
+
+def test_single_occurrences_count_in_a_corpus_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 1000, raising=False)
+    texts = [f"w{i} v{i} u{i}" for i in range(3000)] + ["common words " * 50] * 20
+    asked = ["w7 v7 u7", "u7 w7 v9"]
+    table = spark.createDataFrame([(i, t, i < 0) for i, t in enumerate(asked + texts, start=-2)],
+                                  "doc_id int, text string, out boolean")
+    got = {r.doc_id: r.score for r in language_model.score_texts(table, "out").where("held_out").collect()}
+    total = sum(len(t.split()) + 1 for t in texts)
+    assert got[-1] < got[-2]
+    ends = 2 ** int(math.log2(len(texts)))
+    chances = [(1 / (2 * ends) + 1 / total) / 2, (1 / 2 + 1 / total) / 2, (1 / 2 + 1 / total) / 2, (1 / 2 + ends / total) / 2]
+    assert got[-2] == pytest.approx(sum(map(math.log10, chances)))

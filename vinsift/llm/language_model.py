@@ -1,10 +1,15 @@
 """Text scores from a bigram model kept in a log-frequency Bloom filter.
 
-Counts are quantised: an n-gram seen n times has ``1 + floor(log2(n / least))`` levels, and
-n-gram and level are put into the filter together. A count is read back by probing level 1,
-2, ... until one is missing. N-grams seen less than ``least`` times have no level. ``least``
-is 2, or the count that makes up a 2**-23 share of all tokens if that is more. So at most
-2**24 levels are ever held, and the filter stays below 32 MB however large the corpus is.
+Counts are quantised: an n-gram seen n times has ``1 + floor(log2(n))`` levels, and n-gram
+and level are put into the filter together. A count is read back by probing level 1, 2, ...
+until one is missing. Every n-gram counts, even if seen once, so the filter grows with the
+corpus. It is therefore never held in one place: its segments are built apart, and the
+n-grams of the texts are brought to them.
+
+1. Texts are gathered into chunks of numbered words.
+2. Each chunk sends its distinct n-grams, with their counts in training, to the segments.
+3. Each segment sums the counts, builds its part of the filter and answers with levels.
+4. Each chunk meets its answers and scores its texts.
 
 Exact word counts, which the plain unigram score needs, take two ways: the most frequent
 words go to all workers in one table of bounded size, all others through a join.
@@ -25,10 +30,11 @@ from vinsift.llm import tokens
 from vinsift.llm.storage import stored
 from vinsift.sources.tables import read_table
 
-SHARE = 23                      # least frequency held, as a power of one half
 FREQUENT_WORDS = 500_000        # words whose exact counts go to all workers: 16 bytes each
-BITS_PER_LEVEL, PROBES = 14, 4
-SEGMENT_TOKENS = 1 << 20        # tokens for each separately built segment of the filter
+BITS_PER_LEVEL, PROBES = 32, 5   # one n-gram in thousands is read too high; segments stay where they are built
+CHUNK_TOKENS = 1 << 20          # tokens after which a chunk of texts is full
+SEGMENT_TOKENS = 1 << 22        # n-grams for each separately built segment of the filter, repeats included
+LEAST_BITS = 6                  # 64 segments at least, so that small inputs are spread too
 BIGRAM_WEIGHT = 0.5
 ADDED = 0.1                     # count added to every word in the plain score
 
@@ -52,65 +58,83 @@ def _unigrams(values: np.ndarray) -> np.ndarray:
     return tokens.mix(values ^ _U(0x1D8E4E27C47D124F))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], ngrams, limit: int = 2_000_000) -> Iterator[tuple]:
-    """Distinct n-grams with their counts, merged until ``limit`` of them are held."""
-    held: list[tuple] = []
-    size = 0
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk: ids and conditions of its texts, its distinct words, and the word number of every token."""
+    task, made = TaskContext.get().partitionId(), 0
+    held: list[tuple[pa.RecordBatch, tokens.Runs]] = []
 
-    def merged() -> tuple:
-        keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return keys, np.bincount(place, weights=np.concatenate([n for _, n in held])).astype(np.int64)
+    def chunk() -> pa.RecordBatch:
+        words, place = np.unique(np.concatenate([r.values for _, r in held]), return_inverse=True)
+        sizes = np.concatenate([np.diff(r.first) for _, r in held])
+        ends = pa.array([0, len(sizes)], type=pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([(task << 20) + made]), pa.array([len(place)]),
+             *(pa.ListArray.from_arrays(ends, pa.concat_arrays([part.column(i) for part, _ in held])) for i in (0, 1)),
+             *(pa.array([x.tobytes()], type=pa.binary()) for x in (sizes, words, place.astype(np.uint32)))],
+            ["chunk", "n_tokens", "ids", "held_out", "sizes", "words", "place"])
 
     for batch in batches:
-        for start, stop in tokens.slices(batch.column(0)):
-            held.append(np.unique(ngrams(_with_ends(tokens.words(batch.column(0).slice(start, stop - start)))),
-                                  return_counts=True))
-            size += len(held[-1][0])
-            if size > limit:
-                held = [merged()]
-                size = len(held[0][0])
-                if size > limit // 2:
-                    yield held.pop()
-                    size = 0
+        for start, stop in tokens.slices(batch.column(2)):
+            part = batch.slice(start, stop - start)
+            held.append((part, _with_ends(tokens.words(part.column(2)))))
+            if sum(len(r.values) for _, r in held) >= CHUNK_TOKENS:
+                yield chunk()
+                held, made = [], made + 1
     if held:
-        yield merged()
+        yield chunk()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, counts in _counted(batches, lambda runs: runs.values):
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+class Chunk(NamedTuple):
+    """The tokens of a chunk, as numbers of its distinct words, and which of them are trained on."""
 
+    words: np.ndarray
+    place: np.ndarray
+    sizes: np.ndarray
+    trained: np.ndarray
 
-def _blocks(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """One row per filter segment: the n-grams' next 32 hash bits and their counts, packed."""
-    keys, order = np.sort(keys), np.argsort(keys)
-    counts = counts[order].astype(np.uint32)
-    segment = (keys >> _U(63 - bits) >> _U(1)).astype(np.int64)
-    low = (keys << _U(bits) >> _U(32)).astype(np.uint32)
-    edges = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1, [len(keys)]]) if len(keys) else [0]
-    spans = list(zip(edges[:-1], edges[1:]))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([int(segment[a]) for a, _ in spans], type=pa.int64()),
-         pa.array([low[a:b].tobytes() for a, b in spans], type=pa.binary()),
-         pa.array([counts[a:b].tobytes() for a, b in spans], type=pa.binary())], ["segment", "ngrams", "counts"])
 
+def _chunks(table: pa.RecordBatch | pa.Table) -> Iterator[Chunk]:
+    for held, *packed in zip(*(table[c].to_pylist() for c in ("held_out", "words", "place", "sizes"))):
+        words, place, sizes = (np.frombuffer(x, dtype=t) for x, t in zip(packed, (_U, np.uint32, np.int64)))
+        yield Chunk(words, place, sizes, np.repeat(~np.array(held, dtype=bool), sizes))
 
-def _count_bigrams(bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _counted(batches, _bigrams):
-            yield _blocks(keys, counts, bits)
-    return run
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for c in _chunks(batch):
+            counts = np.bincount(c.place[c.trained], minlength=len(c.words))
+            yield pa.RecordBatch.from_arrays([pa.array(c.words[counts > 0].view(np.int64)), pa.array(counts[counts > 0])],
+                                             ["word", "n"])
+
+
+def _ngrams(c: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct words and then of the distinct bigrams, their ascending order, and each token's bigram."""
+    pairs, at = np.unique(_bigrams(tokens.Runs(c.words[c.place], c.sizes)), return_inverse=True)
+    keys = np.concatenate([_unigrams(c.words), pairs])
+    return keys, np.argsort(keys, kind="stable"), at
 
 
-def _pack_unigrams(bits: int):
+def _send(bits: int):
+    """One row per chunk and filter segment: the n-grams' next 32 hash bits and their counts in training, packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).to_numpy().view(_U)
-            yield _blocks(_unigrams(words), batch.column(1).to_numpy(), bits)
+            for name, c in zip(batch["chunk"].to_pylist(), _chunks(batch)):
+                keys, order, at = _ngrams(c)
+                counts = np.concatenate([np.bincount(c.place[c.trained], minlength=len(c.words)),
+                                         np.bincount(at[c.trained], minlength=len(keys) - len(c.words))])
+                keys, counts = keys[order], counts[order].astype(np.uint32)
+                segment = (keys >> _U(64 - bits)).astype(np.int64)
+                low = (keys << _U(bits) >> _U(32)).astype(np.uint32)
+                edges = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1, [len(keys)]])
+                spans = list(zip(edges[:-1], edges[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(segment[edges[:-1]]), pa.array([name] * len(spans), type=pa.int64()),
+                     *(pa.array([x[a:b].tobytes() for a, b in spans], type=pa.binary()) for x in (low, counts))],
+                    ["segment", "chunk", "ngrams", "counts"])
     return run
 
 
-def _probe(low: np.ndarray, level: int, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _probe(low: np.ndarray, level: int, size: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """The filter word, within its segment of ``size`` words, and bits that stand for n-gram and level."""
     z = tokens.mix(low * _U(0x9E3779B97F4A7C15) + _U(level))
     mask = np.zeros(len(z), dtype=_U)
@@ -119,116 +143,93 @@ def _probe(low: np.ndarray, level: int, size: np.ndarray) -> tuple[np.ndarray, n
     return ((z >> _U(32)) * size >> _U(32)).astype(np.int64), mask
 
 
-def _build(least: int):
-    """Sum the counts of a segment's n-grams and put their levels into its part of the filter."""
-    def run(table: pa.Table) -> pa.Table:
-        low = np.frombuffer(b"".join(table["ngrams"].to_pylist()), dtype=np.uint32)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32)
-        low, place = np.unique(low, return_inverse=True)
-        counts = np.bincount(place, weights=counts)
-        low, counts = low[counts >= least].astype(_U), counts[counts >= least]
-        levels = 1 + np.floor(np.log2(counts / least)).astype(np.int64)
-        size = int(levels.sum()) * BITS_PER_LEVEL // 64 + 1
-        words = np.zeros(size, dtype=_U)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            at, mask = _probe(low[levels >= level], level, _U(size))
-            np.bitwise_or.at(words, at, mask)
-        return pa.table({"segment": table["segment"][:1], "words": pa.array([words.tobytes()], type=pa.binary())})
-    return run
-
-
-class CountFilter(NamedTuple):
-    """All segments of the filter in one array; segment s starts at ``starts[s]``."""
-
-    words: np.ndarray
-    starts: np.ndarray
-    bits: int
-    least: int
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Smallest count of each n-gram's level; 0 for n-grams without one."""
-        segment = (keys >> _U(63 - self.bits) >> _U(1)).astype(np.int64)
-        low = keys << _U(self.bits) >> _U(32)
-        base, size = self.starts[segment], np.diff(self.starts)[segment].astype(_U)
-        out = np.zeros(len(keys))
-        left = np.flatnonzero(size)
-        level = 1
-        while len(left):
-            at, mask = _probe(low[left], level, size[left])
-            left = left[self.words[base[left] + at] & mask == mask]
-            out[left] = self.least * 2.0 ** (level - 1)
-            level += 1
-        return out
+def _build(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A segment of the filter with all levels of its n-grams."""
+    low, counts = low[counts > 0], counts[counts > 0]
+    levels = 1 + np.floor(np.log2(counts)).astype(np.int64)
+    words = np.zeros(int(levels.sum()) * BITS_PER_LEVEL // 64 + 1, dtype=_U)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at, mask = _probe(low[levels >= level], level, _U(len(words)))
+        np.bitwise_or.at(words, at, mask)
+    return words
+
+
+def _levels(words: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The number of levels that a segment holds of each n-gram."""
+    out = np.zeros(len(low), dtype=np.uint8)
+    left = np.arange(len(low))
+    level = 1
+    while len(left):
+        at, mask = _probe(low[left], level, _U(len(words)))
+        left = left[words[at] & mask == mask]
+        out[left] = level
+        level += 1
+    return out
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """The levels of the n-grams that each chunk sent to a segment."""
+    sent = table["ngrams"].to_pylist()
+    low, place = np.unique(np.frombuffer(b"".join(sent), dtype=np.uint32), return_inverse=True)
+    low = low.astype(_U)
+    counts = np.bincount(place, weights=np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32))
+    levels = _levels(_build(low, counts), low)[place].tobytes()
+    ends = np.cumsum([0] + [len(x) // 4 for x in sent])
+    return pa.table({"chunk": table["chunk"], "segment": table["segment"],
+                     "levels": pa.array([levels[a:b] for a, b in zip(ends[:-1], ends[1:])], type=pa.binary())})
 
 
 class Model(NamedTuple):
-    """What every worker needs: the filter, exact counts of frequent words, and totals."""
+    """What every worker needs besides the filter: exact counts of frequent words, and totals."""
 
-    filter: CountFilter
     frequent: np.ndarray
     frequent_counts: np.ndarray
     tokens: int
     words: int
-    rare_share: float           # probability of one word without a level
 
 
 def _score(sent):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         model: Model = sent.value
-        task, row = TaskContext.get().partitionId(), 0
         whole = np.log10(max(model.tokens + ADDED * (model.words + 1), ADDED))
-        for batch in batches:
-            for start, stop in tokens.slices(batch.column(2)):
-                part = batch.slice(start, stop - start)
-                runs = _with_ends(tokens.words(part.column(2)))
-                distinct, place = np.unique(runs.values, return_inverse=True)
-                at = np.minimum(np.searchsorted(model.frequent, distinct), max(len(model.frequent) - 1, 0))
-                known = model.frequent[at] == distinct if len(model.frequent) else np.zeros(len(distinct), bool)
-                exact = np.where(known, model.frequent_counts[at] if len(model.frequent) else 0, 0)
-                seen = model.filter.counts(_unigrams(distinct))
-                alone = np.where(seen > 0, seen / max(model.tokens, 1), model.rare_share)
-                before = np.concatenate([seen[np.searchsorted(distinct, _U(END))][None], seen[place[:-1]]])
-                pairs = model.filter.counts(_bigrams(runs))
-                # The lower edge of one level over the upper edge of the other never overstates a share.
-                follows = np.where(before > 0, pairs / np.maximum(2 * before, 1), 0)
-                chance = BIGRAM_WEIGHT * np.minimum(follows, 1) + (1 - BIGRAM_WEIGHT) * alone[place]
-                base = np.where(known, np.log10(exact + ADDED) - whole, 0)[place]
-                rare = ~known[place]
-                rare_first = np.concatenate([[0], np.cumsum(rare)])[runs.first]
-                n = stop - start
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], pa.array((task << 40) + row + np.arange(n)), pa.array(np.diff(runs.first)),
-                     pa.array(tokens.sum_runs(known[place].astype(np.int64), runs.first)),
-                     pa.array(tokens.sum_runs(base, runs.first)),
-                     pa.array(tokens.sum_runs(np.log10(chance), runs.first)),
-                     tokens.list_column(tokens.Runs(runs.values[rare], rare_first))],
-                    ["id", "held_out", "row", "n_tokens", "n_frequent", "base", "score", "rare"])
-                row += n
+        c = next(_chunks(chunk))
+        keys, order, pair = _ngrams(c)
+        levels = np.empty(len(keys))
+        levels[order] = np.frombuffer(b"".join(answers.sort_by("segment")["levels"].to_pylist()), dtype=np.uint8)
+        counts = np.where(levels > 0, 2.0 ** (levels - 1), 0)
+        seen, pairs = counts[:len(c.words)], counts[len(c.words):][pair]
+        first = np.concatenate([[0], np.cumsum(c.sizes)])
+
+        at = np.minimum(np.searchsorted(model.frequent, c.words), max(len(model.frequent) - 1, 0))
+        known = model.frequent[at] == c.words if len(model.frequent) else np.zeros(len(c.words), bool)
+        exact = np.where(known, model.frequent_counts[at] if len(model.frequent) else 0, 0)
+        alone = np.where(seen > 0, seen / max(model.tokens, 1), 1 / (model.tokens + 1))
+        before = np.concatenate([seen[np.searchsorted(c.words, _U(END))][None], seen[c.place[:-1]]])
+        # The lower edge of one level over the upper edge of the other never overstates a share.
+        follows = np.where(before > 0, pairs / np.maximum(2 * before, 1), 0)
+        chance = BIGRAM_WEIGHT * np.minimum(follows, 1) + (1 - BIGRAM_WEIGHT) * alone[c.place]
+        base = np.where(known, np.log10(exact + ADDED) - whole, 0)[c.place]
+        rare = ~known[c.place]
+        rare_first = np.concatenate([[0], np.cumsum(rare)])[first]
+        return pa.table(
+            [*(chunk[x].combine_chunks().flatten() for x in ("ids", "held_out")),
+             pa.array((chunk["chunk"][0].as_py() << 24) + np.arange(len(c.sizes))), pa.array(c.sizes),
+             pa.array(tokens.sum_runs(known[c.place].astype(np.int64), first)), pa.array(tokens.sum_runs(base, first)),
+             pa.array(tokens.sum_runs(np.log10(chance), first)),
+             tokens.list_column(tokens.Runs(c.words[c.place][rare], rare_first))],
+            ["id", "held_out", "row", "n_tokens", "n_frequent", "base", "score", "rare"])
     return run
 
 
-def _learn(texts: DataFrame, vocabulary: DataFrame) -> Model:
+def _learn(vocabulary: DataFrame) -> Model:
     total, words = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    least = max(2, -(-total // 2 ** SHARE))
-    bits = max(0, (2 * total // SEGMENT_TOKENS).bit_length())
-    packed = "segment long, ngrams binary, counts binary"
-    blocks = (texts.mapInArrow(_count_bigrams(bits), packed)
-              .union(vocabulary.where(F.col("n") >= least).mapInArrow(_pack_unigrams(bits), packed)))
-    built = blocks.groupBy("segment").applyInArrow(_build(least), "segment long, words binary").toArrow()
-    parts = dict(zip(built["segment"].to_pylist(), built["words"].to_pylist()))
-    ordered = [np.frombuffer(parts.get(s, b""), dtype=_U) for s in range(1 << bits)]
-    starts = np.concatenate([[0], np.cumsum([len(p) for p in ordered])])
-    counts = CountFilter(np.concatenate(ordered), starts, bits, least)
-
     # The lowest count of which all words still fit into the table of frequent words.
     by_count = vocabulary.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
     fits = by_count.n[by_count.words.cumsum() <= FREQUENT_WORDS]
     frequent = vocabulary.where(F.col("n") >= int(fits.min() if len(fits) else 2 ** 62)).toArrow()
     keys = frequent["word"].to_numpy().view(_U)
     order = np.argsort(keys)
-    rare, rare_words = vocabulary.where(F.col("n") < least).selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    return Model(counts, keys[order], frequent["n"].to_numpy()[order],
-                 total, words, (rare + 1) / (total + 1) / (rare_words + 1))
+    return Model(keys[order], frequent["n"].to_numpy()[order], total, words)
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,14 +245,18 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     source = docs.select(F.col(id_col).alias("id"), F.expr(f"coalesce({held_out}, true)").alias("held_out"),
                          F.col(text_col).alias("text"))
     kind = dict(source.dtypes)["id"]
-    training = source.where("NOT held_out").select("text")
-    vocabulary = stored(training.mapInArrow(_count_words, "word long, n long").groupBy("word")
+    chunks = stored(source.mapInArrow(_gather, f"chunk long, n_tokens long, ids array<{kind}>, held_out array<boolean>, "
+                                               "sizes binary, words binary, place binary"), "text-chunks")
+    vocabulary = stored(chunks.mapInArrow(_count_words, "word long, n long").groupBy("word")
                         .agg(F.sum("n").alias("n")), "vocabulary")
-    model = _learn(training, vocabulary)
-    sent = spark.sparkContext.broadcast(model)
-    scored = stored(source.mapInArrow(_score(sent), f"id {kind}, held_out boolean, row long, n_tokens long, "
-                                                    "n_frequent long, base double, score double, rare array<long>"),
-                    "scored-texts")
+    sent = spark.sparkContext.broadcast(model := _learn(vocabulary))
+    every = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    bits = max(LEAST_BITS, (2 * every // SEGMENT_TOKENS).bit_length())
+    answers = (chunks.mapInArrow(_send(bits), "segment long, chunk long, ngrams binary, counts binary")
+               .groupBy("segment").applyInArrow(_answer, "chunk long, segment long, levels binary"))
+    scored = stored(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score(sent), f"id {kind}, held_out boolean, row long, n_tokens long, n_frequent long, base double, score double, "
+                      "rare array<long>"), "scored-texts")
     whole = model.tokens + ADDED * (model.words + 1)
     rare = (scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
             .groupBy("row").agg(F.count("n").alias("n_rare"),
