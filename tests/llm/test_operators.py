@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 from itertools import combinations, product
 
 import numpy as np
@@ -118,6 +119,17 @@ def test_license_notices_are_found_where_they_stand(spark, docs, empty):
     assert licenses.license_notices(docs).count() == licenses.license_notices(empty).count() == 0
 
 
+def test_license_notices_in_comments(spark):
+    header, mit = licenses.TEMPLATES["Apache-2.0-header"], licenses.TEMPLATES["MIT-text"]
+    texts = [f"{before}\n{mark} " + f"\n{mark} ".join(textwrap.wrap(notice, width))
+             for notice in (header, mit) for before, mark in (("x = 1", "#"), ("/* —", " *"), ("a b", "//")) for width in (30, 72)]
+    texts += ["é — Released under the MIT License", "# Released\n# under the\n# “MIT” License!"]
+    got = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    names = ["Apache-2.0-header"] * 6 + ["MIT-text"] * 6 + ["MIT"] * 2
+    starts = [4, 4, 3, 3, 3, 3] * 2 + [2, 1]
+    assert {(r.doc_id, r.license, r.first_word) for r in got} >= set(zip(range(14), names, starts))
+
+
 def test_language_network_names_unseen_texts(docs, rows, empty):
     train = docs.where("doc_id % 3 > 0")
     got = {r.doc_id: r for r in language_id.identify_languages(docs, train).collect()}

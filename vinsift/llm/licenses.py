@@ -4,7 +4,7 @@ Templates are grouped by size, and each group has its own windows, as long as it
 template and starting at every word. With 24 bands of one MinHash value, a window that
 holds a whole template shares a band with it with a probability above 0.9999999, and one
 that holds four fifths of it above 0.9999. Retrieved windows are confirmed by exact
-containment.
+containment. Words are compared without punctuation, so notices in source comments count too.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def _candidates(groups: list[_Group], found: tokens.Runs) -> Iterator[tuple[_Gro
 
 def _groups(templates: Mapping[str, str]) -> list[_Group]:
     names = list(templates)
-    sets = tokens.distinct(tokens.shingles(tokens.words(pa.array([templates[n] for n in names], type=pa.string()))))
+    sets = tokens.distinct(tokens.shingles(tokens.bare_words(pa.array([templates[n] for n in names], type=pa.string()))[0]))
     by_size: dict[int, list] = {}
     for name, a, b in zip(names, sets.first[:-1], sets.first[1:]):
         if b > a:
@@ -97,7 +97,8 @@ def _scan(templates: Mapping[str, str], containment: float):
         groups = _groups(templates)
         for batch in batches:
             for start, stop in tokens.slices(batch.column(1)):
-                found = tokens.shingles(tokens.words(batch.column(1).slice(start, stop - start)))
+                words, places = tokens.bare_words(batch.column(1).slice(start, stop - start))
+                found = tokens.shingles(words)
                 best: dict[tuple, float] = {}
                 for group, t, begin in _candidates(groups, found):
                     name, wanted = group.members[t]
@@ -106,7 +107,7 @@ def _scan(templates: Mapping[str, str], containment: float):
                     inside = np.flatnonzero(np.isin(window, wanted))
                     share = len(np.unique(window[inside])) / len(wanted)
                     if share >= containment:
-                        place = begin + int(inside[0]) - int(found.first[doc])
+                        place = int(places[words.first[doc] + begin + int(inside[0]) - found.first[doc]])
                         best[doc, name, place] = max(share, best.get((doc, name, place), 0.0))
                 rows = sorted(best)
                 yield pa.RecordBatch.from_arrays(
@@ -122,7 +123,7 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] | None = None,
     """One row per license notice found: id, ``license``, ``first_word`` (0-based) and ``containment``.
 
     A notice is found where a window holds at least ``containment`` of the template's distinct
-    five-word shingles; case is ignored. Null, empty and blank texts have no notices; rows with
+    five-word shingles; case, punctuation and comment markers are ignored. Null, empty and blank texts have no notices; rows with
     a null id are reported with it; repeated rows are reported each. Templates without words are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

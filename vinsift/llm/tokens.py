@@ -8,6 +8,7 @@ are handled as one byte buffer per slice, so no Python code runs per word.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -50,6 +51,7 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
 
 
 _VALUES, _BLANK = _byte_values()
+_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 @lru_cache(maxsize=2)
@@ -101,6 +103,28 @@ def words(column: pa.Array) -> Runs:
     return Runs(mix(sums * down[starts]), np.searchsorted(starts, first))
 
 
+def bare_words(column: pa.Array) -> tuple[Runs, np.ndarray]:
+    """Hashes of each text's words without punctuation, and the place of each among all words of its text.
+
+    ASCII punctuation and typographic quotes, dashes and bullets are dropped, and so are words of nothing else.
+    """
+    raw, first = text_bytes(column)
+    blank = _BLANK[raw]
+    kept = ~blank & ~_PUNCTUATION[raw]
+    for i in np.flatnonzero((raw[:-2] == 0xE2) & (raw[1:-1] == 0x80)):
+        kept[i:i + 3] = False
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    edges = first[:-1][first[:-1] < len(raw)]
+    begins[edges] = ~blank[edges]
+    number = np.concatenate([[0], np.cumsum(begins)])
+    stays = kept | blank
+    offsets = np.concatenate([[0], np.cumsum(stays)])[first]
+    found = words(pa.Array.from_buffers(pa.large_binary(), len(column),
+                                        [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(raw[stays])]))
+    return found, np.unique(number[1:][kept]) - 1 - np.repeat(number[first[:-1]], np.diff(found.first))
+
+
 def owners(runs: Runs) -> np.ndarray:
     """The text number of every value."""
     return np.repeat(np.arange(len(runs.first) - 1), np.diff(runs.first))
