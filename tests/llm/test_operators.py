@@ -130,6 +130,19 @@ def test_license_notices_in_comments(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in got} >= set(zip(range(14), names, starts))
 
 
+def test_license_versions_are_told_apart(spark):
+    named = {"GNU General Public License, version 2": ["GPL-2.0-licensed"], "GNU General Public License, version 3": ["GPL-3.0"],
+             "GNU General Public License, version 1": [], "Mozilla Public License, Version 2.0": ["MPL-2.0-licensed"],
+             "GNU Lesser General Public License, version 2.1": ["LGPL-2.1-licensed"], "ISC License": ["ISC-licensed"]}
+    texts = [f"This work is licensed under the {title}." for title in named]
+    texts += [licenses.TEMPLATES[n] for n in licenses.TEMPLATES] + ["Released under the MIT License. " * 3]
+    want = [*named.values(), *([n] for n in licenses.TEMPLATES), ["MIT"] * 3]
+    got = {}
+    for r in licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert [got.get(i, []) for i in range(len(texts))] == want
+
+
 def test_language_network_names_unseen_texts(docs, rows, empty):
     train = docs.where("doc_id % 3 > 0")
     got = {r.doc_id: r for r in language_id.identify_languages(docs, train).collect()}

@@ -9,6 +9,7 @@ containment. Words are compared without punctuation, so notices in source commen
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -38,6 +39,97 @@ TEMPLATES: dict[str, str] = {
                 "associated documentation files",
 }
 
+# Licenses as sentences name them: "licensed under the ..." or "released under the ...".
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Artistic-2.0": "Artistic License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CC0-1.0": "Creative Commons CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License, Version 1.0",
+    "EPL-2.0": "Eclipse Public License, Version 2.0",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "Zlib": "zlib License",
+}
+_GNU = {"AGPL": ("Affero General", ["3"]), "GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"])}
+_CREATIVE = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_AS_IS = ("IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+          "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS "
+          "OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+          "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY "
+          "WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_BSD = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_END = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+            "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+            "PARTICULAR PURPOSE ARE DISCLAIMED. " + _AS_IS)
+
+TEMPLATES |= {
+    "Apache-2.0-notice": TEMPLATES["Apache-2.0-header"] + " You may obtain a copy of the License at "
+                         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+                         "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+                         "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific "
+                         "language governing permissions and limitations under the License.",
+    "BSD-2-Clause-text": f"{TEMPLATES['BSD']} {_BSD}{_BSD_END}",
+    "BSD-3-Clause-text": f"{TEMPLATES['BSD']} {_BSD}Neither the name of the copyright holder nor the names of its "
+                         "contributors may be used to endorse or promote products derived from this software without "
+                         f"specific prior written permission. {_BSD_END}",
+    "BSL-1.0-header": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0-notice": "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                      "rights to this work.",
+    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MIT-full-text": TEMPLATES["MIT-text"] + " (the \"Software\"), to deal in the Software without restriction, including "
+                     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or "
+                     "sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+                     "subject to the following conditions: The above copyright notice and this permission notice shall be "
+                     "included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", "
+                     "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+                     "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS "
+                     "OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+                     "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
+                     "OTHER DEALINGS IN THE SOFTWARE.",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                      "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                 "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                 "binary, for any purpose, commercial or non-commercial, and by any means.",
+    "Unlicense-opening": "This is free and unencumbered software released into the public domain.",
+    "Zlib-text": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+                 "be held liable for any damages arising from the use of this software. Permission is granted to anyone to "
+                 "use this software for any purpose, including commercial applications, and to alter it and redistribute "
+                 "it freely, subject to the following restrictions:",
+}
+for _name, (_kind, _versions) in _GNU.items():
+    for _v in _versions:
+        _start = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                  f"{_kind} Public License as published by the Free Software Foundation")
+        _id = f"{_name}-{_v if '.' in _v else _v + '.0'}"
+        TEMPLATES[f"{_id}-or-later-header"] = f"{_start}, either version {_v} of the License, or (at your option) any later version."
+        TEMPLATES[f"{_id}-only-header"] = f"{_start}, version {_v} of the License."
+for _id, _title in _CREATIVE.items():
+    for _v, _port in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES[f"CC-{_id}-{_v}-license"] = f"licensed under a Creative Commons {_title} {_v} {_port} License."
+        TEMPLATES.setdefault(f"CC-{_id}-{_v}", f"Licensed under CC {_id} {_v}.")
+for _id, _title in _TITLES.items():
+    for _verb in ("Licensed", "Released"):
+        if f"{_verb} under the {_title}." not in TEMPLATES.values():
+            TEMPLATES[f"{_id}-{_verb.lower()}"] = f"{_verb} under the {_title}."
+
+_VERSION = re.compile(r"v?\d+(\.\d+)*\W*")
+
 _U = np.uint64
 _SEEDS = tokens.mix(np.arange(1, 2 * BANDS + 1, dtype=_U))
 
@@ -48,12 +140,15 @@ def _hashed(values: np.ndarray, band: int) -> np.ndarray:
 
 
 class _Group:
-    """Templates whose shingle counts lie between one power of two and the next."""
+    """Templates whose shingle counts lie between one power of two and the next.
+
+    Each has a name, its shingles, and those of them that hold a version number.
+    """
 
-    def __init__(self, members: list[tuple[str, np.ndarray]]):
+    def __init__(self, members: list[tuple[str, np.ndarray, np.ndarray]]):
         self.members = members
-        self.width = max(len(s) for _, s in members)
-        self.lowest = [[_hashed(s, b).min() for b in range(BANDS)] for _, s in members]
+        self.width = max(len(s) for _, s, _ in members)
+        self.lowest = [[_hashed(s, b).min() for b in range(BANDS)] for _, s, _ in members]
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,13 +177,19 @@ def _candidates(groups: list[_Group], found: tokens.Runs) -> Iterator[tuple[_Gro
         yield groups[g], t, begin
 
 
+def _shingles(texts: list[str]) -> tokens.Runs:
+    return tokens.distinct(tokens.shingles(tokens.bare_words(pa.array(texts, type=pa.string()))[0]))
+
+
 def _groups(templates: Mapping[str, str]) -> list[_Group]:
     names = list(templates)
-    sets = tokens.distinct(tokens.shingles(tokens.bare_words(pa.array([templates[n] for n in names], type=pa.string()))[0]))
+    sets = _shingles([templates[n] for n in names])
     by_size: dict[int, list] = {}
     for name, a, b in zip(names, sets.first[:-1], sets.first[1:]):
         if b > a:
-            by_size.setdefault(1 << int(b - a).bit_length() - 1, []).append((name, sets.values[a:b]))
+            plain = _shingles([" ".join("?0" if _VERSION.fullmatch(w) else w for w in templates[name].split())]).values
+            by_size.setdefault(1 << int(b - a).bit_length() - 1, []).append(
+                (name, sets.values[a:b], np.setdiff1d(sets.values[a:b], plain)))
     return [_Group(members) for _, members in sorted(by_size.items())]
 
 
@@ -99,16 +200,24 @@ def _scan(templates: Mapping[str, str], containment: float):
             for start, stop in tokens.slices(batch.column(1)):
                 words, places = tokens.bare_words(batch.column(1).slice(start, stop - start))
                 found = tokens.shingles(words)
-                best: dict[tuple, float] = {}
+                passed = []
                 for group, t, begin in _candidates(groups, found):
-                    name, wanted = group.members[t]
+                    name, wanted, versions = group.members[t]
                     doc = int(np.searchsorted(found.first, begin, side="right")) - 1
                     window = found.values[begin:min(begin + group.width, found.first[doc + 1])]
                     inside = np.flatnonzero(np.isin(window, wanted))
-                    share = len(np.unique(window[inside])) / len(wanted)
-                    if share >= containment:
-                        place = int(places[words.first[doc] + begin + int(inside[0]) - found.first[doc]])
-                        best[doc, name, place] = max(share, best.get((doc, name, place), 0.0))
+                    met, at = np.unique(window[inside], return_index=True)
+                    share = len(met) / len(wanted)
+                    if share >= containment and (not len(versions) or np.isin(versions, met).any()):
+                        first, last = begin + int(inside[0]), begin + int(inside[at.max()])
+                        passed.append((-len(met), -share, last - first, first, name, doc))
+                # Where several templates pass, the one that explains the most text is the notice.
+                taken = np.zeros(len(found.values), dtype=bool)
+                best: dict[tuple, float] = {}
+                for _, share, length, first, name, doc in sorted(passed):
+                    if not taken[first:first + length + 1].any():
+                        taken[first:first + length + 1] = True
+                        best[doc, name, int(places[words.first[doc] + first - found.first[doc]])] = -share
                 rows = sorted(best)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([start + r[0] for r in rows], type=pa.int64())),
@@ -123,7 +232,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] | None = None,
     """One row per license notice found: id, ``license``, ``first_word`` (0-based) and ``containment``.
 
     A notice is found where a window holds at least ``containment`` of the template's distinct
-    five-word shingles; case, punctuation and comment markers are ignored. Null, empty and blank texts have no notices; rows with
+    five-word shingles, one with its version number among them if it names one; case, punctuation and
+    comment markers are ignored. Of templates that match the same words, the one that matches most is reported. Null, empty and blank texts have no notices; rows with
     a null id are reported with it; repeated rows are reported each. Templates without words are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
