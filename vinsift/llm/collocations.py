@@ -32,8 +32,8 @@ LONGEST = 4                     # words of a phrase
 LEAST = 30                      # occurrences of a phrase
 TOP = 2000                      # phrases per language
 COVERED = 80                    # percent of a phrase's occurrences within a longer one that make it redundant
-BLOCK_WORDS = 1 << 21
-SHARE_WORDS = 1 << 19           # windows in one share, about
+BLOCK_WORDS = 1 << 19
+SHARE_WORDS = 1 << 18           # windows in one share, about
 MOST_FREQUENT = 1 << 18         # frequent words known to all workers: 8 bytes each
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -105,23 +105,28 @@ class Counts(NamedTuple):
         return np.where(alive, self.weights[state], 0)
 
     def to_bytes(self) -> bytes:
-        sizes = np.array([len(x) for x in self.labels], dtype=np.int64)
-        return b"".join(x.tobytes() for x in (sizes, *self.labels, *self.fanout, self.weights))
+        """Labels are written as numbers of the distinct ones, and all numbers in as few bytes as the largest needs."""
+        names, numbers = np.unique(np.concatenate(self.labels), return_inverse=True)
+        arrays = [names, *np.split(numbers, np.cumsum([len(x) for x in self.labels])[:-1]), *self.fanout, self.weights]
+        small = [x.astype(np.min_scalar_type(x.max())) for x in arrays]
+        head = np.array([(len(x), x.itemsize) for x in small], dtype=np.int64)
+        return b"".join(x.tobytes() for x in (head, *small))
 
     @staticmethod
     def from_bytes(data: bytes, depth: int = LONGEST + 1) -> "Counts":
-        sizes, at = np.frombuffer(data, dtype=np.int64, count=depth), 8 * depth
-        out = []
-        for kind, n in [*((_U, n) for n in sizes), *((np.int32, n) for n in sizes[:-1]), (np.int64, sizes[-1])]:
-            out.append(np.frombuffer(data, dtype=kind, count=n, offset=at))
-            at += out[-1].nbytes
-        return Counts(out[:depth], out[depth:-1], out[-1])
+        arrays, at = [], 32 * depth + 16
+        for n, size in np.frombuffer(data, dtype=np.int64, count=4 * depth + 2).reshape(-1, 2).tolist():
+            arrays.append(np.frombuffer(data, dtype=f"u{size}", count=n, offset=at))
+            at += n * size
+        names = arrays[0].astype(_U)
+        fanout, weights = arrays[depth + 1:-1], arrays[-1]
+        return Counts([names[x] for x in arrays[1:depth + 1]], [x.astype(np.int64) for x in fanout], weights.astype(np.int64))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word per language in some texts."""
     for batch in batches:
-        for start, stop in tokens.slices(batch.column(1), 4 * tokens.SLICE_BYTES):
+        for start, stop in tokens.slices(batch.column(1), 2 * tokens.SLICE_BYTES):
             part = batch.slice(start, stop - start)
             words = split(part.column(1), _WORDS)
             langs, lang = np.unique(part.column(0).to_numpy(), return_inverse=True)
