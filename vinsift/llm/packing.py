@@ -18,6 +18,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,13 @@ from vinsift.sources.tables import read_table
 CAPACITY = 2048
 END_ID = 1
 MOST_SLACK = 4              # padding tokens that a filling may leave, 0.2 % of a window
-KNOWN_WORDS = 200_000       # words whose ids a task remembers
-SLICE_BYTES = 1 << 23
+KNOWN_WORDS = 400_000       # words whose ids a task remembers
+LINE_WORDS, LINES = 500, 20 # words given to the tokenizer at once
 ROWS_PER_BATCH = 4096       # pieces, 32 MB of ids at most
 
-_SPACES = byte_table(b"\t\n\x0b\x0c\r ", lower=False)
+_SPACES = b"\t\n\x0b\x0c\r "
+# Tokenizers cut between ASCII letters or digits (1) and ASCII punctuation (2), apart from apostrophes.
+_KINDS = np.array([1 if chr(c).isalnum() and c < 128 else 2 if 32 < c < 127 and c != 39 else 0 for c in range(256)], dtype=np.uint8)
 
 
 @lru_cache(maxsize=1)
@@ -47,34 +50,48 @@ def _tokenizer(definition: str):
 
 
 class _Encoder:
-    """Ids of words between white space, each looked up in the tokenizer once.
+    """Ids of texts, for which each word goes to the tokenizer once.
 
-    The tokenizer must not join characters across white space; then a text's ids are those of
-    its words in order.
+    The tokenizer must drop white space and cut at punctuation, so that a text's ids are those of its words.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = _tokenizer(definition)
+        normalizer = self.tokenizer.normalizer
+        self.table = byte_table(_SPACES, lower=normalizer is not None and normalizer.normalize_str("AZ") == "az")
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.ids, self.first = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self.new: list[tuple[np.ndarray, np.ndarray]] = []
+        self.ids, self.sizes = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize lines of many words, which is faster than word by word; offsets tell whose each id is."""
+        lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        for i in range(0, len(lines), LINES):
+            made = self.tokenizer.encode_batch([" ".join(x) for x in lines[i:i + LINES]], add_special_tokens=False)
+            for line, found in zip(lines[i:i + LINES], made):
+                ends = np.cumsum(np.fromiter(map(len, line), dtype=np.int64, count=len(line)) + 1)
+                begins = np.fromiter((a for a, _ in found.offsets), dtype=np.int64, count=len(found))
+                sizes = np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(line))
+                self.new.append((np.array(found.ids, dtype=np.uint32), sizes))
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ids, self.sizes = (np.concatenate([old, *new]) for old, new in zip((self.ids, self.sizes), zip(*self.new)))
+        self.new.clear()
 
     def encode(self, column: pa.Array) -> tokens.Runs:
-        words = split(column, _SPACES)
+        words = split(column, self.table, _KINDS)
         names = words.names.to_pylist()
         if len(self.number) > KNOWN_WORDS:
             self.forget()
-        new = [w for w in names if w not in self.number]
-        made = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.ids = np.concatenate([self.ids, *(np.array(m, dtype=np.uint32) for m in made)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(m) for m in made], dtype=np.int64)])
-        place = np.array([self.number[w] for w in names], dtype=np.int64)[words.numbers]
-        sizes = self.first[place + 1] - self.first[place]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(self.first[place] - ends[:-1], sizes)
+        if new := [w for w in names if w not in self.number]:
+            self.learn(new)
+        place = np.fromiter(map(self.number.__getitem__, names), dtype=np.int64, count=len(names))[words.numbers]
+        sizes = self.sizes[place]
+        ends = np.append(0, np.cumsum(sizes))
+        first = np.cumsum(self.sizes) - self.sizes
+        at = np.arange(ends[-1]) + np.repeat(first[place] - ends[:-1], sizes)
         return tokens.Runs(self.ids[at], ends[words.first])
 
 
@@ -84,7 +101,7 @@ def _cut(sent, capacity: int, end_id: int):
         encoder, task = _Encoder(sent.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
-            for start, stop in tokens.slices(batch.column(1), SLICE_BYTES):
+            for start, stop in tokens.slices(batch.column(1), 2 * tokens.SLICE_BYTES):
                 part = batch.slice(start, stop - start)
                 found = encoder.encode(part.column(1))
                 ids = np.insert(found.values, found.first[1:], end_id).astype("<u4")

@@ -34,13 +34,19 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def split(column: pa.Array, table: np.ndarray) -> Words:
-    """The words of each text in order, each distinct word named once; a null counts as empty."""
+def split(column: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """The words of each text in order, each distinct word named once; a null counts as empty.
+
+    With ``kinds``, a number for each byte, words are also cut between kinds 1 and 2.
+    """
     raw, edges = tokens.text_bytes(column)
     text = table[raw]
     solid = text != SPACE
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
+    if kinds is not None:
+        kind = kinds[raw]
+        begins[1:] |= kind[1:] + kind[:-1] == 3
     inner = edges[:-1][edges[:-1] < len(raw)]
     begins[inner] = solid[inner]
     starts = np.flatnonzero(begins)
