@@ -79,7 +79,7 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], ties: Sequence[st
     packed = docs.select(F.expr(f"element_at(CAST(split('{order}', ',') AS ARRAY<INT>), 1 + {cell})").alias("curve"),
                          *[F.col(t).alias(f"tie{i}") for i, t in enumerate(ties)], F.struct("*").alias("row"))
     placed = with_ordinal(packed, ["curve", *[f"tie{i}" for i in range(len(ties))]], "place")
-    rows = max(placed.count(), 1)
+    rows = f"{max(placed.count(), 1)}L"
     own = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
     shard = f"CAST((place - 1) * {shards} DIV {rows} AS INT)"
     return placed.select(*own, F.expr(shard).alias("shard"),
