@@ -33,7 +33,7 @@ from vinsift.sources.tables import read_table
 FREQUENT_WORDS = 500_000        # words whose exact counts go to all workers: 16 bytes each
 BITS_PER_LEVEL, PROBES = 32, 5   # one n-gram in thousands is read too high; segments stay where they are built
 CHUNK_TOKENS = 1 << 20          # tokens after which a chunk of texts is full
-SEGMENT_TOKENS = 1 << 22        # n-grams for each separately built segment of the filter, repeats included
+SEGMENT_TOKENS = 1 << 21        # n-grams for each separately built segment of the filter, repeats included
 LEAST_BITS = 6                  # 64 segments at least, so that small inputs are spread too
 BIGRAM_WEIGHT = 0.5
 ADDED = 0.1                     # count added to every word in the plain score
@@ -94,9 +94,12 @@ class Chunk(NamedTuple):
 
 
 def _chunks(table: pa.RecordBatch | pa.Table) -> Iterator[Chunk]:
-    for held, *packed in zip(*(table[c].to_pylist() for c in ("held_out", "words", "place", "sizes"))):
-        words, place, sizes = (np.frombuffer(x, dtype=t) for x, t in zip(packed, (_U, np.uint32, np.int64)))
-        yield Chunk(words, place, sizes, np.repeat(~np.array(held, dtype=bool), sizes))
+    """The chunks one by one, as views of the Arrow data."""
+    for i in range(len(table)):
+        words, place, sizes = (np.frombuffer(table[c][i].as_buffer(), dtype=t)
+                               for c, t in (("words", _U), ("place", np.uint32), ("sizes", np.int64)))
+        held = table["held_out"][i].values.to_numpy(zero_copy_only=False)
+        yield Chunk(words, place, sizes, np.repeat(~held, sizes))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
