@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of
+from tests.conftest import assert_same, rows_of
 from vinsift.operators import boosting as B
 from vinsift.operators import requests as R
 from vinsift.operators.features import Vectorizer
@@ -18,6 +21,7 @@ from vinsift.plans import cleaning, ingest
 from vinsift.plans.scoring import score_validated
 from vinsift.sources import tables as T
 from vinsift.streaming import ingest as SI
+from vinsift.streaming import labels as SL
 from vinsift.streaming import scoring as SS
 from vinsift.streaming import validation as SV
 from vinsift.streaming.common import run_until_done, table_stream
@@ -93,3 +97,57 @@ def test_stream_scoring_equals_batch(spark, odd):
     want = rows_of(score_validated(R.validate(R.distinct_requests(T.requests(spark, odd))), model))
     assert got == want
     assert all(r[6] is None or (len(r[6]) == len(r[5]) and None not in r[6]) for r in got)
+
+
+def test_late_conflicts_models_and_headers_change_earlier_labels(spark):
+    """Made-up landing lines in three deliveries, with a restart after each."""
+    root, schema = tempfile.mkdtemp(prefix="run-made-up-"), T.DDL["raw_uploads"]
+    ingested, out = tempfile.mkdtemp(prefix="run-in-"), tempfile.mkdtemp(prefix="run-out-")
+    deliveries = [
+        ([("b", 1, "vin,model"), ("b", 2, "V1,A4"), ("b", 3, "V2,"), ("b", 4, "V3,A6"), ("c", 2, "A8,V4")],
+         {("b", 2, "V1", "A4"), ("b", 4, "V3", "A6")}),
+        ([("a", 1, "vin,model"), ("a", 2, "V2,Q5"), ("a", 3, "V3,A6"), ("a", 4, "V1,"), ("b", 2, "V1,A4")],
+         {("b", 2, "V1", "A4"), ("a", 4, "V1", "A4"), ("a", 2, "V2", "Q5"), ("b", 3, "V2", "Q5"), ("a", 3, "V3", "A6")}),
+        ([("c", 1, "model,vin"), ("c", 3, "A5,V1"), ("c", 4, "A5")],
+         {("a", 2, "V2", "Q5"), ("b", 3, "V2", "Q5"), ("a", 3, "V3", "A6"), ("c", 2, "V4", "A8")})]
+    for i, (lines, want) in enumerate(deliveries):
+        (spark.createDataFrame([(*x, None) for x in lines], schema).coalesce(1)
+         .write.mode("append").parquet(f"{root}/raw_uploads.parquet"))
+        run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), ingested))
+        run_until_done(SL.start(spark, ingested, out))
+        assert set(map(tuple, SL.current_labels(spark, out, None).collect())) == want, i
+    assert [tuple(r) for r in SI.quarantine(spark, ingested).collect()] == [("c", 4, "A5", "field_count")]
+
+
+def test_training_labels_in_pieces_equal_batch(spark, small):
+    """Files arrive in pieces in a mixed order, partly twice, with two restarts."""
+    root, parts = _stage(small, "raw_uploads", "arrived_at", 6, redeliver=500)
+    parts = [parts[i] for i in (3, 0, 5, 1, 4, 2)]
+    ingested, out = tempfile.mkdtemp(prefix="run-in-"), tempfile.mkdtemp(prefix="run-out-")
+    for idx in (range(0, 2), range(2, 5), range(5, 6)):
+        _drop(root, "raw_uploads", parts, idx)
+        run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), ingested))
+        run_until_done(SL.start(spark, ingested, out))
+    assert_same(SL.current_labels(spark, out, T.aliases(spark, small)), small, SL.STREAM_TRAINING_LABELS_SQL)
+    assert rows_of(SI.quarantine(spark, ingested)) == rows_of(ingest.upload_quarantine(spark, small))
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_stream_training_labels_match_sql_and_batch(spark, request, which):
+    d = request.getfixturevalue(which)
+    got = SL.stream_training_labels(spark, d)
+    assert_same(got, d, SL.STREAM_TRAINING_LABELS_SQL)
+    ids = ingest.ingest_uploads(spark, d)
+    batch = cleaning.training_labels(spark, d, obs=ids).join(ids.select("row_id", "file_name", "line_no"), "row_id")
+    assert rows_of(got) == rows_of(batch.select("file_name", "line_no", "vin", "model"))
+
+
+def test_ranges_cover_exactly_the_numbers_given():
+    rng, ranges, seen = random.Random(4), np.empty((0, 2), dtype=np.int64), set()
+    for _ in range(30):
+        numbers = np.array([rng.randint(1, 200) for _ in range(rng.randint(1, 12))])
+        ranges = SI.join_ranges(ranges, numbers)
+        seen |= set(numbers.tolist())
+        assert {n for a, b in ranges.tolist() for n in range(a, b + 1)} == seen
+        assert all(a[1] + 1 < b[0] for a, b in zip(ranges, ranges[1:]))
+        assert SI.in_ranges(ranges, np.arange(1, 201)).tolist() == [n in seen for n in range(1, 201)]

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinsift.config import NULL_TOKENS
 from vinsift.functions import csvline as C
 from vinsift.operators.ordinal import with_ordinal
+from vinsift.session import cut_lineage
 
 COLUMNS: tuple[str, ...] = ("vin", "make", "model", "year", "body")
 TYPED = ("file_name", "line_no", "vin", "make", "model", "year", "body")
@@ -41,22 +42,28 @@ def _text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_text", text)
 
 
+def header_names(line: Column) -> Column:
+    """Lower-cased column names of a header line."""
+    return F.transform(C.fields(C.strip_bom(C.strip_line_end(line))), lambda n: F.lower(F.trim(n)))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``(file_name, _names)``: lower-cased header names of every file."""
-    return (_text(lines).where(F.col("line_no") == 1)
-            .select("file_name",
-                    F.transform(C.fields(F.col("_text")), lambda n: F.lower(F.trim(n))).alias("_names")))
+    return lines.where(F.col("line_no") == 1).select("file_name", header_names(F.col("line")).alias("_names"))
+
 
+def parse(lines: DataFrame, header: DataFrame) -> DataFrame:
+    """Parse the data lines of files whose header is in ``header``."""
+    return parse_named(lines.where(F.col("line_no") > 1).join(header, "file_name"))
 
-def parse(lines: DataFrame, header: DataFrame, tokens: Sequence[str] = NULL_TOKENS,
-          columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """Parse the data lines of files whose header is known.
+
+def parse_named(lines: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """Parse data lines that carry the column names of their file in ``_names``.
 
     Returns ``file_name, line_no, line`` plus the typed columns and ``reason``
     (null for a loadable line). Blank lines are dropped.
     """
-    data = _text(lines).where((F.col("line_no") > 1) & (F.col("_text") != ""))
-    x = (data.join(header, "file_name")
+    x = (_text(lines).where((F.col("line_no") > 1) & (F.col("_text") != ""))
          .withColumn("_quoted_ok", C.well_quoted(F.col("_text")))
          .withColumn("_fields", F.when(F.col("_quoted_ok"), C.fields(F.col("_text")))))
     values = {}
@@ -78,15 +85,24 @@ def parse(lines: DataFrame, header: DataFrame, tokens: Sequence[str] = NULL_TOKE
                       *[F.when(F.col("reason").isNull(), typed[c]).alias(c) for c in columns])
 
 
-def split_uploads(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed, quarantine)`` frames for a table of landing lines."""
+def parse_uploads(raw: DataFrame) -> DataFrame:
+    """All data lines of a table of landing lines, parsed."""
     lines = distinct_lines(raw)
-    parsed = parse(lines, headers(lines))
+    return parse(lines, headers(lines))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` frames of parsed lines."""
     typed = parsed.where(F.col("reason").isNull()).select(*TYPED)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return typed, quarantine
 
 
+def split_uploads(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` frames for a table of landing lines."""
+    return split_parsed(parse_uploads(raw))
+
+
 def with_row_ids(typed: DataFrame) -> DataFrame:
     """Attach ``row_id`` from the file's position among loaded files and the line number."""
     files = with_ordinal(typed.select("file_name").distinct(), ["file_name"], "_file_pos")
@@ -97,7 +113,7 @@ def with_row_ids(typed: DataFrame) -> DataFrame:
 
 def ingest(raw: DataFrame, raw_zone: str, quarantine_path: str) -> None:
     """Write typed rows to the raw zone and broken lines to the quarantine table."""
-    typed, quarantine = split_uploads(raw)
+    typed, quarantine = split_parsed(cut_lineage(parse_uploads(raw)))
     typed.write.mode("overwrite").parquet(raw_zone)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 

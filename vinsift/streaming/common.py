@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vinsift.sources import fs
 from vinsift.sources.tables import DDL
@@ -37,6 +37,11 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     return df.drop("batch")
 
 
+def trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """Process what is there and stop, or go on every ten seconds."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
 def run_until_done(query: StreamingQuery) -> None:
     """Process everything available, then stop (raises if the query failed)."""
     query.awaitTermination()

@@ -1,8 +1,8 @@
 """Continuous scoring of JSON prediction requests with a model loaded once.
 
-Batch N drops requests already answered by earlier batches (redelivered
-copies may arrive much later), validates and scores the rest, and writes
-``responses/batch=N`` and ``rejected/batch=N``.
+Redelivered copies of a request may arrive much later; Spark's state store remembers the ids
+of all requests, so each passes once and earlier output is never read again. Batch N validates
+and scores its requests and writes ``responses/batch=N`` and ``rejected/batch=N``.
 """
 
 from __future__ import annotations
@@ -16,16 +16,14 @@ from vinsift.operators.model import VinModel
 from vinsift.plans.scoring import score_validated
 from vinsift.plans.training import serving_model
 from vinsift.session import fresh_workspace
-from vinsift.streaming.common import batch_path, read_batches, run_until_done, table_stream
+from vinsift.streaming.common import batch_path, read_batches, run_until_done, table_stream, trigger
 
 RESPONSES = ("request_id BIGINT, accepted BOOLEAN, reason STRING, status INT, message STRING, "
              "vins ARRAY<STRING>, predictions ARRAY<STRING>, responded_at TIMESTAMP")
 
 
 def _process(spark: SparkSession, out: str, model: VinModel, batch: DataFrame, batch_id: int) -> None:
-    done = read_batches(spark, f"{out}/responses", RESPONSES, before=batch_id).select("request_id")
-    fresh = R.distinct_requests(batch).join(done, "request_id", "left_anti")
-    validated = R.validate(fresh)
+    validated = R.validate(batch)
     validated.write.mode("overwrite").parquet(batch_path(f"{out}/_validated", batch_id))
     validated = spark.read.parquet(batch_path(f"{out}/_validated", batch_id))
     (score_validated(validated, model).withColumn("responded_at", F.current_timestamp())
@@ -36,11 +34,10 @@ def _process(spark: SparkSession, out: str, model: VinModel, batch: DataFrame, b
 
 def start(spark: SparkSession, requests: DataFrame, model: VinModel, out: str,
           available_now: bool = True) -> StreamingQuery:
-    writer = (requests.writeStream
+    writer = (requests.dropDuplicates(["request_id"]).writeStream
               .foreachBatch(lambda df, bid: _process(spark, out, model, df, bid))
               .option("checkpointLocation", f"{out}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return trigger(writer, available_now).start()
 
 
 def responses(spark: SparkSession, out: str) -> DataFrame:
