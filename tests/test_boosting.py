@@ -89,3 +89,17 @@ def test_model_round_trip_and_featureless_vins(spark):
     assert before[3] is None
     assert all(before[i] in ("A5", "A6") for i in (1, 2, 4, 5))
     assert before[1] == "A5" and before[5] == "A6"
+
+
+def test_fits_with_fewer_classes_match_training_alone(spark):
+    """A fit of two classes trains beside one of three as if it were alone, and never predicts the third."""
+    three, two = _toy(spark), _toy(spark).where("label < 2").withColumn("fit_id", F.lit(1))
+    columns = ["fit_id", "indices", "values", "label"]
+    together = B.train(three.unionByName(two).select(columns),
+                       [B.FitSpec(0, 0.5, 2, 3, 3), B.FitSpec(1, 0.3, 2, 3, 2)], 3).for_fit(1, 2)
+    alone = B.train(two.select(columns), [B.FitSpec(1, 0.3, 2, 3)], 2)
+    rows = three.withColumn("fit_id", F.lit(1)).select("fit_id", "row_id", "indices", "values")
+    a, b = ({r.row_id: r.scores for r in f.scores(rows, ["row_id"]).collect()} for f in (together, alone))
+    assert a.keys() == b.keys() and all(len(a[k]) == len(b[k]) == 2 for k in a)
+    assert all(max(abs(x - y) for x, y in zip(a[k], b[k])) < 1e-9 for k in a)
+    assert {r.prediction for r in together.predict(rows, ["row_id"]).collect()} == {0, 1}

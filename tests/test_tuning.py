@@ -136,3 +136,30 @@ def test_prediction_drift_covers_all_hours_and_classes(spark, small, published):
     for h in hours:
         assert sum(r.share for r in got if r.hour == h) == pytest.approx(1)
         assert sum(r.training_share for r in got if r.hour == h) == pytest.approx(1)
+
+
+def test_every_label_gets_a_model_and_lookups_a_report(spark, small):
+    outer = TR.publish_label_models(spark, small, ONE).collect()
+    ws = input_workspace(spark, small)
+    runs = {r.label: r.run_id for r in outer}
+    assert sorted((r.label, r.outer_fold) for r in outer) == [(x, f) for x in ("body", "make", "model", "year") for f in (1, 2)]
+    assert len(set(runs.values())) == 4 and all(TR.latest_run(spark, ws, x) == run for x, run in runs.items())
+    got = TR.decode_vehicles(spark, small)
+    assert got.dtypes == [("lookup_id", "bigint"), ("vin", "string"), ("make", "string"), ("model", "string"),
+                          ("year", "int"), ("body", "string")]
+    reports = got.collect()
+    assert len(reports) == spark.read.parquet(f"{small}/vin_lookups.parquet").count()
+    for label in runs:
+        model = TR.load_model(spark, ws, label=label)[1]
+        answers = {r.lookup_id: r.prediction for r in model.predict(got.select("lookup_id", "vin")).collect()}
+        for r in reports:
+            assert (r[label] is None) == (r.vin is None)
+            assert r.vin is None or str(r[label]) == answers[r.lookup_id] and str(r[label]) in model.classes
+
+
+def test_reload_answers_with_the_run_given_and_the_latest(spark, small):
+    ws = input_workspace(spark, small)
+    first, _, _ = TR.publish(spark, small, ws, ONE)
+    second, _, _ = TR.publish(spark, small, ws, TuningConfig((Candidate(BIGRAMS, 0.3, 1, 1),)))
+    assert TR.load_model(spark, ws, first)[0] == first != TR.load_model(spark, ws)[0] == second
+    assert TR.model_reload(spark, small).where("NOT prediction_saved <=> prediction_loaded").count() == 0

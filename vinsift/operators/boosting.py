@@ -42,12 +42,13 @@ NO_SPLIT = 1 << 30
 
 @dataclass(frozen=True)
 class FitSpec:
-    """One model to train: its id and boosting parameters."""
+    """One model to train: its id, boosting parameters and number of classes (None: as many as any fit has)."""
 
     fit_id: int
     learning_rate: float
     depth: int
     iterations: int
+    classes: int | None = None
 
 
 class _Tree(NamedTuple):
@@ -139,9 +140,12 @@ class Forest:
         return s.select("fit_id", *keys,
                         (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("prediction"))
 
-    def for_fit(self, fit_id: int) -> "Forest":
-        return Forest(self.num_classes, self.trees.where(F.col("fit_id") == fit_id),
-                      self.leaves.where(F.col("fit_id") == fit_id))
+    def for_fit(self, fit_id: int, classes: int | None = None) -> "Forest":
+        """The trees of one fit alone, with the values of its own ``classes``."""
+        k = classes or self.num_classes
+        return Forest(k, self.trees.where(F.col("fit_id") == fit_id),
+                      self.leaves.where(F.col("fit_id") == fit_id)
+                      .withColumn("leaf_values", F.slice("leaf_values", 1, k)))
 
     def save(self, path: str) -> None:
         spark = self.trees.sparkSession
@@ -170,8 +174,12 @@ def _borders(data: DataFrame, bins: int) -> DataFrame:
 UNIT_SCHEMA = "fit_id int, y array<double>, features array<int>, bins array<int>, scores array<double>"
 
 
-def _units(data: DataFrame, borders: DataFrame, k: int) -> DataFrame:
-    """Distinct feature vectors of each fit with class counts, non-zero bins and scores of zero."""
+def _units(data: DataFrame, borders: DataFrame, k: int, fits: Sequence[FitSpec]) -> DataFrame:
+    """Distinct feature vectors of each fit with class counts, non-zero bins and first scores.
+
+    These are zero for the classes of the fit. Classes that only other fits have start at minus infinity: their
+    probability is zero, so they take no part in gradients and splits.
+    """
     grouped = (data.groupBy("fit_id", "indices", "values", "label").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("fit_id", "indices", "values")
                .agg(F.map_from_entries(F.collect_list(F.struct("label", F.col("_n").cast("double")))).alias("_ym")))
@@ -187,9 +195,11 @@ def _units(data: DataFrame, borders: DataFrame, k: int) -> DataFrame:
               .where("bin <> 0")
               .groupBy("unit_id").agg(F.array_sort(F.collect_list(F.struct("feature", "bin"))).alias("b")))
     none = F.array().cast("array<int>")
+    fewer = [F.when(F.col("fit_id") == f.fit_id, F.lit(f.classes)) for f in fits if (f.classes or k) < k]
+    own = F.coalesce(*fewer, F.lit(k))
     return cut_lineage(units.join(binned, "unit_id", "left").select(
         "fit_id", "y", F.coalesce("b.feature", none).alias("features"), F.coalesce("b.bin", none).alias("bins"),
-        F.array_repeat(F.lit(0.0), k).alias("scores")))
+        F.concat(F.array_repeat(F.lit(0.0), own), F.array_repeat(F.lit(float("-inf")), F.lit(k) - own)).alias("scores")))
 
 
 @dataclass
@@ -365,12 +375,12 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
     """Train every fit of ``fits`` on its rows of ``data``.
 
     ``data``: ``fit_id INT, indices ARRAY<INT>, values ARRAY<DOUBLE>, label INT``
-    (label in ``0 .. num_classes - 1``). ``bins`` bounds the number of value ranges
+    (label in ``0 .. num_classes - 1``, or below the fit's own number of classes). ``bins`` bounds the number of value ranges
     per feature. Deterministic: no sampling is involved.
     """
     spark = data.sparkSession
     borders = cut_lineage(_borders(data, bins))
-    units = _units(data, borders, num_classes)
+    units = _units(data, borders, num_classes, fits)
     tree_rows: list[tuple] = []
     leaf_rows: list[tuple[int, int, np.ndarray, np.ndarray]] = []
     for it in range(max((f.iterations for f in fits), default=0)):
@@ -404,6 +414,8 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
                     tree.stop()
             open_fits = set(found)
         values = {fid: active[fid].learning_rate * t.g / (t.h + l2) for fid, t in growing.items()}
+        for fid, leaf_values in values.items():
+            leaf_values[:, active[fid].classes or num_classes:] = -np.inf
         for fid, tree in growing.items():
             tree_rows += [(fid, it, level, f, j) for level, (f, j) in enumerate(tree.splits)]
             leaf_rows.append((fid, it, tree.ids, values[fid]))

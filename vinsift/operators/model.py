@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from vinsift.config import KEY
 from vinsift.functions.vin import vehicle_attrs
 from vinsift.operators.boosting import Forest
 from vinsift.operators.features import Vectorizer
+from vinsift.session import cut_lineage
 
 TEXT = "_attrs"
 
@@ -40,10 +43,7 @@ class VinModel:
 
     def predict(self, df: DataFrame, vin: str = KEY, out: str = "prediction") -> DataFrame:
         """Add ``out``: the predicted class of each row's VIN (null for a null VIN)."""
-        x = df.withColumn(TEXT, vehicle_attrs(vin))
-        texts = x.select(TEXT).where(F.col(TEXT).isNotNull()).distinct()
-        answers = self.predict_texts(texts).withColumnRenamed("prediction", out)
-        return x.join(answers, TEXT, "left").drop(TEXT)
+        return predict_labels(df, {out: self}, vin)
 
     def save(self, path: str) -> None:
         spark = self.forest.trees.sparkSession
@@ -59,3 +59,16 @@ class VinModel:
         fit_ids = [r[0] for r in forest.trees.select("fit_id").distinct().collect()]
         return VinModel([r["class"] for r in rows], Vectorizer.load(spark, f"{path}/vectorizer"), forest,
                         fit_ids[0] if fit_ids else 0)
+
+
+def predict_labels(df: DataFrame, models: Mapping[str, VinModel], vin: str = KEY) -> DataFrame:
+    """Add one column per model: its predicted class of each row's VIN (null for a null VIN).
+
+    All models answer the same distinct texts, and the answers are joined back to the rows once.
+    """
+    x = df.withColumn(TEXT, vehicle_attrs(vin))
+    texts = x.select(TEXT).where(F.col(TEXT).isNotNull()).distinct()
+    if len(models) > 1:
+        texts = cut_lineage(texts)
+    answers = [m.predict_texts(texts).withColumnRenamed("prediction", out) for out, m in models.items()]
+    return x.join(reduce(lambda a, b: a.join(b, TEXT), answers), TEXT, "left").drop(TEXT)

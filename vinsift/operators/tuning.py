@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ from vinsift.session import cut_lineage
 TEXT = "vehicle_attrs"
 
 
+@dataclass
+class Problem:
+    """What to learn: rows ``row_id, vehicle_attrs, <label>, label_idx`` and the names of the classes."""
+
+    label: str
+    rows: DataFrame
+    classes: list[str]
+
+
 @dataclass
 class NestedResult:
     inner: DataFrame       # outer_fold, inner_fold, params..., accuracy
@@ -142,41 +152,56 @@ def _vote(best: dict[int, Candidate]) -> Candidate:
 
 
 def nested_cv(rows: DataFrame, classes: list[str], config: TuningConfig, refit: bool = False) -> NestedResult:
-    """Stratified nested CV: select per outer fold, refit, score; optionally refit the voted winner.
+    """Stratified nested CV: select per outer fold, refit, score; optionally refit the voted winner."""
+    return nested_cv_together([Problem(config.label, rows, classes)], config, refit)[0]
 
-    With several candidates the inner grid trains first and the outer refits
-    (plus the final refit, whose parameters the vote fixes from the inner
+
+def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit: bool = False) -> list[NestedResult]:
+    """Nested CV of several labels at once; every fit has the classes of its own label.
+
+    With several candidates the inner grids train first and the outer refits
+    (plus the final refits, whose parameters the vote fixes from the inner
     selection alone) train in a second batch. With one candidate nothing
     depends on the inner results, so every fit trains in a single batch.
     """
-    spark = rows.sparkSession
-    n_cls = len(classes)
-    cands, k, seed, label = list(config.candidates), config.folds, config.seed, config.label
+    cands, k, seed = list(config.candidates), config.folds, config.seed
+    spark, most = problems[0].rows.sparkSession, max(len(p.classes) for p in problems)
+    parts: list[DataFrame] = []
+    fits: list[B.FitSpec] = []
+    inner_specs, inner_data = [], []
+    for p in problems:
+        data, specs = _grid_data(p.rows, cands, k, seed, p.label, len(fits))
+        parts.append(data)
+        fits += [B.FitSpec(s[0], s[4], s[5], s[6], len(p.classes)) for s in specs]
+        inner_specs.append(specs)
     if len(cands) == 1:
-        best = {o: cands[0] for o in range(1, k + 1)}
-        final = cands[0] if refit else None
-        inner_data, inner_specs = _grid_data(rows, cands, k, seed, label)
-        outer_data, outer_specs, final_vec = _outer_data(rows, best, final, k, seed, label, len(inner_specs))
-        fits = ([B.FitSpec(s[0], s[4], s[5], s[6]) for s in inner_specs]
-                + [B.FitSpec(fid, c.learning_rate, c.depth, c.iterations) for fid, _, c in outer_specs])
-        forest, acc = _train_and_score(inner_data.unionByName(outer_data), fits, n_cls, config)
-        inner = _inner_frame(spark, inner_specs, acc)
+        best = [{o: cands[0] for o in range(1, k + 1)} for _ in problems]
     else:
-        inner = grid_search(rows, n_cls, config)
-        means = S.mean_inner_accuracy(inner, run_keys=())
-        best = {r["outer_fold"]: Candidate(r["vectorizer"], r["learning_rate"], r["depth"], r["iterations"])
-                for r in S.best_candidate(means, run_keys=()).collect()}
-        final = _vote(best) if refit else None
-        outer_data, outer_specs, final_vec = _outer_data(rows, best, final, k, seed, label, 0)
-        fits = [B.FitSpec(fid, c.learning_rate, c.depth, c.iterations) for fid, _, c in outer_specs]
-        forest, acc = _train_and_score(outer_data, fits, n_cls, config)
-    by_fold = {o: fid for fid, o, _ in outer_specs}
-    outer = spark.createDataFrame(
-        [(o, best[o].vectorizer, best[o].learning_rate, best[o].depth, best[o].iterations,
-          acc.get(by_fold[o], 0.0)) for o in range(1, k + 1)],
-        "outer_fold int, vectorizer string, learning_rate double, depth int, iterations int, accuracy double")
-    model = VinModel(classes, final_vec, forest.for_fit(by_fold[0]), by_fold[0]) if refit else None
-    return NestedResult(inner, outer, final, model)
+        _, acc = _train_and_score(reduce(DataFrame.unionByName, parts), fits, most, config)
+        inner_data = [_inner_frame(spark, specs, acc) for specs in inner_specs]
+        best = [{r["outer_fold"]: Candidate(r["vectorizer"], r["learning_rate"], r["depth"], r["iterations"])
+                 for r in S.best_candidate(S.mean_inner_accuracy(inner, run_keys=()), run_keys=()).collect()}
+                for inner in inner_data]
+        parts, fits = [], []
+    outer_specs, finals = [], []
+    for p, chosen in zip(problems, best):
+        final = _vote(chosen) if refit else None
+        data, specs, vectorizer = _outer_data(p.rows, chosen, final, k, seed, p.label, len(fits))
+        parts.append(data)
+        fits += [B.FitSpec(fid, c.learning_rate, c.depth, c.iterations, len(p.classes)) for fid, _, c in specs]
+        outer_specs.append(specs)
+        finals.append((final, vectorizer))
+    forest, acc = _train_and_score(reduce(DataFrame.unionByName, parts), fits, most, config)
+    results = []
+    for i, p in enumerate(problems):
+        by_fold, (final, vectorizer) = {o: fid for fid, o, _ in outer_specs[i]}, finals[i]
+        outer = spark.createDataFrame(
+            [(o, *best[i][o].key(), acc.get(by_fold[o], 0.0)) for o in range(1, k + 1)],
+            "outer_fold int, vectorizer string, learning_rate double, depth int, iterations int, accuracy double")
+        model = VinModel(p.classes, vectorizer, forest.for_fit(by_fold[0], len(p.classes)), by_fold[0]) if refit else None
+        inner = inner_data[i] if inner_data else _inner_frame(spark, inner_specs[i], acc)
+        results.append(NestedResult(inner, outer, final, model))
+    return results
 
 
 def train_holdout(rows: DataFrame, classes: list[str], candidate: Candidate, config: TuningConfig,

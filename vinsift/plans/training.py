@@ -12,15 +12,17 @@ A published run leaves, under a workspace folder:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinsift.config import ACTIVE, KEY, TARGET_LABEL, WIDE, TuningConfig
+from vinsift.config import ACTIVE, KEY, LABELS, TARGET_LABEL, WIDE, TuningConfig
 from vinsift.operators import selection as S
 from vinsift.operators import tuning as TU
-from vinsift.operators.model import VinModel
-from vinsift.plans.cleaning import classes, training_labels
+from vinsift.operators.model import VinModel, predict_labels
+from vinsift.plans.cleaning import classes, training_labels, write_training_labels
 from vinsift.plans.features import corpus
 from vinsift.plans.selection import record_runs, recorded_runs
 from vinsift.session import cut_lineage, fresh_workspace, input_workspace
@@ -71,17 +73,46 @@ def publish(spark: SparkSession, input_dir: str, workspace: str, config: TuningC
 def publish_labels(labels_df: DataFrame, workspace: str, config: TuningConfig = ACTIVE
                    ) -> tuple[str, DataFrame, VinModel]:
     """Select by nested CV, refit the voted candidate on all rows, save it and record the run."""
-    rows, names = rows_from_labels(labels_df, config.label)
-    result = TU.nested_cv(rows, names, config, refit=True)
-    run_id = uuid.uuid4().hex
-    result.model.save(f"{workspace}/models/{run_id}")
-    outer = cut_lineage(result.outer.select(
-        F.lit(run_id).alias("run_id"), F.lit(config.experiment).alias("experiment"),
-        F.lit(config.label).alias("label"), "outer_fold", "vectorizer", "learning_rate", "depth",
-        "iterations", "accuracy", F.current_timestamp().alias("finished_at")))
-    record_runs(outer, f"{workspace}/runs")
-    _PUBLISHED[workspace, config.label] = (run_id, result.model)
-    return run_id, outer, result.model
+    return publish_together({config.label: labels_df}, workspace, config)[config.label]
+
+
+def publish_together(labels: dict[str, DataFrame], workspace: str, config: TuningConfig = ACTIVE
+                     ) -> dict[str, tuple[str, DataFrame, VinModel]]:
+    """Select, refit and publish one model per label, from its training-label table; all fits train together.
+
+    Returns run id, outer results and model by label. Each label has a run of its own, which becomes the
+    label's latest once its model is saved.
+    """
+    problems = [TU.Problem(label, *rows_from_labels(df, label)) for label, df in labels.items()]
+    out = {}
+    for problem, result in zip(problems, TU.nested_cv_together(problems, config, refit=True)):
+        run_id = uuid.uuid4().hex
+        result.model.save(f"{workspace}/models/{run_id}")
+        outer = cut_lineage(result.outer.select(
+            F.lit(run_id).alias("run_id"), F.lit(config.experiment).alias("experiment"),
+            F.lit(problem.label).alias("label"), "outer_fold", "vectorizer", "learning_rate", "depth",
+            "iterations", "accuracy", F.current_timestamp().alias("finished_at")))
+        record_runs(outer, f"{workspace}/runs")
+        _PUBLISHED[workspace, problem.label] = (run_id, result.model)
+        out[problem.label] = run_id, outer, result.model
+    return out
+
+
+def publish_label_models(spark: SparkSession, input_dir: str, config: TuningConfig = ACTIVE,
+                         labels: Sequence[str] = LABELS) -> DataFrame:
+    """Write the training labels of each label, publish its model and return all outer results."""
+    ws, tables = input_workspace(spark, input_dir), {}
+    for label in labels:
+        path = write_training_labels(training_labels(spark, input_dir, label=label),
+                                     fresh_workspace(spark, f"preprocessed-{label}"))
+        tables[label] = spark.read.parquet(path)
+    return reduce(DataFrame.unionByName, (outer for _, outer, _ in publish_together(tables, ws, config).values()))
+
+
+def train_label_models(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Nested CV and a published model for each of make, model, year and body."""
+    return publish_label_models(spark, input_dir).select(
+        "label", "run_id", "outer_fold", "vectorizer", "learning_rate", "depth", "iterations", "accuracy")
 
 
 def train_and_publish_model(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -124,18 +155,38 @@ def predict_vins(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(out)
 
 
+def decode_vehicles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A report per lookup: make, model, year and body by the latest model of each label.
+
+    Trains the models first if any label has none. Writes the reports and returns them.
+    """
+    ws = input_workspace(spark, input_dir)
+    if any(latest_run(spark, ws, label) is None for label in LABELS):
+        publish_label_models(spark, input_dir)
+    models = {label: load_model(spark, ws, label=label)[1] for label in LABELS}
+    found = predict_labels(T.lookups(spark, input_dir).select("lookup_id", KEY), models)
+    found = found.select("lookup_id", KEY, "make", "model", F.col("year").cast("int").alias("year"), "body")
+    out = fresh_workspace(spark, "vehicle-reports")
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
+
+
 def model_reload(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Predictions of the published in-memory model versus the reloaded one, per lookup."""
+    """Predictions of the published in-memory model versus the reloaded one, per lookup.
+
+    The model is loaded by its run id and as the label's latest run. Should the two ever differ on a
+    lookup, the answer is the pair of both, so that it cannot equal the saved model's.
+    """
     ws = input_workspace(spark, input_dir)
-    if (ws, TARGET_LABEL) not in _PUBLISHED:
+    if _PUBLISHED.get((ws, TARGET_LABEL), ("",))[0] != latest_run(spark, ws):
         publish(spark, input_dir, ws)
     run_id, fresh = _PUBLISHED[ws, TARGET_LABEL]
-    _, by_id = load_model(spark, ws, run_id)
     lookups = T.lookups(spark, input_dir).select("lookup_id", KEY)
-    saved = fresh.predict(lookups, out="prediction_saved")
-    loaded = by_id.predict(lookups, out="prediction_loaded")
-    return (saved.join(loaded.select("lookup_id", "prediction_loaded"), "lookup_id")
-            .select("lookup_id", "prediction_saved", "prediction_loaded"))
+    found = predict_labels(lookups, {"prediction_saved": fresh, "by_id": load_model(spark, ws, run_id)[1],
+                                     "latest": load_model(spark, ws)[1]})
+    loaded = F.when(F.col("by_id").eqNullSafe(F.col("latest")), F.col("by_id")).otherwise(
+        F.concat_ws(" / ", "by_id", "latest"))
+    return found.select("lookup_id", "prediction_saved", loaded.alias("prediction_loaded"))
 
 
 def predict_one_vin(spark: SparkSession, input_dir: str, vin: str = "VLTA31KB7N4FXXXXX",
