@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vinsift.config import BIGRAMS, HASHING, Candidate, TuningConfig
 from vinsift.operators import tuning as TU
+from vinsift.operators.features import NGrams, Vectorizer
 from vinsift.plans import cleaning, refresh, scoring
 from vinsift.plans import prediction_reports as PR
 from vinsift.plans import training as TR
@@ -163,3 +164,53 @@ def test_reload_answers_with_the_run_given_and_the_latest(spark, small):
     second, _, _ = TR.publish(spark, small, ws, TuningConfig((Candidate(BIGRAMS, 0.3, 1, 1),)))
     assert TR.load_model(spark, ws, first)[0] == first != TR.load_model(spark, ws)[0] == second
     assert TR.model_reload(spark, small).where("NOT prediction_saved <=> prediction_loaded").count() == 0
+
+
+class FirstLetters:
+    """A vectorizer made up for the test: the code of the text's first letter, if its rows for fitting had it."""
+
+    def __init__(self):
+        self.seen = []
+
+    def fit(self, df, text):
+        letters = {r[0] for r in df.select(F.ascii(text)).distinct().collect()}
+        self.seen.append(df.count())
+        return Letters(letters)
+
+
+class Letters:
+    def __init__(self, known):
+        self.known = sorted(known)
+
+    def transform(self, df, text):
+        code = F.ascii(text)
+        return (df.withColumn("indices", F.when(code.isin(self.known), F.array(code)).otherwise(F.array().cast("array<int>")))
+                .withColumn("values", F.transform("indices", lambda i: F.lit(1.0))))
+
+
+def test_callers_vectorizers_compete(spark, small):
+    own = FirstLetters()
+    names = {"Letters": own, "Pairs": NGrams(), "Up to three": NGrams(1, 3)}
+    got = TR.compare_vectorizers(spark, small, names, ONE)
+    assert got.columns == ["outer_fold", "vectorizer", "mean_accuracy", "selected", "outer_accuracy"]
+    rows = got.collect()
+    assert sorted((r.outer_fold, r.vectorizer) for r in rows) == [(f, n) for f in (1, 2) for n in sorted(names)]
+    for fold in (1, 2):
+        means = {r.vectorizer: round(r.mean_accuracy, 12) for r in rows if r.outer_fold == fold}
+        [best] = [r for r in rows if r.outer_fold == fold and r.selected]
+        assert best.vectorizer == min(means, key=lambda n: (-means[n], n)) and 0 < best.outer_accuracy <= 1
+        assert all(r.outer_accuracy is None for r in rows if r.outer_fold == fold and not r.selected)
+    total = TR.training_rows(spark, small)[0].count()
+    # Each inner fit sees about a quarter of all rows: never those of its outer or its inner fold.
+    assert len(own.seen) >= 4 and all(abs(n - total / 4) <= total / 50 + 2 for n in own.seen[:4])
+
+
+def test_ngram_ranges_are_counted_and_saved(spark):
+    rows = spark.createDataFrame([(1, "aBa"), (2, "b"), (3, None)], "row_id long, t string")
+    fitted = NGrams(1, 3).fit(rows.where("row_id < 3"), "t")
+    path = tempfile.mkdtemp(prefix="run-vectorizer-")
+    fitted.save(path)
+    for v in (fitted, Vectorizer.load(spark, path)):
+        assert [r.term for r in v.vocab.orderBy("term_index").collect()] == ["a", "ab", "aba", "b", "ba"]
+        assert {r.row_id: (r.indices, r["values"]) for r in v.transform(rows, "t").collect()} == {
+            1: ([0, 1, 2, 3, 4], [2.0, 1.0, 1.0, 1.0, 1.0]), 2: ([3], [1.0]), 3: ([], [])}

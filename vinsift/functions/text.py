@@ -25,3 +25,8 @@ def char_ngrams(text: Column, n: int = 2) -> Column:
 def bigrams(text: Column) -> Column:
     """Bigrams of the normalised text."""
     return char_ngrams(normalize(text), 2)
+
+
+def ngrams(text: Column, low: int, high: int) -> Column:
+    """N-grams of ``low`` to ``high`` characters of the normalised text, the shorter ones first."""
+    return F.concat(*[char_ngrams(normalize(text), n) for n in range(low, high + 1)])

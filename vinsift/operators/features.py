@@ -1,4 +1,4 @@
-"""Bigram features of the VIN attribute section: vocabulary, counts, TF-IDF, hashing.
+"""Character n-gram features of the VIN attribute section: vocabulary, counts, TF-IDF, hashing.
 
 Vectors are sparse: ascending ``indices ARRAY<INT>`` and matching
 ``values ARRAY<DOUBLE>``. A row without known bigrams keeps its row with empty
@@ -13,16 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinsift.config import BIGRAMS, HASH_WIDTH, HASHING, TFIDF
 from vinsift.functions.murmur import with_murmur3
-from vinsift.functions.text import bigrams
+from vinsift.functions.text import ngrams
 from vinsift.operators.ordinal import with_ordinal
 
 ENTRY = "struct<i:int,w:double>"
+PAIRS = (2, 2)      # least and greatest number of characters of a term
 
 
 def with_sparse(df: DataFrame, entries: Column, drop_zero: bool = False, normalize: bool = False) -> DataFrame:
@@ -64,14 +67,14 @@ def hash_vectors(df: DataFrame, text: str) -> DataFrame:
     return Vectorizer(HASHING).transform(df, text)
 
 
-def vocabulary(df: DataFrame, text: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Bigram vocabulary per group: ``term, term_index (0-based, by code point), df, idf``.
+def vocabulary(df: DataFrame, text: str, group_cols: Sequence[str] = (), sizes: tuple[int, int] = PAIRS) -> DataFrame:
+    """N-gram vocabulary per group: ``term, term_index (0-based, by code point), df, idf``.
 
     ``df`` counts rows containing the term; ``idf = ln((1 + N) / (1 + df)) + 1``
     with N the group's row count.
     """
     g = list(group_cols)
-    terms = (df.select(*g, F.explode(F.array_distinct(bigrams(F.col(text)))).alias("term"))
+    terms = (df.select(*g, F.explode(F.array_distinct(ngrams(F.col(text), *sizes))).alias("term"))
              .groupBy(*g, "term").agg(F.count(F.lit(1)).alias("df")))
     if g:
         from pyspark.sql import Window
@@ -87,23 +90,24 @@ def vocabulary(df: DataFrame, text: str, group_cols: Sequence[str] = ()) -> Data
 
 @dataclass
 class Vectorizer:
-    """A fitted bigram vectorizer: ``Bigrams`` (counts), ``TF-IDF`` or ``Hash vectorizer``."""
+    """A fitted n-gram vectorizer: ``Bigrams`` (counts), ``TF-IDF`` or ``Hash vectorizer``."""
 
     kind: str
     vocab: DataFrame | None = None
+    sizes: tuple[int, int] = PAIRS
 
     @staticmethod
-    def fit(kind: str, df: DataFrame, text: str) -> "Vectorizer":
+    def fit(kind: str, df: DataFrame, text: str, sizes: tuple[int, int] = PAIRS) -> "Vectorizer":
         if kind == HASHING:
-            return Vectorizer(kind)
+            return Vectorizer(kind, None, sizes)
         if kind not in (BIGRAMS, TFIDF):
             raise ValueError(f"unknown vectorizer {kind!r}")
-        return Vectorizer(kind, vocabulary(df, text))
+        return Vectorizer(kind, vocabulary(df, text, sizes=sizes), sizes)
 
     def term_table(self, df: DataFrame, text: str) -> DataFrame:
         """``term, term_index, weight`` covering the terms ``df`` can contain."""
         if self.kind == HASHING:
-            terms = df.select(F.explode(bigrams(F.col(text))).alias("term")).distinct()
+            terms = df.select(F.explode(ngrams(F.col(text), *self.sizes)).alias("term")).distinct()
             return hashed_terms(terms)
         weight = F.col("idf") if self.kind == TFIDF else F.lit(1.0)
         return self.vocab.select("term", "term_index", weight.alias("weight"))
@@ -113,26 +117,70 @@ class Vectorizer:
         table = self.term_table(df, text)
         opts = dict(drop_zero=self.kind == HASHING, normalize=self.kind in (TFIDF, HASHING))
         texts = df.select(text).where(F.col(text).isNotNull()).distinct()
-        vec = apply_join(texts, text, table, [text], [], **opts)
+        vec = apply_join(texts, text, table, [text], [], sizes=self.sizes, **opts)
         return df.join(vec, text, "left").select(
             *df.columns, F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
             F.coalesce("values", F.array().cast("array<double>")).alias("values"))
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(self.kind,)], "kind string").write.mode("overwrite").parquet(f"{path}/params")
+        spark.createDataFrame([(self.kind, *self.sizes)], "kind string, low int, high int").write.mode("overwrite").parquet(f"{path}/params")
         if self.vocab is not None:
             self.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Vectorizer":
-        kind = spark.read.parquet(f"{path}/params").first()["kind"]
-        vocab = None if kind == HASHING else spark.read.parquet(f"{path}/vocabulary")
-        return Vectorizer(kind, vocab)
+        # Runs saved before n-gram sizes could be chosen have none and use pairs.
+        row = spark.read.schema("kind string, low int, high int").parquet(f"{path}/params").first()
+        vocab = None if row.kind == HASHING else spark.read.parquet(f"{path}/vocabulary")
+        return Vectorizer(row.kind, vocab, (row.low, row.high) if row.low else PAIRS)
+
+
+class TextVectorizer(Protocol):
+    """A vectorizer that model selection can try: anything with ``fit``.
+
+    ``fit(rows, text)`` returns an object whose ``transform(rows, text)`` adds ascending ``indices`` and
+    ``values``. It is fitted on each fold's training rows alone. Models can be published if the fitted object
+    has ``save(path)`` in the way of :class:`Vectorizer`.
+    """
+
+    def fit(self, df: DataFrame, text: str): ...
+
+
+@dataclass(frozen=True)
+class NGrams:
+    """A vectorizer of terms of ``low`` to ``high`` characters, weighted like ``kind``."""
+
+    low: int = 2
+    high: int = 2
+    kind: str = BIGRAMS
+
+    def fit(self, df: DataFrame, text: str) -> Vectorizer:
+        return Vectorizer.fit(self.kind, df, text, (self.low, self.high))
+
+
+VECTORIZERS: dict[str, TextVectorizer] = {kind: NGrams(kind=kind) for kind in (BIGRAMS, HASHING, TFIDF)}
+
+
+def vectorize_folds(vectorizer: TextVectorizer, rows: DataFrame, text: str, fitted_on: str, folds: Sequence[tuple],
+                    fold_cols: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+    """``keys..., indices, values`` of all folds; each has the vectorizer fitted on its rows with ``fitted_on``.
+
+    The n-gram vectorizers serve all ``folds`` in one pass, others are fitted fold by fold.
+    """
+    if isinstance(vectorizer, NGrams):
+        return vectorize_grouped(rows, vectorizer.kind, text, rows.where(fitted_on), fold_cols, row_key,
+                                 (vectorizer.low, vectorizer.high))
+    parts = []
+    for fold in folds:
+        own = reduce(DataFrame.where, (F.col(c) == v for c, v in zip(fold_cols, fold)), rows)
+        parts.append(vectorizer.fit(own.where(fitted_on), text).transform(own, text).select(*row_key, "indices", "values"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def apply_join(rows: DataFrame, text: str, table: DataFrame, row_key: Sequence[str],
-               group_cols: Sequence[str], drop_zero: bool = False, normalize: bool = False) -> DataFrame:
+               group_cols: Sequence[str], drop_zero: bool = False, normalize: bool = False,
+               sizes: tuple[int, int] = PAIRS) -> DataFrame:
     """Vectorise with a join against a per-group term table: ``keys..., indices, values``.
 
     ``rows`` holds ``group_cols``, ``row_key`` and ``text``; ``table`` holds
@@ -141,7 +189,7 @@ def apply_join(rows: DataFrame, text: str, table: DataFrame, row_key: Sequence[s
     """
     g, k = list(group_cols), list(row_key)
     keys = list(dict.fromkeys(g + k))
-    occ = rows.select(*keys, F.explode(bigrams(F.col(text))).alias("term"))
+    occ = rows.select(*keys, F.explode(ngrams(F.col(text), *sizes)).alias("term"))
     hit = occ.join(table.select(*g, "term", "term_index", "weight"), g + ["term"])
     entries = (hit.groupBy(*keys)
                .agg(F.collect_list(F.struct(F.col("term_index").alias("i"),
@@ -153,17 +201,18 @@ def apply_join(rows: DataFrame, text: str, table: DataFrame, row_key: Sequence[s
 
 
 def vectorize_grouped(rows: DataFrame, kind: str, text: str, fit_rows: DataFrame,
-                      group_cols: Sequence[str], row_key: Sequence[str] = ("row_id",)) -> DataFrame:
+                      group_cols: Sequence[str], row_key: Sequence[str] = ("row_id",),
+                      sizes: tuple[int, int] = PAIRS) -> DataFrame:
     """Vectorise ``rows`` per group with each group's vocabulary fitted on ``fit_rows``.
 
     Used to vectorise all cross-validation folds in one pass.
     """
     g = list(group_cols)
     if kind == HASHING:
-        terms = rows.select(F.explode(bigrams(F.col(text))).alias("term")).distinct()
+        terms = rows.select(F.explode(ngrams(F.col(text), *sizes)).alias("term")).distinct()
         table = hashed_terms(terms)
-        return apply_join(rows, text, table, row_key, [], drop_zero=True, normalize=True)
-    vocab = vocabulary(fit_rows, text, g)
+        return apply_join(rows, text, table, row_key, [], drop_zero=True, normalize=True, sizes=sizes)
+    vocab = vocabulary(fit_rows, text, g, sizes)
     weight = F.col("idf") if kind == TFIDF else F.lit(1.0)
     table = vocab.select(*g, "term", "term_index", weight.alias("weight"))
-    return apply_join(rows, text, table, row_key, g, normalize=kind == TFIDF)
+    return apply_join(rows, text, table, row_key, g, normalize=kind == TFIDF, sizes=sizes)

@@ -9,9 +9,10 @@ outer validation rows never take part in selection or fitting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from vinsift.config import Candidate, TuningConfig
 from vinsift.operators import boosting as B
 from vinsift.operators import selection as S
-from vinsift.operators.features import Vectorizer, vectorize_grouped
+from vinsift.operators.features import VECTORIZERS, TextVectorizer, Vectorizer, vectorize_folds
 from vinsift.operators.folds import nested_folds, stratified_folds
 from vinsift.operators.model import VinModel
 from vinsift.session import cut_lineage
@@ -51,7 +52,7 @@ def _spec_frame(spark, specs: list[tuple]) -> DataFrame:
 
 
 def _grid_data(rows: DataFrame, candidates: Sequence[Candidate], k: int, seed: int, label: str,
-               first_fit_id: int = 0) -> tuple[DataFrame, list[tuple]]:
+               first_fit_id: int = 0, vectorizers: Mapping[str, TextVectorizer] = VECTORIZERS) -> tuple[DataFrame, list[tuple]]:
     """Training and validation rows of every inner fit, and the fit specs.
 
     Returns ``fit_id, row_id, indices, values, label, is_valid`` and specs
@@ -72,8 +73,9 @@ def _grid_data(rows: DataFrame, candidates: Sequence[Candidate], k: int, seed: i
     keys = ["outer_fold", "heldout", "row_id"]
     feats = None
     for kind in sorted({c.vectorizer for c in candidates}):
-        v = vectorize_grouped(x.select(*keys, TEXT), kind, TEXT, x.where(~F.col("is_valid")),
-                              ["outer_fold", "heldout"], keys).withColumn("vectorizer", F.lit(kind))
+        v = vectorize_folds(vectorizers[kind], x.select(*keys, TEXT, "is_valid"), TEXT, "NOT is_valid",
+                            list(product(range(1, k + 1), repeat=2)), ["outer_fold", "heldout"], keys
+                            ).withColumn("vectorizer", F.lit(kind))
         feats = v if feats is None else feats.unionByName(v)
     data = (feats.join(x.select(*keys, "label_idx", "is_valid"), keys)
             .join(F.broadcast(spec.withColumnRenamed("inner_fold", "heldout")),
@@ -83,7 +85,8 @@ def _grid_data(rows: DataFrame, candidates: Sequence[Candidate], k: int, seed: i
 
 
 def _outer_data(rows: DataFrame, best: dict[int, Candidate], final: Candidate | None, k: int, seed: int,
-                label: str, first_fit_id: int) -> tuple[DataFrame, list[tuple], Vectorizer | None]:
+                label: str, first_fit_id: int, vectorizers: Mapping[str, TextVectorizer] = VECTORIZERS
+                ) -> tuple[DataFrame, list[tuple], Vectorizer | None]:
     """Rows of the outer refits (one per outer fold) and of the final refit on all rows.
 
     Returns the data, specs ``(fit_id, outer_fold, candidate)`` (outer fold 0
@@ -93,14 +96,14 @@ def _outer_data(rows: DataFrame, best: dict[int, Candidate], final: Candidate |
     parts, specs, fid = [], [], first_fit_id
     for o in range(1, k + 1):
         c = best[o]
-        _, v = _vectors(c.vectorizer, outer_rows.where(F.col("own_fold") != o), outer_rows)
+        _, v = _vectors(vectorizers[c.vectorizer], outer_rows.where(F.col("own_fold") != o), outer_rows)
         parts.append(v.select(F.lit(fid).alias("fit_id"), "row_id", "indices", "values",
                               F.col("label_idx").alias("label"), (F.col("own_fold") == o).alias("is_valid")))
         specs.append((fid, o, c))
         fid += 1
     final_vec = None
     if final is not None:
-        final_vec, v = _vectors(final.vectorizer, rows, rows)
+        final_vec, v = _vectors(vectorizers[final.vectorizer], rows, rows)
         parts.append(v.select(F.lit(fid).alias("fit_id"), "row_id", "indices", "values",
                               F.col("label_idx").alias("label"), F.lit(False).alias("is_valid")))
         specs.append((fid, 0, final))
@@ -139,8 +142,8 @@ def grid_search(rows: DataFrame, num_classes: int, config: TuningConfig) -> Data
     return _inner_frame(rows.sparkSession, specs, acc)
 
 
-def _vectors(kind: str, fit_rows: DataFrame, rows: DataFrame) -> tuple[Vectorizer, DataFrame]:
-    vec = Vectorizer.fit(kind, fit_rows, TEXT)
+def _vectors(vectorizer: TextVectorizer, fit_rows: DataFrame, rows: DataFrame) -> tuple[Vectorizer, DataFrame]:
+    vec = vectorizer.fit(fit_rows, TEXT)
     return vec, vec.transform(rows, TEXT)
 
 
@@ -151,12 +154,17 @@ def _vote(best: dict[int, Candidate]) -> Candidate:
     return min(votes, key=lambda c: (-votes[c], c.key()))
 
 
-def nested_cv(rows: DataFrame, classes: list[str], config: TuningConfig, refit: bool = False) -> NestedResult:
-    """Stratified nested CV: select per outer fold, refit, score; optionally refit the voted winner."""
-    return nested_cv_together([Problem(config.label, rows, classes)], config, refit)[0]
+def nested_cv(rows: DataFrame, classes: list[str], config: TuningConfig, refit: bool = False,
+              vectorizers: Mapping[str, TextVectorizer] = VECTORIZERS) -> NestedResult:
+    """Stratified nested CV: select per outer fold, refit, score; optionally refit the voted winner.
+
+    ``vectorizers`` holds what the candidates' vectorizer names stand for.
+    """
+    return nested_cv_together([Problem(config.label, rows, classes)], config, refit, vectorizers)[0]
 
 
-def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit: bool = False) -> list[NestedResult]:
+def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit: bool = False,
+                       vectorizers: Mapping[str, TextVectorizer] = VECTORIZERS) -> list[NestedResult]:
     """Nested CV of several labels at once; every fit has the classes of its own label.
 
     With several candidates the inner grids train first and the outer refits
@@ -170,7 +178,7 @@ def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit:
     fits: list[B.FitSpec] = []
     inner_specs, inner_data = [], []
     for p in problems:
-        data, specs = _grid_data(p.rows, cands, k, seed, p.label, len(fits))
+        data, specs = _grid_data(p.rows, cands, k, seed, p.label, len(fits), vectorizers)
         parts.append(data)
         fits += [B.FitSpec(s[0], s[4], s[5], s[6], len(p.classes)) for s in specs]
         inner_specs.append(specs)
@@ -186,7 +194,7 @@ def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit:
     outer_specs, finals = [], []
     for p, chosen in zip(problems, best):
         final = _vote(chosen) if refit else None
-        data, specs, vectorizer = _outer_data(p.rows, chosen, final, k, seed, p.label, len(fits))
+        data, specs, vectorizer = _outer_data(p.rows, chosen, final, k, seed, p.label, len(fits), vectorizers)
         parts.append(data)
         fits += [B.FitSpec(fid, c.learning_rate, c.depth, c.iterations, len(p.classes)) for fid, _, c in specs]
         outer_specs.append(specs)
@@ -212,7 +220,7 @@ def train_holdout(rows: DataFrame, classes: list[str], candidate: Candidate, con
     """
     label = config.label
     folds = stratified_folds(rows, label, config.folds, config.seed)
-    _, v = _vectors(candidate.vectorizer, folds.where(F.col("fold") != heldout_fold), folds)
+    _, v = _vectors(VECTORIZERS[candidate.vectorizer], folds.where(F.col("fold") != heldout_fold), folds)
     data = cut_lineage(v.select(F.lit(0).alias("fit_id"), "row_id", label, "indices", "values",
                                 F.col("label_idx").alias("label"), (F.col("fold") == heldout_fold).alias("heldout")))
     forest = B.train(data.where(~F.col("heldout")).select("fit_id", "indices", "values", "label"),

@@ -12,7 +12,8 @@ A published run leaves, under a workspace folder:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from vinsift.config import ACTIVE, KEY, LABELS, TARGET_LABEL, WIDE, TuningConfig
 from vinsift.operators import selection as S
 from vinsift.operators import tuning as TU
+from vinsift.operators.features import NGrams, TextVectorizer
 from vinsift.operators.model import VinModel, predict_labels
 from vinsift.plans.cleaning import classes, training_labels, write_training_labels
 from vinsift.plans.features import corpus
@@ -64,6 +66,25 @@ def nested_cv(spark: SparkSession, input_dir: str, config: TuningConfig = WIDE)
     return TU.nested_cv(rows, names, config).outer
 
 
+NGRAM_SIZES = {"Unigrams": NGrams(1, 1), "Bigrams": NGrams(2, 2), "Trigrams": NGrams(3, 3)}
+
+
+def compare_vectorizers(spark: SparkSession, input_dir: str, vectorizers: Mapping[str, TextVectorizer] = NGRAM_SIZES,
+                        config: TuningConfig = ACTIVE) -> DataFrame:
+    """Choose among any named vectorizers by nested CV, with the boosting parameters of ``config``.
+
+    Returns the mean inner accuracy of each per outer fold; the one selected there has its accuracy on the outer
+    fold's rows as well. Ties go to the smallest name.
+    """
+    rows, names = training_rows(spark, input_dir, config.label)
+    tried = tuple(replace(config.candidates[0], vectorizer=name) for name in sorted(vectorizers))
+    result = TU.nested_cv(rows, names, replace(config, candidates=tried), vectorizers=vectorizers)
+    chosen = result.outer.select("outer_fold", "vectorizer", F.col("accuracy").alias("outer_accuracy"))
+    return (S.mean_inner_accuracy(result.inner, run_keys=()).join(chosen, ["outer_fold", "vectorizer"], "left")
+            .select("outer_fold", "vectorizer", "mean_accuracy", F.col("outer_accuracy").isNotNull().alias("selected"),
+                    "outer_accuracy"))
+
+
 def publish(spark: SparkSession, input_dir: str, workspace: str, config: TuningConfig = ACTIVE
             ) -> tuple[str, DataFrame, VinModel]:
     """Select, refit and publish a model; return run id, outer results and the model."""
