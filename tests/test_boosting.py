@@ -103,3 +103,23 @@ def test_fits_with_fewer_classes_match_training_alone(spark):
     assert a.keys() == b.keys() and all(len(a[k]) == len(b[k]) == 2 for k in a)
     assert all(max(abs(x - y) for x, y in zip(a[k], b[k])) < 1e-9 for k in a)
     assert {r.prediction for r in together.predict(rows, ["row_id"]).collect()} == {0, 1}
+
+
+def test_trees_do_not_depend_on_batches_or_tasks(spark, monkeypatch):
+    """The same trees from one batch, and from many small ones whose sums are added up in steps."""
+    data = _toy(spark).select("fit_id", "indices", "values", "label")
+    data = data.unionByName(data.withColumn("values", F.transform("values", lambda v: v + F.col("label"))))
+
+    def splits():
+        forest = B.train(data, [B.FitSpec(0, 0.5, 2, 2)], 3)
+        return [r.splits for r in forest.trees.orderBy("iteration").collect()]
+    once = splits()
+    cut = B.cut_lineage
+    monkeypatch.setattr(B, "cut_lineage", lambda df: cut(df.repartition(9) if "scores" in df.columns else df))
+    monkeypatch.setattr(B, "TASKS_AT_ONCE", 2)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        assert splits() == once
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)

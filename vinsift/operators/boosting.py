@@ -31,6 +31,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -269,21 +270,63 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _totals(fits: set[int]):
+    """Gradient and hessian sums of each task's units per fit, in one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
         for batch in batches:
             for fit, part in _parts(batch, fits):
-                g, h = (x.sum(axis=0, keepdims=True) for x in part.gradients())
-                yield pa.RecordBatch.from_arrays([pa.array([fit], type=pa.int32()), _lists(g), _lists(h)],
-                                                 ["fit_id", "g", "h"])
+                held[fit] = held.get(fit, 0) + np.stack([x.sum(axis=0) for x in part.gradients()])
+        for fit, sums in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([fit], type=pa.int32()), _lists(sums[:1]), _lists(sums[1:])],
+                                             ["fit_id", "g", "h"])
     return run
 
 
-SUM_SCHEMA = "fit_id int, feature int, leaf long, j int, g array<double>, h array<double>"
+def _add_totals(table: pa.Table) -> pa.Table:
+    g, h = (np.array(table[c].to_pylist()).sum(axis=0)[None] for c in ("g", "h"))
+    return pa.table({"fit_id": table["fit_id"][:1], "g": _lists(g), "h": _lists(h), "tasks": [len(table)]})
+
+
+class _Sums(NamedTuple):
+    """Gradient and hessian sums (one row per key) of keys ``feature, threshold, leaf``, which ascend."""
+
+    keys: np.ndarray
+    g: np.ndarray
+    h: np.ndarray
+
+    @staticmethod
+    def add(parts: Sequence["_Sums"]) -> "_Sums":
+        keys, g, h = np.concatenate([p.keys for p in parts], axis=1), *(np.concatenate(x) for x in list(zip(*parts))[1:])
+        order = np.lexsort(keys[::-1])
+        keys = keys[:, order]
+        first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        return _Sums(keys[:, first], np.add.reduceat(g[order], first, axis=0), np.add.reduceat(h[order], first, axis=0))
+
+    @staticmethod
+    def of(table: pa.Table) -> "_Sums":
+        table = table.combine_chunks()
+        return _Sums(np.stack([table[c].to_numpy().astype(np.int64) for c in ("feature", "j", "leaf")]),
+                     *(table[c].chunk(0).flatten().to_numpy().reshape(len(table), -1) for c in ("g", "h")))
+
+    def table(self, fit: int, task: int) -> pa.Table:
+        n = self.keys.shape[1]
+        feature, j, leaf = self.keys
+        return pa.table({"fit_id": np.full(n, fit, dtype=np.int32), "feature": feature.astype(np.int32), "leaf": leaf,
+                         "j": j.astype(np.int32), "g": _lists(self.g), "h": _lists(self.h),
+                         "task": np.full(n, task, dtype=np.int32)})
+
+
+SUM_SCHEMA = "fit_id int, feature int, leaf long, j int, g array<double>, h array<double>, task int"
 
 
 def _side_sums(splits: dict[int, list[tuple[int, int]]]):
-    """Gradient sums of each task's units per fit, leaf, feature and threshold."""
+    """Gradient sums of each task's units per fit, leaf, feature and threshold.
+
+    The sums of all batches of a task are added up before they leave it, so what is shuffled does not grow with
+    the number of batches.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, _Sums] = {}
         for batch in batches:
             for fit, part in _parts(batch, splits):
                 steps = np.abs(part.bins)
@@ -293,31 +336,23 @@ def _side_sums(splits: dict[int, list[tuple[int, int]]]):
                 nth = np.arange(len(entry)) - np.repeat(np.cumsum(steps) - steps, steps)
                 j = np.where(part.bins[entry] > 0, nth, -1 - nth)
                 owner = part.owner[entry]
-                keys = np.stack([part.features[entry], part.leaves(splits[fit])[owner], j])
-                order = np.lexsort(keys[::-1])
-                keys = keys[:, order]
-                first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
-                g, h = (np.add.reduceat(x[owner[order]], first, axis=0) for x in part.gradients())
-                feature, leaf, j = keys[:, first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), fit, dtype=np.int32)), pa.array(feature.astype(np.int32)),
-                     pa.array(leaf), pa.array(j.astype(np.int32)), _lists(g), _lists(h)],
-                    ["fit_id", "feature", "leaf", "j", "g", "h"])
+                keys = np.stack([part.features[entry], j, part.leaves(splits[fit])[owner]])
+                own = _Sums.add([_Sums(keys, *(x[owner] for x in part.gradients()))])
+                held[fit] = _Sums.add([held[fit], own]) if fit in held else own
+        for fit, sums in held.items():
+            yield from sums.table(fit, TaskContext.get().partitionId()).to_batches()
     return run
 
 
+def _add_side_sums(table: pa.Table) -> pa.Table:
+    return _Sums.add([_Sums.of(table)]).table(table["fit_id"][0].as_py(), table["task"][0].as_py())
+
+
 def _best_split(growing: dict[int, _Leaves], l2: float):
     """The best split among the features of one group, with its sums per leaf."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         tree = growing[table["fit_id"][0].as_py()]
-        g, h = (table[c].chunk(0).flatten().to_numpy().reshape(len(table), -1) for c in ("g", "h"))
-        keys = np.stack([table[c].to_numpy().astype(np.int64) for c in ("feature", "j", "leaf")])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
-        g, h = (np.add.reduceat(x[order], first, axis=0) for x in (g, h))
-        feature, j, leaf = keys[:, first]
+        (feature, j, leaf), g, h = _Sums.add([_Sums.of(table)])
         at = np.searchsorted(tree.ids, leaf)
         all_g, all_h = tree.g[at], tree.h[at]
         gain = (g ** 2 / (h + l2) + (all_g - g) ** 2 / (np.maximum(all_h - h, 0) + l2)
@@ -368,6 +403,8 @@ def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: Da
 
 # Features of a fit are dealt over so many groups when the best split is sought.
 FEATURE_GROUPS = 8
+# The sums of more tasks than this are added up in groups of so many first.
+TASKS_AT_ONCE = 64
 
 
 def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float = 3.0,
@@ -385,19 +422,23 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
     leaf_rows: list[tuple[int, int, np.ndarray, np.ndarray]] = []
     for it in range(max((f.iterations for f in fits), default=0)):
         active = {f.fit_id: f for f in fits if f.iterations > it}
-        sums: dict[int, list] = {}
-        for r in units.mapInArrow(_totals(set(active)), "fit_id int, g array<double>, h array<double>").collect():
-            sums.setdefault(r.fit_id, []).append((r.g, r.h))
-        growing = {fid: _Leaves([], np.zeros(1, dtype=np.int64), *np.array(x).sum(axis=0)[:, None, :])
-                   for fid, x in sums.items()}
+        roots = (units.mapInArrow(_totals(set(active)), "fit_id int, g array<double>, h array<double>").groupBy("fit_id")
+                 .applyInArrow(_add_totals, "fit_id int, g array<double>, h array<double>, tasks long").collect())
+        growing = {r.fit_id: _Leaves([], np.zeros(1, dtype=np.int64), np.array([r.g]), np.array([r.h])) for r in roots}
+        tasks = max((r.tasks for r in roots), default=0)
         open_fits = set(growing)
         for level in range(max(f.depth for f in active.values())):
             open_fits = {fid for fid in open_fits if active[fid].depth > level}
             found: dict[int, tuple] = {}
             if open_fits:
                 now = {fid: growing[fid] for fid in open_fits}
-                best = (units.mapInArrow(_side_sums({fid: t.splits for fid, t in now.items()}), SUM_SCHEMA)
-                        .groupBy("fit_id", F.pmod("feature", F.lit(FEATURE_GROUPS)).alias("part"))
+                sums, left = units.mapInArrow(_side_sums({fid: t.splits for fid, t in now.items()}), SUM_SCHEMA), tasks
+                part = F.pmod("feature", F.lit(FEATURE_GROUPS)).alias("part")
+                while left > TASKS_AT_ONCE:
+                    left = -(-left // TASKS_AT_ONCE)
+                    sums = (sums.withColumn("task", F.pmod("task", F.lit(left))).groupBy("fit_id", part, "task")
+                            .applyInArrow(_add_side_sums, SUM_SCHEMA))
+                best = (sums.groupBy("fit_id", part)
                         .applyInArrow(_best_split(now, l2), "fit_id int, gain double, feature int, j int, "
                                                             "leaves array<long>, g array<double>, h array<double>"))
                 for r in best.collect():
