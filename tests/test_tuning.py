@@ -214,3 +214,17 @@ def test_ngram_ranges_are_counted_and_saved(spark):
         assert [r.term for r in v.vocab.orderBy("term_index").collect()] == ["a", "ab", "aba", "b", "ba"]
         assert {r.row_id: (r.indices, r["values"]) for r in v.transform(rows, "t").collect()} == {
             1: ([0, 1, 2, 3, 4], [2.0, 1.0, 1.0, 1.0, 1.0]), 2: ([3], [1.0]), 3: ([], [])}
+
+
+def test_curves_equal_fits_of_fewer_trees(spark, small):
+    config = TuningConfig((Candidate(BIGRAMS, 0.3, 2, 3),))
+    got = {(r.outer_fold, r.inner_fold, r.iteration): r for r in TR.training_curves(spark, small, config).collect()}
+    assert set(got) == {(o, i, n) for o in (1, 2) for i in (0, 1, 2) for n in (1, 2, 3)}
+    rows, names = TR.training_rows(spark, small)
+    for trees in (1, 3):
+        result = TU.nested_cv(rows, names, TuningConfig((Candidate(BIGRAMS, 0.3, 2, trees),)))
+        want = {(r.outer_fold, 0): r.accuracy for r in result.outer.collect()}
+        want |= {(r.outer_fold, r.inner_fold): r.accuracy for r in result.inner.collect()}
+        assert {k: got[*k, trees].accuracy for k in want} == pytest.approx(want)
+    for o, i in want:
+        assert 0 < got[o, i, 3].train_loss < got[o, i, 1].train_loss < 100 and 0 < got[o, i, 3].valid_loss < 100

@@ -60,35 +60,67 @@ class _Tree(NamedTuple):
     values: np.ndarray
 
 
+def _staged_scores(indices: pa.Array, values: pa.Array, trees: list[_Tree], num_classes: int) -> Iterator[np.ndarray]:
+    """Class scores of sparse rows before the first tree and after each one (the same array every time)."""
+    features = indices.flatten().to_numpy()
+    order = np.argsort(features, kind="stable")
+    features, weights = features[order], values.flatten().to_numpy()[order]
+    owner = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())[order]
+    scores = np.zeros((len(indices), num_classes))
+    yield scores
+    for splits, leaves, leaf_values in trees:
+        leaf = np.zeros(len(indices), dtype=np.int64)
+        for feature, threshold in splits:
+            own = slice(*np.searchsorted(features, [feature, feature + 1]))
+            value = np.zeros(len(indices))
+            value[owner[own]] = weights[own]
+            leaf = leaf * 2 + (value > threshold)
+        if len(leaves):
+            at = np.minimum(np.searchsorted(leaves, leaf), len(leaves) - 1)
+            scores += np.where((leaves[at] == leaf)[:, None], leaf_values[at], 0.0)
+        yield scores
+
+
+def _fit_rows(batch: pa.RecordBatch, forest: dict[int, list[_Tree]]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    ids = batch.column(0).to_numpy()
+    for fit in np.unique(ids).tolist():
+        if fit in forest:
+            yield fit, batch.take(pa.array(np.flatnonzero(ids == fit)))
+
+
 def _score(forest: dict[int, list[_Tree]], num_classes: int, names: list[str]):
     """Sum the leaf values of all trees of each row's fit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for fit in np.unique(ids).tolist():
-                if fit not in forest:
-                    continue
-                part = batch.take(pa.array(np.flatnonzero(ids == fit)))
-                indices, values = part.columns[-2:]
-                features = indices.flatten().to_numpy()
-                order = np.argsort(features, kind="stable")
-                features, values = features[order], values.flatten().to_numpy()[order]
-                owner = np.repeat(np.arange(len(part)), indices.value_lengths().to_numpy())[order]
-                scores = np.zeros((len(part), num_classes))
-                for splits, leaves, leaf_values in forest[fit]:
-                    leaf = np.zeros(len(part), dtype=np.int64)
-                    for feature, threshold in splits:
-                        own = slice(*np.searchsorted(features, [feature, feature + 1]))
-                        value = np.zeros(len(part))
-                        value[owner[own]] = values[own]
-                        leaf = leaf * 2 + (value > threshold)
-                    if len(leaves):
-                        at = np.minimum(np.searchsorted(leaves, leaf), len(leaves) - 1)
-                        scores += np.where((leaves[at] == leaf)[:, None], leaf_values[at], 0.0)
+            for fit, part in _fit_rows(batch, forest):
+                *_, scores = _staged_scores(*part.columns[-2:], forest[fit], num_classes)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-2], _lists(scores)], names)
     return run
 
 
+CURVE_SUMS = "fit_id int, iteration int, is_valid boolean, n long, right long, loss double"
+
+
+def _follow(forest: dict[int, list[_Tree]], num_classes: int):
+    """Right predictions and summed loss of some rows after each tree, scored and fitted rows apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for fit, part in _fit_rows(batch, forest):
+                label, valid = part.column(1).to_numpy(), part.column(2).to_numpy(zero_copy_only=False)
+                for i, scores in enumerate(_staged_scores(*part.columns[-2:], forest[fit], num_classes)):
+                    top = scores.max(axis=1)
+                    loss = top + np.log(np.exp(scores - top[:, None]).sum(axis=1)) - scores[np.arange(len(part)), label]
+                    right = scores.argmax(axis=1) == label
+                    found += [(fit, i, v, int(own.sum()), int(right[own].sum()), float(loss[own].sum()))
+                              for v, own in ((True, valid), (False, ~valid)) if i and own.any()]
+            if found:
+                types = (pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*found), types)],
+                                                 ["fit_id", "iteration", "is_valid", "n", "right", "loss"])
+    return run
+
+
 @dataclass
 class Forest:
     """Trained trees of one or more fits.
@@ -141,6 +173,21 @@ class Forest:
         return s.select("fit_id", *keys,
                         (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("prediction"))
 
+    def curves(self, rows: DataFrame) -> DataFrame:
+        """``fit_id, iteration, accuracy, valid_loss, train_loss`` after each tree, as a fit of only so many would have.
+
+        ``rows`` holds ``fit_id, label, is_valid, indices, values``. Accuracy and the first loss are over the rows with
+        ``is_valid``, the second over the others; a loss is the mean negative logarithm of the label's probability.
+        """
+        sums = (rows.select("fit_id", "label", "is_valid", "indices", "values")
+                .mapInArrow(_follow(self.by_fit(), self.num_classes), CURVE_SUMS))
+        n, loss = F.sum("n"), F.sum("loss")
+        each = sums.groupBy("fit_id", "iteration", "is_valid").agg((F.sum("right") / n).alias("share"), (loss / n).alias("loss"))
+        scored = F.col("is_valid")
+        return each.groupBy("fit_id", "iteration").agg(
+            F.max(F.when(scored, F.col("share"))).alias("accuracy"), F.max(F.when(scored, F.col("loss"))).alias("valid_loss"),
+            F.max(F.when(~scored, F.col("loss"))).alias("train_loss"))
+
     def for_fit(self, fit_id: int, classes: int | None = None) -> "Forest":
         """The trees of one fit alone, with the values of its own ``classes``."""
         k = classes or self.num_classes

@@ -212,6 +212,26 @@ def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit:
     return results
 
 
+def training_curves(rows: DataFrame, classes: list[str], config: TuningConfig) -> DataFrame:
+    """Every fit of nested CV with one candidate, followed tree by tree on the rows it has not seen.
+
+    Returns ``outer_fold, inner_fold`` (0 for the fit on all of the outer fold's training rows), ``iteration,
+    accuracy, valid_loss, train_loss``.
+    """
+    [candidate] = config.candidates
+    k, seed, label = config.folds, config.seed, config.label
+    inner, inner_specs = _grid_data(rows, [candidate], k, seed, label)
+    best = {o: candidate for o in range(1, k + 1)}
+    outer, outer_specs, _ = _outer_data(rows, best, None, k, seed, label, len(inner_specs))
+    data = cut_lineage(inner.unionByName(outer))
+    folds = [s[:3] for s in inner_specs] + [(fid, o, 0) for fid, o, _ in outer_specs]
+    fits = [B.FitSpec(fid, candidate.learning_rate, candidate.depth, candidate.iterations) for fid, *_ in folds]
+    forest = B.train(data.where(~F.col("is_valid")).drop("is_valid"), fits, len(classes), config.l2, config.bins)
+    names = rows.sparkSession.createDataFrame(folds, "fit_id int, outer_fold int, inner_fold int")
+    return (forest.curves(data).join(names, "fit_id")
+            .select("outer_fold", "inner_fold", "iteration", "accuracy", "valid_loss", "train_loss"))
+
+
 def train_holdout(rows: DataFrame, classes: list[str], candidate: Candidate, config: TuningConfig,
                   heldout_fold: int = 1) -> DataFrame:
     """Fit on all folds but one (vocabulary included) and predict the held-out fold.

@@ -66,6 +66,12 @@ def nested_cv(spark: SparkSession, input_dir: str, config: TuningConfig = WIDE)
     return TU.nested_cv(rows, names, config).outer
 
 
+def training_curves(spark: SparkSession, input_dir: str, config: TuningConfig = ACTIVE) -> DataFrame:
+    """Accuracy and loss of every fit of model selection after each iteration, to see when more trees stop helping."""
+    rows, names = training_rows(spark, input_dir, config.label)
+    return TU.training_curves(rows, names, config)
+
+
 NGRAM_SIZES = {"Unigrams": NGrams(1, 1), "Bigrams": NGrams(2, 2), "Trigrams": NGrams(3, 3)}
 
 
