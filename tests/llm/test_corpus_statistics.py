@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from vinsift.llm import collocations, divergence, packing
+from vinsift.llm import collocations, divergence, packing, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, name string, n long, value int, share int"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -192,3 +192,12 @@ def test_empty_tables_give_no_rows(empty, definition):
     assert divergence.source_divergence(empty).count() == 0
     assert collocations.collocations(empty).count() == 0
     assert packing.sequences(packing.pack(empty, definition)).count() == 0
+
+
+@pytest.mark.parametrize("rows", [60_000_000, 70_000_000_000])
+def test_shards_of_large_tables_do_not_overflow(spark, rows):
+    places = [1, 2, rows // 40, rows // 40 + 1, rows // 2 + 1, rows - 1, rows]
+    shard, slot = sharding.shard_and_slot(40, rows)
+    got = spark.createDataFrame([(p,) for p in places], "place long").selectExpr("place", shard, slot).collect()
+    for place, s, n in got:
+        assert (s, n) == ((place - 1) * 40 // rows, place - 1 + (-((place - 1) * 40 // rows * rows) // 40))

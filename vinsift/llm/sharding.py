@@ -53,6 +53,12 @@ def _number(name: str, kind: str) -> str:
     return f"CAST({column} AS DOUBLE)"
 
 
+def shard_and_slot(shards: int, rows: int) -> tuple[str, str]:
+    """SQL for the shard of the row at 1-based ``place`` and its slot there, in 64-bit arithmetic."""
+    shard = f"CAST((place - 1) * {shards} DIV {rows}L AS INT)"
+    return shard, f"place - 1 - CAST(ceil({shard} * {rows}L / {shards}BD) AS BIGINT)"
+
+
 def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], ties: Sequence[str], shards: int) -> DataFrame:
     """``docs`` in Hilbert order with ``shard`` and ``slot`` added; shard sizes differ by one row at most.
 
@@ -79,11 +85,9 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], ties: Sequence[st
     packed = docs.select(F.expr(f"element_at(CAST(split('{order}', ',') AS ARRAY<INT>), 1 + {cell})").alias("curve"),
                          *[F.col(t).alias(f"tie{i}") for i, t in enumerate(ties)], F.struct("*").alias("row"))
     placed = with_ordinal(packed, ["curve", *[f"tie{i}" for i in range(len(ties))]], "place")
-    rows = f"{max(placed.count(), 1)}L"
+    shard, slot = shard_and_slot(shards, max(placed.count(), 1))
     own = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
-    shard = f"CAST((place - 1) * {shards} DIV {rows} AS INT)"
-    return placed.select(*own, F.expr(shard).alias("shard"),
-                         F.expr(f"place - 1 - CAST(ceil({shard} * {rows} / {shards}BD) AS BIGINT)").alias("slot"))
+    return placed.select(*own, F.expr(shard).alias("shard"), F.expr(slot).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
