@@ -253,3 +253,16 @@ def test_single_occurrences_count_in_a_corpus_of_any_size(spark, monkeypatch):
     ends = 2 ** int(math.log2(len(texts)))
     chances = [(1 / (2 * ends) + 1 / total) / 2, (1 / 2 + 1 / total) / 2, (1 / 2 + 1 / total) / 2, (1 / 2 + ends / total) / 2]
     assert got[-2] == pytest.approx(sum(map(math.log10, chances)))
+
+
+def test_languages_behind_a_common_opening_are_learnt(spark):
+    """Made-up texts of two languages that share their first 300 bytes."""
+    rng = random.Random(8)
+    opening = "terms and conditions apply to all of this " * 8
+    words = {"aa": "abcdefgh", "bb": "nopqrstuv"}
+    table = [(i, opening + " ".join("".join(rng.choices(words[lang], k=5)) for _ in range(300)), lang)
+             for i in range(200) for lang in [("aa", "bb")[i % 2]]]
+    texts = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    got = language_id.identify_languages(texts.where("doc_id >= 100"), texts.where("doc_id < 100"))
+    right = {r.doc_id: r.lang_pred == table[r.doc_id][2] for r in got.collect()}
+    assert len(right) == 100 and sum(right.values()) >= 95

@@ -116,11 +116,14 @@ def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[ByteNetwork, list[str]]:
-    """Train on the first window of about ``SAMPLE_PER_LANGUAGE`` documents of each language at most.
+    """Train on one window of about ``SAMPLE_PER_LANGUAGE`` documents of each language at most.
 
-    Rows without id, text or language are ignored.
+    The window may be any of the text's, drawn by the hash of the id, so that texts which open alike are
+    learnt from as well. Rows without id, text or language are ignored.
     """
-    start = F.expr(f"substring(CAST(`{text_col}` AS BINARY), 1, {WINDOW})").alias("start")
+    windows = f"greatest(1, ceil(octet_length(`{text_col}`) / {WINDOW}))"
+    start = F.expr(f"""substring(CAST(`{text_col}` AS BINARY),
+        CAST(1 + {WINDOW} * pmod(xxhash64(`{id_col}`, 'window'), {windows}) AS INT), {WINDOW})""").alias("start")
     drawn = (class_sample(labelled.where(F.col(text_col).isNotNull()), id_col, lang_col, SAMPLE_PER_LANGUAGE)
              .select(F.col(lang_col).alias("lang"), start).toPandas())
     if drawn.empty:
