@@ -15,3 +15,6 @@ def test_reports_match_sql(spark, request, which):
     out = P.conflict_history(spark, d)
     assert out.columns == ["label", "vin", "conflict_since", "sources"]
     assert_same(out, d, P.CONFLICT_HISTORY_SQL)
+    out = P.source_impact(spark, d)
+    assert out.columns == ["label", "source", "lost_vins", "gained_vins"]
+    assert_same(out, d, P.SOURCE_IMPACT_SQL)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import sql_rows
 from vinsift.config import BIGRAMS, HASHING, Candidate, TuningConfig
 from vinsift.operators import tuning as TU
 from vinsift.operators.features import NGrams, Vectorizer
@@ -228,3 +229,28 @@ def test_curves_equal_fits_of_fewer_trees(spark, small):
         assert {k: got[*k, trees].accuracy for k in want} == pytest.approx(want)
     for o, i in want:
         assert 0 < got[o, i, 3].train_loss < got[o, i, 1].train_loss < 100 and 0 < got[o, i, 3].valid_loss < 100
+
+
+def test_each_conflict_gets_one_suggestion(spark, small, published):
+    found = PR.conflict_suggestions(spark, small)
+    assert found.columns == ["vin", "model", "rows", "sources", "probability", "suggested"]
+    got = found.collect()
+    assert sorted((r.vin, r.model, r.rows, r.sources) for r in got) == sorted(sql_rows(small, CONFLICTING_MODELS_SQL))
+    answers = {r.vin: r.prediction for r in published[2].predict(found.select("vin").distinct()).collect()}
+    by_vin: dict = {}
+    for r in got:
+        by_vin.setdefault(r.vin, []).append(r)
+    for vin, values in by_vin.items():
+        chosen = min(values, key=lambda r: (r.model != answers[vin], -r.probability, -r.rows, r.model))
+        assert [r for r in values if r.suggested] == [chosen]
+        assert all(r.probability >= 0 for r in values) and sum(r.probability for r in values) <= 1
+    assert any(r.probability > 0 for r in got)
+
+
+CONFLICTING_MODELS_SQL = """
+WITH c AS (SELECT vin FROM vin_observations WHERE vin IS NOT NULL GROUP BY vin HAVING count(DISTINCT model) > 1),
+a AS (SELECT vin, source, coalesce(p.canonical, model) AS model FROM vin_observations JOIN c USING (vin)
+      LEFT JOIN label_aliases p ON p.alias = model AND p.pass = 1 WHERE model IS NOT NULL),
+b AS (SELECT vin, source, coalesce(p.canonical, model) AS model FROM a
+      LEFT JOIN label_aliases p ON p.alias = model AND p.pass = 2)
+SELECT vin, model, count(*), count(DISTINCT source) FROM b GROUP BY vin, model"""

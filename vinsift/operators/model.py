@@ -33,14 +33,30 @@ class VinModel:
     forest: Forest
     fit_id: int = 0
 
+    def _vectors(self, texts: DataFrame, text: str) -> DataFrame:
+        return self.vectorizer.transform(texts.select(text), text).select(
+            F.lit(self.fit_id).alias("fit_id"), text, "indices", "values")
+
     def predict_texts(self, texts: DataFrame, text: str = TEXT) -> DataFrame:
         """``text, prediction`` for a table of distinct, non-null texts."""
-        vec = (self.vectorizer.transform(texts.select(text), text)
-               .withColumn("fit_id", F.lit(self.fit_id)))
-        pred = self.forest.predict(vec.select("fit_id", text, "indices", "values"), [text])
+        pred = self.forest.predict(self._vectors(texts, text), [text])
         names = F.lit(self.classes).cast("array<string>")
         return pred.select(text, F.element_at(names, F.col("prediction") + 1).alias("prediction"))
 
+    def class_chances(self, texts: DataFrame, text: str = TEXT) -> DataFrame:
+        """``text, prediction, chances`` (class to probability) for a table of distinct, non-null texts.
+
+        Probabilities are rounded down to 12 digits, so that they do not add up to more than 1.
+        """
+        names = F.lit(self.classes).cast("array<string>")
+        top = F.array_max("scores")
+        powers = (self.forest.scores(self._vectors(texts, text), [text])
+                  .select(text, F.element_at(names, F.array_position("scores", top).cast("int")).alias("prediction"),
+                          F.transform("scores", lambda s: F.exp(s - top)).alias("powers"))
+                  .withColumn("total", F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)))
+        chances = F.transform("powers", lambda p: F.floor(p / F.col("total") * 1e12) / 1e12)
+        return powers.select(text, "prediction", F.map_from_arrays(names, chances).alias("chances"))
+
     def predict(self, df: DataFrame, vin: str = KEY, out: str = "prediction") -> DataFrame:
         """Add ``out``: the predicted class of each row's VIN (null for a null VIN)."""
         return predict_labels(df, {out: self}, vin)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinsift.config import KEY, LABELS
@@ -149,9 +149,11 @@ def dedup_rows(df: DataFrame, cols: Sequence[str] = (KEY, *LABELS), order: str =
 
 
 def classify_rows(df: DataFrame, labels: Sequence[str] = LABELS, key: str = KEY,
-                  deduplicate: bool = True, order: str = "row_id") -> DataFrame:
+                  deduplicate: bool = True, order: str = "row_id", report: DataFrame | None = None) -> DataFrame:
     """Every kept row with ``bad_labels``: the labels its key conflicts in.
 
+    ``report`` is the rows' conflict report, if it is known already.
+
     With ``deduplicate`` the rows are first reduced to one per distinct
     ``(key, labels...)`` with the smallest ``order`` value; the other columns
     come from that kept row.
@@ -160,16 +162,14 @@ def classify_rows(df: DataFrame, labels: Sequence[str] = LABELS, key: str = KEY,
     if deduplicate:
         carry = [c for c in df.columns if c not in (key, *labels, order)]
         rows = dedup_rows(df, (key, *labels), order, carry).drop("copies")
-    bad = conflict_labels_by_key(df, labels, key).withColumnRenamed("labels", "bad_labels")
+    report = conflict_report(df, labels, key) if report is None else report
+    bad = report.groupBy(key).agg(F.array_sort(F.collect_set("label")).alias("bad_labels"))
     return (rows.join(bad, key, "left")
             .withColumn("bad_labels", F.coalesce("bad_labels", F.array().cast("array<string>"))))
 
 
-def verdicts(classified: DataFrame, labels: Sequence[str] = LABELS, order: str = "row_id") -> DataFrame:
-    """``(label, row_id, verdict)``: one row per kept row and label."""
-    per_label = [F.struct(F.lit(lab).alias("label"),
-                          F.when(F.array_contains("bad_labels", lab), "bad")
-                          .otherwise("good").alias("verdict"))
-                 for lab in labels]
-    return (classified.select(order, F.explode(F.array(*per_label)).alias("v"))
-            .select(F.col("v.label").alias("label"), order, F.col("v.verdict").alias("verdict")))
+def label_verdicts(labels: Sequence[str] = LABELS) -> Column:
+    """For each label, ``label`` and ``verdict`` (``good`` or ``bad``) of a row with ``bad_labels``."""
+    return F.array(*[F.struct(F.lit(lab).alias("label"),
+                              F.when(F.array_contains("bad_labels", lab), "bad").otherwise("good").alias("verdict"))
+                     for lab in labels])

@@ -14,55 +14,42 @@ from vinsift.operators.ordinal import with_ordinal
 from vinsift.session import cut_lineage, fresh_workspace
 from vinsift.sources import csv_files
 from vinsift.sources import tables as T
+from vinsift.sources.split import folder, write_split
 
 RAW_COLUMNS = ("row_id", "vin", "make", "model", "year", "body")
 
 
 # -- validation ---------------------------------------------------------------
 
+VERDICTS = ("good", "bad")
+
+
 def validate_observations(obs: DataFrame, out_dir: str, labels: Sequence[str] = LABELS,
-                          key: str = KEY, deduplicate: bool = True) -> dict[str, str]:
+                          key: str = KEY, deduplicate: bool = True) -> None:
     """Split observations into good and quarantined rows for every label and write them.
 
-    Writes, for each label L, ``vin_L_pairs_good`` and ``vin_L_pairs_bad``
-    (all observation columns) and ``conflicts_L`` (the conflict report), as
-    Parquet under ``out_dir``. Both outputs are written even when a label has
-    no conflict. The classification is computed once and materialised, so the
-    eight outputs are cheap filtered scans of it.
+    Writes Parquet tables under the new folder ``out_dir``: for each label L and verdict V (``good`` or
+    ``bad``), ``rows/label=L/verdict=V`` with all observation columns, and the conflict report
+    ``conflicts/label=L``. Each exists even if it has no rows. Conflicts are searched once, and one job
+    writes the rows of all labels.
     """
     spark = obs.sparkSession
-    classified_path = f"{out_dir}/_classified"
-    V.classify_rows(obs, labels, key, deduplicate).write.mode("overwrite").parquet(classified_path)
-    report_path = f"{out_dir}/_conflict_report"
-    V.conflict_report(obs, labels, key).write.mode("overwrite").parquet(report_path)
-    classified = spark.read.parquet(classified_path)
-    report = spark.read.parquet(report_path)
-    cols = [c for c in obs.columns]
-    written = {}
-    for lab in labels:
-        bad = F.array_contains("bad_labels", lab)
-        for verdict, cond in (("good", ~bad), ("bad", bad)):
-            path = f"{out_dir}/{key}_{lab}_pairs_{verdict}"
-            classified.where(cond).select(*cols).write.mode("overwrite").parquet(path)
-            written[f"{lab}:{verdict}"] = path
-        path = f"{out_dir}/conflicts_{lab}"
-        report.where(F.col("label") == lab).drop("label").write.mode("overwrite").parquet(path)
-        written[f"{lab}:report"] = path
-    return written
-
-
-def read_verdicts(spark: SparkSession, out_dir: str, labels: Sequence[str] = LABELS,
-                  key: str = KEY) -> DataFrame:
-    """``(label, row_id, verdict)`` read back from the written good and bad tables."""
-    parts = []
-    for lab in labels:
-        for verdict in ("good", "bad"):
-            parts.append(spark.read.parquet(f"{out_dir}/{key}_{lab}_pairs_{verdict}")
-                         .select(F.lit(lab).alias("label"), "row_id", F.lit(verdict).alias("verdict")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    report = V.conflict_report(obs, labels, key)
+    write_split(report, f"{out_dir}/conflicts", {"label": labels})
+    report = spark.read.schema(report.schema).parquet(f"{out_dir}/conflicts")
+    classified = V.classify_rows(obs, labels, key, deduplicate, report=report)
+    split = classified.select(*obs.columns, F.explode(V.label_verdicts(labels)).alias("_v")).select(*obs.columns, "_v.*")
+    write_split(split, f"{out_dir}/rows", {"label": labels, "verdict": VERDICTS})
+
+
+def validated_rows(spark: SparkSession, out_dir: str, label: str, verdict: str = "good") -> DataFrame:
+    """The rows that validation found good or bad for one label."""
+    return spark.read.parquet(folder(f"{out_dir}/rows", label=label, verdict=verdict))
+
+
+def read_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(label, row_id, verdict)`` read back from the written good and bad rows."""
+    return spark.read.parquet(f"{out_dir}/rows").select("label", "row_id", "verdict")
 
 
 def validate_labels(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -270,19 +257,9 @@ def export_validated_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write per-label good and bad rows as CSV with a header and read them back."""
     out_dir = fresh_workspace(spark, "validated-csv")
     validate_observations(T.observations(spark, input_dir), f"{out_dir}/parquet")
-    parts = []
-    for lab in LABELS:
-        for verdict in ("good", "bad"):
-            name = f"{KEY}_{lab}_pairs_{verdict}"
-            rows = spark.read.parquet(f"{out_dir}/parquet/{name}").select(*RAW_COLUMNS)
-            csv_files.write_csv(rows, f"{out_dir}/csv/{name}")
-            back = csv_files.read_csv(spark, f"{out_dir}/csv/{name}", rows.schema)
-            parts.append(back.select(F.lit(lab).alias("label"), F.lit(verdict).alias("verdict"), *RAW_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    rows = spark.read.parquet(f"{out_dir}/parquet/rows").select(*RAW_COLUMNS, "label", "verdict")
+    write_split(rows, f"{out_dir}/csv", {"label": LABELS, "verdict": VERDICTS}, "csv", csv_files.WRITE_OPTIONS)
+    return csv_files.read_csv(spark, f"{out_dir}/csv", rows.schema).select("label", "verdict", *RAW_COLUMNS)
 
 
 # -- equivalent SQL (DuckDB, over the input tables registered as views) ----------

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinsift.config import ACTIVE, KEY, TARGET_LABEL, TuningConfig
+from vinsift.functions.vin import vehicle_attrs
 from vinsift.operators import labels as L
 from vinsift.operators import tuning as TU
+from vinsift.operators import validation as V
+from vinsift.operators.model import TEXT
 from vinsift.plans.cleaning import training_labels
 from vinsift.plans.training import serving_model, training_rows
 from vinsift.session import cut_lineage
@@ -72,3 +75,24 @@ def prediction_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return (grid.join(found, ["hour", TARGET_LABEL], "left").fillna(0, ["predictions"])
             .select("hour", TARGET_LABEL, "predictions", (F.col("predictions") / F.col("lookups")).alias("share"),
                     "training_share"))
+
+
+def conflict_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each VIN with conflicting models, its recoded models with the evidence for each, and the one to choose.
+
+    Suggested is the served model's prediction if a feed sent it, else the value that the model finds most likely;
+    ties go to the value with more rows, then to the smallest.
+    """
+    _, model = serving_model(spark, input_dir)
+    obs = T.observations(spark, input_dir).where(F.col(TARGET_LABEL).isNotNull())
+    sent = (obs.join(V.conflicting_keys(obs, TARGET_LABEL), KEY, "left_semi")
+            .groupBy(KEY, TARGET_LABEL, "source").agg(F.count(F.lit(1)).alias("rows")))
+    values = cut_lineage(L.recode(sent, TARGET_LABEL, T.aliases(spark, input_dir)).groupBy(KEY, TARGET_LABEL)
+                         .agg(F.sum("rows").alias("rows"), F.count_distinct("source").alias("sources"))
+                         .withColumn(TEXT, vehicle_attrs(KEY)))
+    judged = (values.join(model.class_chances(values.select(TEXT).distinct()), TEXT, "left")
+              .withColumn("probability", F.coalesce(F.try_element_at("chances", TARGET_LABEL), F.lit(0.0))))
+    best = Window.partitionBy(KEY).orderBy(F.desc(F.col("prediction").eqNullSafe(F.col(TARGET_LABEL))),
+                                           F.desc("probability"), F.desc("rows"), TARGET_LABEL)
+    return judged.select(KEY, TARGET_LABEL, "rows", "sources", "probability",
+                         (F.row_number().over(best) == 1).alias("suggested"))

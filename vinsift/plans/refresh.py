@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinsift.config import ACTIVE, Paths, TuningConfig
-from vinsift.plans.cleaning import training_labels, validate_observations, write_training_labels
+from vinsift.plans.cleaning import training_labels, validate_observations, validated_rows, write_training_labels
 from vinsift.plans.training import publish_labels
 from vinsift.session import fresh_workspace
 from vinsift.sources import tables as T
@@ -24,8 +26,9 @@ def refresh(spark: SparkSession, input_dir: str, root: str, config: TuningConfig
     U.as_observations(U.read_raw_zone(spark, paths.raw_zone)).write.mode("overwrite").parquet(
         f"{root}/observations")
     obs = spark.read.parquet(f"{root}/observations")
-    validate_observations(obs, paths.validated)
-    good = spark.read.parquet(f"{paths.validated}/vin_{config.label}_pairs_good")
+    validated = f"{paths.validated}/{uuid.uuid4().hex[:12]}"
+    validate_observations(obs, validated)
+    good = validated_rows(spark, validated, config.label)
     labels_df = training_labels(spark, input_dir, label=config.label, obs=good)
     training = write_training_labels(labels_df, paths.training)
     run_id, _, _ = publish_labels(spark.read.parquet(training), root, config)

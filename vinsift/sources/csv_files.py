@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_WRITE = {
+WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -39,7 +39,7 @@ _READ = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_WRITE).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
