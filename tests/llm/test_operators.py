@@ -186,6 +186,40 @@ def test_quality_posteriors_keep_good_and_reject_bad(spark, docs, rows, empty):
     assert quality.quality_posteriors(empty, labels).count() == 0
 
 
+def test_secrets_beside_known_ones():
+    """Made-up keys in one run with a hexadecimal secret, and a text with very many of both."""
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = "".join(rng.choices(letters, k=40))
+    for text in (f"/0123456789abcdef0123/{key}", f"{key}/0123456789abcdef0123"):
+        base = secret_scan.base_spans(text)
+        found = secret_scan.random_spans(text, base)
+        assert len(base) == len(found) == 1 and key in text[found[0].start:found[0].end]
+        assert found[0].end <= base[0].start or base[0].end <= found[0].start
+    many = " ".join(f"{rng.getrandbits(128):032x} {''.join(rng.choices(letters, k=32))}" for _ in range(3000))
+    base = secret_scan.base_spans(many)
+    found = secret_scan.random_spans(many, base)
+    assert len(base) >= 3000 and len(found) >= 2900
+    spans = sorted(base + found)
+    assert all(a.end <= b.start for a, b in zip(spans, spans[1:]))
+
+
+def test_domains_are_learnt_from_whole_texts(spark):
+    """Texts that all open alike and only differ in their last words."""
+    opening = " ".join(f"common{i}" for i in range(1500))
+    table = [(i, f"{opening} " + ("left " if i % 2 else "right ") * 400, "x" if i % 2 else "y") for i in range(40)]
+    weights, domains = mixing.fit_domains(spark.createDataFrame(table, "doc_id long, text string, lang string"),
+                                          "doc_id", "text", "lang")
+    assert domains == ["x", "y"] and (weights[:, 0] - weights[:, 1]).max() > 5 and (weights[:, 1] - weights[:, 0]).max() > 5
+
+
+def test_mixing_tells_when_targets_are_out_of_reach(spark):
+    table = [(i, "one two three four " * 5 + ("five " if i % 2 else "six "), "x" if i % 2 else "y") for i in range(40)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    with pytest.warns(UserWarning, match="no rates meet the targets"):
+        assert mixing.mixing_rates(docs, docs, {"x": 1000, "y": 1}).count() == 40
+
+
 def test_mixing_reaches_target_weights(docs, rows, empty):
     plain = docs.where("doc_id < 160")
     got = mixing.mixing_rates(plain, docs, {"aa": 1, "bb": 1}).collect()

@@ -9,6 +9,7 @@ have equal rates, so the steps run over the distinct shares, not over documents.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -22,29 +23,40 @@ from vinsift.session import cut_lineage
 from vinsift.sources.tables import read_table
 
 BUCKETS = 1 << 16               # hashed vocabulary of the classifier
-SAMPLE_PER_DOMAIN = 2000        # labelled documents, drawn by hash; their first SAMPLE_CHARS characters count
-SAMPLE_CHARS = 2000
+SAMPLE_PER_DOMAIN = 2000        # labelled documents that the classifier learns from, drawn by hash
 EVIDENCE = 24                   # words whose evidence a document's shares rest on, so that they stay soft
 GRID = 32                       # shares are rounded to this fraction
-STEPS, CLOSE = 60, 0.002
+CLOSE = 0.002                   # gap to the targets, as a share of the largest, at which the steps end
+PATIENCE = 10                   # steps that must narrow the gap by a hundredth, or the targets are out of reach
 
 
 def _bucket(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(48)).astype(np.intp)
 
 
+def _count_buckets(domains: list[str]):
+    """How often each bucket occurs in each domain; both are numbered together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = np.array([domains.index(d) for d in batch.column(0).to_pylist()], dtype=np.int64)
+            for start, stop in tokens.slices(batch.column(1)):
+                found = tokens.words(batch.column(1).slice(start, stop - start))
+                cells, n = np.unique(_bucket(found.values) * len(domains) + of[start:stop][tokens.owners(found)],
+                                     return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+    return run
+
+
 def fit_domains(labelled: DataFrame, id_col: str, text_col: str, domain_col: str) -> tuple[np.ndarray, list[str]]:
     """Log-likelihood of each word bucket in each domain, and the domains in order."""
     drawn = (class_sample(labelled.where(F.col(text_col).isNotNull()), id_col, domain_col, SAMPLE_PER_DOMAIN)
-             .select(F.col(domain_col).cast("string").alias("domain"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
-             .toArrow())
-    domains = sorted(set(drawn["domain"].to_pylist())) or ["all"]
-    counts = np.full((BUCKETS, len(domains)), 0.5)
-    texts = drawn["text"].combine_chunks()
-    of = np.searchsorted(np.array(domains, dtype=object), np.array(drawn["domain"].to_pylist(), dtype=object))
-    for start, stop in tokens.slices(texts):
-        found = tokens.words(texts.slice(start, stop - start))
-        np.add.at(counts, (_bucket(found.values), of[start:stop][tokens.owners(found)]), 1)
+             .select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text")))
+    domains = sorted(r.domain for r in drawn.select("domain").distinct().collect()) or ["all"]
+    cells = (drawn.mapInArrow(_count_buckets(domains), "cell long, n long").groupBy("cell")
+             .agg(F.sum("n").alias("n")).toArrow())
+    counts = np.full(BUCKETS * len(domains), 0.5)
+    counts[cells["cell"].to_numpy()] += cells["n"].to_numpy()
+    counts = counts.reshape(BUCKETS, len(domains))
     return np.log(counts / counts.sum(axis=0)).astype(np.float32), domains
 
 
@@ -87,7 +99,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     moves scarce domains up. The total is as large as it must be for the domain with the most
     surplus to be used once. No rate is below ``floor``; with a floor of 1 no document is
     lost, and scarce domains repeat. ``copies`` rounds the rate up or down by the id's hash,
-    so that its mean is the rate.
+    so that its mean is the rate. A warning tells if no rates can meet the targets.
 
     Null, blank and empty texts have equal shares everywhere and no words, so they do not count.
     An empty table gives no rows; if nothing is labelled, all belong to one domain at rate 1.
@@ -116,9 +128,13 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
         full = natural[wanted > 0] / wanted[wanted > 0]
         wanted = wanted * full.max()
         now = natural
-        while len(steps) < STEPS and np.abs(now - wanted).max() > CLOSE * wanted.max():
+        gaps = [np.abs(now - wanted).max() / wanted.max()]
+        while gaps[-1] > CLOSE and (len(gaps) <= PATIENCE or gaps[-1] < 0.99 * gaps[-1 - PATIENCE]):
             steps.append((now - wanted) / np.maximum(natural, 1))
             now = totals(steps)
+            gaps.append(np.abs(now - wanted).max() / wanted.max())
+        if gaps[-1] > CLOSE:
+            warnings.warn(f"no rates meet the targets: a domain is off by {gaps[-1]:.1%} of the largest target")
     names = ", ".join("'" + d.replace("\\", "\\\\").replace("'", "\\'") + "'" for d in domains)
     spare = "(xxhash64(id, 7) & 1048575L) / 1048576D"
     return (members.withColumn("shares", F.expr(shares))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -140,26 +141,41 @@ def _pieces(run: str) -> list[tuple[int, int]]:
     return sorted(found - {(0, len(run))})
 
 
+def _untaken(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Runs of token characters, or what known spans leave of them, that are long enough to test."""
+    at = 0
+    for m in _TOKEN.finditer(text):
+        start = m.start()
+        while at < len(known) and known[at].start < m.end():
+            if known[at].start - start >= SHORTEST:
+                yield start, known[at].start
+            start = max(start, known[at].end)
+            if known[at].end > m.end():
+                break
+            at += 1
+        if m.end() - start >= SHORTEST:
+            yield start, m.end()
+
+
 def random_spans(text: str, known: list[Span]) -> list[Span]:
-    """Spans of further tokens that are random by all tests; none overlaps a known span."""
+    """Spans of further tokens that are random by all tests; none overlaps a span of ``known``, which is in order."""
     tested = []
-    for m in _TOKEN.finditer(text):
-        if any(s.start < m.end() and m.start() < s.end for s in known):
-            continue
-        token = m[0].rstrip("=")
+    for first, last in _untaken(text, known):
+        token = text[first:last].rstrip("=")
         chance = _chance(token)
         if chance is not None:
-            tested.append((chance, Span(m.start(), 3, m.end())))
+            tested.append((chance, Span(first, 3, last)))
         if chance is None or chance > FALSE_FINDS:
             for start, end in _pieces(token):
                 if (part := _chance(token[start:end])) is not None:
-                    tested.append((part, Span(m.start() + start, 3, m.end() if end == len(token) else m.start() + end)))
+                    tested.append((part, Span(first + start, 3, last if end == len(token) else first + end)))
     tested.sort()
-    last = max((i for i, (p, _) in enumerate(tested, start=1) if p <= FALSE_FINDS * i / len(tested)), default=0)
+    passed = max((i for i, (p, _) in enumerate(tested, start=1) if p <= FALSE_FINDS * i / len(tested)), default=0)
     found: list[Span] = []
-    for span in sorted((s for _, s in tested[:last]), key=lambda s: s.start - s.end):
-        if not any(s.start < span.end and span.start < s.end for s in found):
-            found.append(span)
+    for span in sorted((s for _, s in tested[:passed]), key=lambda s: s.start - s.end):
+        i = bisect(found, span)
+        if (i == 0 or found[i - 1].end <= span.start) and (i == len(found) or span.end <= found[i].start):
+            found.insert(i, span)
     return found
 
 
