@@ -153,3 +153,26 @@ def training_labels(obs: DataFrame, aliases: DataFrame | None, label: str = "mod
         ids = F.filter(F.array("_rid_val", "_rid_null"), lambda c: c.isNotNull())
     pairs = per_key.select(F.explode(ids).alias(order), key, F.col("_lo").alias(label))
     return (pairs if aliases is None else recode(pairs, label, aliases)).select(order, key, label)
+
+
+def label_spans(obs: DataFrame, aliases: DataFrame | None, period: str, label: str = "model",
+                key: str = KEY) -> DataFrame:
+    """During which periods each key had exactly one label, so that it could be trained on.
+
+    Returns ``key, label, since, until, unlabelled_since``. With only the observations before a period p, the key
+    is labelled if ``since < p`` and ``until`` is null or at least p: a second label ends the span for good. It then
+    has a second, filled row if ``unlabelled_since < p``. :func:`training_labels` gives the same rows for those
+    observations. Rows without a key or period are left out.
+    """
+    value = F.col(label).isNotNull()
+    first = (obs.where(F.col(key).isNotNull() & F.col(period).isNotNull())
+             .groupBy(key, F.col(label).cast("string").alias(label)).agg(F.min(period).alias("since")))
+    # A key's window holds its distinct labels, not its rows.
+    own = Window.partitionBy(key)
+    order = own.orderBy(~value, "since", label)
+    spans = (first.withColumn("nth", F.row_number().over(order))
+             .withColumn("until", F.lead(F.when(value, F.col("since"))).over(order))
+             .withColumn("unlabelled_since", F.min(F.when(~value, F.col("since"))).over(own))
+             .where((F.col("nth") == 1) & value))
+    return (spans if aliases is None else recode(spans, label, aliases)).select(
+        key, label, "since", "until", "unlabelled_since")
