@@ -234,12 +234,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     apart = _apart(apart.select("key", "id"), groups)
     groups = _merged(groups, _remaining_pairs(apart, sketches, percent), texts, percent)
 
-    by_set = sets.withColumnRenamed("id", "head")
-    return (sketched.select("id", "n_shingles", "set_a", "set_b")
-            .join(by_set, ["set_a", "set_b"], "left")
-            .join(groups.select(F.col("id").alias("head"), "component"), "head", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "head", "id")).alias("component_id"))
+    # Stored, so that nothing stands between the shuffle of all rows and their join: the planner can then
+    # split a text that has very many copies over several tasks.
+    by_set = cut_lineage(sets.join(groups, "id", "left")
+                         .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
+    grouped = usable.join(by_set, ["set_a", "set_b"], "left").select("id", "n_shingles", "component_id")
+    alone = sketched.where("id IS NULL OR n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    return (grouped.unionByName(alone).withColumnRenamed("id", id_col)
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
