@@ -123,3 +123,18 @@ def test_trees_do_not_depend_on_batches_or_tasks(spark, monkeypatch):
         assert splits() == once
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
+def test_fits_that_share_rows_equal_fits_with_their_own(spark):
+    data = _toy(spark).select("fit_id", "row_id", "indices", "values", "label")
+    other = data.where("row_id % 4 > 0").withColumn("fit_id", F.lit(7))
+    params = [(0.5, 2, 5), (0.1, 1, 2), (0.3, 3, 4)]
+    shared = [B.FitSpec(i, *p, rows_of=0) for i, p in enumerate(params)] + [B.FitSpec(7, 0.3, 2, 3)]
+    rows = data.union(other)
+    copies = B.rows_of_each_fit(rows, shared)
+    assert copies.count() == 3 * data.count() + other.count()
+    keys = ["row_id", "label"]
+    got = B.train(rows, shared, 3).scores(copies, keys).collect()
+    want = B.train(copies, [B.FitSpec(f.fit_id, f.learning_rate, f.depth, f.iterations) for f in shared], 3).scores(copies, keys).collect()
+    assert sorted((r.fit_id, r.row_id, [round(s, 9) for s in r.scores]) for r in got) == \
+        sorted((r.fit_id, r.row_id, [round(s, 9) for s in r.scores]) for r in want)

@@ -25,8 +25,10 @@ level's leaves, so leaf values need no pass of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -43,13 +45,28 @@ NO_SPLIT = 1 << 30
 
 @dataclass(frozen=True)
 class FitSpec:
-    """One model to train: its id, boosting parameters and number of classes (None: as many as any fit has)."""
+    """One model to train: its id, boosting parameters and number of classes (None: as many as any fit has).
+
+    Fits with the same rows and classes can share them: ``rows_of`` names the fit whose rows are used (None: its own).
+    """
 
     fit_id: int
     learning_rate: float
     depth: int
     iterations: int
     classes: int | None = None
+    rows_of: int | None = None
+
+    @property
+    def source(self) -> int:
+        return self.fit_id if self.rows_of is None else self.rows_of
+
+
+def rows_of_each_fit(rows: DataFrame, fits: Sequence[FitSpec]) -> DataFrame:
+    """``rows`` once for every fit that uses them, under that fit's id."""
+    users = rows.sparkSession.createDataFrame([(f.source, f.fit_id) for f in fits], "_source int, _fit int")
+    return (rows.join(F.broadcast(users), F.col("fit_id") == F.col("_source"))
+            .withColumn("fit_id", F.col("_fit")).drop("_source", "_fit"))
 
 
 class _Tree(NamedTuple):
@@ -223,9 +240,9 @@ UNIT_SCHEMA = "fit_id int, y array<double>, features array<int>, bins array<int>
 
 
 def _units(data: DataFrame, borders: DataFrame, k: int, fits: Sequence[FitSpec]) -> DataFrame:
-    """Distinct feature vectors of each fit with class counts, non-zero bins and first scores.
+    """Distinct feature vectors with class counts, non-zero bins and the first scores of each fit that uses them.
 
-    These are zero for the classes of the fit. Classes that only other fits have start at minus infinity: their
+    Scores are zero for the classes of the fit. Classes that only other fits have start at minus infinity: their
     probability is zero, so they take no part in gradients and splits.
     """
     grouped = (data.groupBy("fit_id", "indices", "values", "label").agg(F.count(F.lit(1)).alias("_n"))
@@ -245,9 +262,12 @@ def _units(data: DataFrame, borders: DataFrame, k: int, fits: Sequence[FitSpec])
     none = F.array().cast("array<int>")
     fewer = [F.when(F.col("fit_id") == f.fit_id, F.lit(f.classes)) for f in fits if (f.classes or k) < k]
     own = F.coalesce(*fewer, F.lit(k))
+    users = Counter(f.source for f in fits)
+    shared = F.coalesce(*[F.when(F.col("fit_id") == source, F.lit(n)) for source, n in users.items() if n > 1], F.lit(1))
+    start = F.concat(F.array_repeat(F.lit(0.0), own), F.array_repeat(F.lit(float("-inf")), F.lit(k) - own))
     return cut_lineage(units.join(binned, "unit_id", "left").select(
         "fit_id", "y", F.coalesce("b.feature", none).alias("features"), F.coalesce("b.bin", none).alias("bins"),
-        F.concat(F.array_repeat(F.lit(0.0), own), F.array_repeat(F.lit(float("-inf")), F.lit(k) - own)).alias("scores")))
+        F.flatten(F.array_repeat(start, shared)).alias("scores")))
 
 
 @dataclass
@@ -278,16 +298,38 @@ class _Leaves:
         self.splits.append((-1, NO_SPLIT))
 
 
-class _Part:
-    """The units of one fit in an Arrow batch, as arrays."""
+# The fits that use the rows of each fit, in the order of their scores.
+Users = dict[int, list[int]]
+
+
+class _Rows:
+    """The units of one source in an Arrow batch, as arrays that its fits share."""
 
     def __init__(self, batch: pa.RecordBatch, rows: np.ndarray):
         part = batch.take(pa.array(rows))
-        self.n = len(part)
+        self.n, self.rows = len(part), rows
         self.y, self.scores = (part.column(i).flatten().to_numpy().reshape(self.n, -1) for i in (1, 4))
         self.owner = np.repeat(np.arange(self.n), part.column(2).value_lengths().to_numpy())
         self.features, self.bins = (part.column(i).flatten().to_numpy() for i in (2, 3))
 
+    @cached_property
+    def sides(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unit, feature and threshold of every split that puts a unit on the side away from zero."""
+        steps = np.abs(self.bins)
+        entry = np.repeat(np.arange(len(steps)), steps)
+        nth = np.arange(len(entry)) - np.repeat(np.cumsum(steps) - steps, steps)
+        return self.owner[entry], self.features[entry], np.where(self.bins[entry] > 0, nth, -1 - nth)
+
+
+class _Part:
+    """One fit's view of its units; ``place`` says which of their scores are the fit's."""
+
+    def __init__(self, units: _Rows, place: int):
+        self.units, self.y = units, units.y
+        k = self.y.shape[1]
+        self.columns = np.arange(place * k, place * k + k)
+        self.scores = units.scores[:, place * k:place * k + k]
+
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
         p = np.exp(self.scores - self.scores.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
@@ -295,20 +337,23 @@ class _Part:
         return self.y - n * p, n * p * (1 - p)
 
     def leaves(self, splits: list[tuple[int, int]]) -> np.ndarray:
-        leaf = np.zeros(self.n, dtype=np.int64)
+        units = self.units
+        leaf = np.zeros(units.n, dtype=np.int64)
         for feature, j in splits:
-            own = self.features == feature
-            value = np.zeros(self.n, dtype=np.int64)
-            value[self.owner[own]] = self.bins[own]
+            own = units.features == feature
+            value = np.zeros(units.n, dtype=np.int64)
+            value[units.owner[own]] = units.bins[own]
             leaf = leaf * 2 + (value > j)
         return leaf
 
 
-def _parts(batch: pa.RecordBatch, fits) -> Iterator[tuple[int, _Part]]:
+def _parts(batch: pa.RecordBatch, fits: Container[int], users: Users) -> Iterator[tuple[int, _Part]]:
     ids = batch.column(0).to_numpy()
-    for fit in np.unique(ids).tolist():
-        if fit in fits:
-            yield fit, _Part(batch, np.flatnonzero(ids == fit))
+    for source in np.unique(ids).tolist():
+        units = _Rows(batch, np.flatnonzero(ids == source))
+        for place, fit in enumerate(users.get(source, ())):
+            if fit in fits:
+                yield fit, _Part(units, place)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -316,12 +361,12 @@ def _lists(values: np.ndarray) -> pa.Array:
                                     pa.array(values.reshape(-1)))
 
 
-def _totals(fits: set[int]):
+def _totals(fits: set[int], users: Users):
     """Gradient and hessian sums of each task's units per fit, in one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
-            for fit, part in _parts(batch, fits):
+            for fit, part in _parts(batch, fits, users):
                 held[fit] = held.get(fit, 0) + np.stack([x.sum(axis=0) for x in part.gradients()])
         for fit, sums in held.items():
             yield pa.RecordBatch.from_arrays([pa.array([fit], type=pa.int32()), _lists(sums[:1]), _lists(sums[1:])],
@@ -366,7 +411,7 @@ class _Sums(NamedTuple):
 SUM_SCHEMA = "fit_id int, feature int, leaf long, j int, g array<double>, h array<double>, task int"
 
 
-def _side_sums(splits: dict[int, list[tuple[int, int]]]):
+def _side_sums(splits: dict[int, list[tuple[int, int]]], users: Users):
     """Gradient sums of each task's units per fit, leaf, feature and threshold.
 
     The sums of all batches of a task are added up before they leave it, so what is shuffled does not grow with
@@ -375,15 +420,11 @@ def _side_sums(splits: dict[int, list[tuple[int, int]]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, _Sums] = {}
         for batch in batches:
-            for fit, part in _parts(batch, splits):
-                steps = np.abs(part.bins)
-                entry = np.repeat(np.arange(len(steps)), steps)
-                if not len(entry):
+            for fit, part in _parts(batch, splits, users):
+                owner, feature, j = part.units.sides
+                if not len(owner):
                     continue
-                nth = np.arange(len(entry)) - np.repeat(np.cumsum(steps) - steps, steps)
-                j = np.where(part.bins[entry] > 0, nth, -1 - nth)
-                owner = part.owner[entry]
-                keys = np.stack([part.features[entry], j, part.leaves(splits[fit])[owner]])
+                keys = np.stack([feature, j, part.leaves(splits[fit])[owner]])
                 own = _Sums.add([_Sums(keys, *(x[owner] for x in part.gradients()))])
                 held[fit] = _Sums.add([held[fit], own]) if fit in held else own
         for fit, sums in held.items():
@@ -416,17 +457,17 @@ def _best_split(growing: dict[int, _Leaves], l2: float):
     return run
 
 
-def _advance(grown: dict[int, _Leaves], values: dict[int, np.ndarray]):
+def _advance(grown: dict[int, _Leaves], values: dict[int, np.ndarray], users: Users):
     """Add the new trees' leaf values to the scores."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            scores = batch.column(4).flatten().to_numpy().reshape(len(batch), -1).copy() if len(batch) else None
-            for fit, part in _parts(batch, grown):
+            scores = batch.column(4).flatten().to_numpy().copy()
+            first = np.concatenate([[0], np.cumsum(batch.column(4).value_lengths().to_numpy())]).astype(np.int32)
+            for fit, part in _parts(batch, grown, users):
                 at = np.searchsorted(grown[fit].ids, part.leaves(grown[fit].splits))
-                scores[ids == fit] += values[fit][np.minimum(at, len(values[fit]) - 1)]
-            if scores is not None:
-                yield pa.RecordBatch.from_arrays([*batch.columns[:4], _lists(scores)], batch.schema.names)
+                scores[first[part.units.rows][:, None] + part.columns] += values[fit][np.minimum(at, len(values[fit]) - 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.ListArray.from_arrays(pa.array(first), pa.array(scores))],
+                                             batch.schema.names)
     return run
 
 
@@ -435,9 +476,9 @@ def _resolve_thresholds(spark: SparkSession, tree_rows: list[tuple], borders: Da
 
     The split table has one row per fit, iteration and level.
     """
-    split_schema = "fit_id int, iteration int, level int, feature int, j int"
+    split_schema = "fit_id int, source int, iteration int, level int, feature int, j int"
     sp = spark.createDataFrame(tree_rows, split_schema)
-    resolved = (sp.join(borders, ["fit_id", "feature"], "left")
+    resolved = (sp.join(borders.withColumnRenamed("fit_id", "source"), ["source", "feature"], "left")
                 .withColumn("threshold", F.when(F.col("feature") < 0, F.lit(float("inf")))
                             .otherwise(F.element_at("borders", F.col("j") + F.col("zero_bin") + 1))))
     return cut_lineage(
@@ -456,7 +497,7 @@ TASKS_AT_ONCE = 64
 
 def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float = 3.0,
           bins: int = 16) -> Forest:
-    """Train every fit of ``fits`` on its rows of ``data``.
+    """Train every fit of ``fits`` on its rows of ``data``. Rows that several fits share are given and kept once.
 
     ``data``: ``fit_id INT, indices ARRAY<INT>, values ARRAY<DOUBLE>, label INT``
     (label in ``0 .. num_classes - 1``, or below the fit's own number of classes). ``bins`` bounds the number of value ranges
@@ -465,11 +506,14 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
     spark = data.sparkSession
     borders = cut_lineage(_borders(data, bins))
     units = _units(data, borders, num_classes, fits)
+    users: Users = {}
+    for f in fits:
+        users.setdefault(f.source, []).append(f.fit_id)
     tree_rows: list[tuple] = []
     leaf_rows: list[tuple[int, int, np.ndarray, np.ndarray]] = []
     for it in range(max((f.iterations for f in fits), default=0)):
         active = {f.fit_id: f for f in fits if f.iterations > it}
-        roots = (units.mapInArrow(_totals(set(active)), "fit_id int, g array<double>, h array<double>").groupBy("fit_id")
+        roots = (units.mapInArrow(_totals(set(active), users), "fit_id int, g array<double>, h array<double>").groupBy("fit_id")
                  .applyInArrow(_add_totals, "fit_id int, g array<double>, h array<double>, tasks long").collect())
         growing = {r.fit_id: _Leaves([], np.zeros(1, dtype=np.int64), np.array([r.g]), np.array([r.h])) for r in roots}
         tasks = max((r.tasks for r in roots), default=0)
@@ -479,7 +523,7 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
             found: dict[int, tuple] = {}
             if open_fits:
                 now = {fid: growing[fid] for fid in open_fits}
-                sums, left = units.mapInArrow(_side_sums({fid: t.splits for fid, t in now.items()}), SUM_SCHEMA), tasks
+                sums, left = units.mapInArrow(_side_sums({fid: t.splits for fid, t in now.items()}, users), SUM_SCHEMA), tasks
                 part = F.pmod("feature", F.lit(FEATURE_GROUPS)).alias("part")
                 while left > TASKS_AT_ONCE:
                     left = -(-left // TASKS_AT_ONCE)
@@ -505,10 +549,10 @@ def train(data: DataFrame, fits: Sequence[FitSpec], num_classes: int, l2: float
         for fid, leaf_values in values.items():
             leaf_values[:, active[fid].classes or num_classes:] = -np.inf
         for fid, tree in growing.items():
-            tree_rows += [(fid, it, level, f, j) for level, (f, j) in enumerate(tree.splits)]
+            tree_rows += [(fid, active[fid].source, it, level, f, j) for level, (f, j) in enumerate(tree.splits)]
             leaf_rows.append((fid, it, tree.ids, values[fid]))
         if any(f.iterations > it + 1 for f in fits):
-            units = cut_lineage(units.mapInArrow(_advance(growing, values), UNIT_SCHEMA))
+            units = cut_lineage(units.mapInArrow(_advance(growing, values, users), UNIT_SCHEMA))
     trees = _resolve_thresholds(spark, tree_rows, borders)
     return Forest(num_classes, trees, _leaf_frame(spark, leaf_rows))
 

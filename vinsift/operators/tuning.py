@@ -51,12 +51,19 @@ def _spec_frame(spark, specs: list[tuple]) -> DataFrame:
                "depth int, iterations int")
 
 
+def _inner_fits(specs: Sequence[tuple], classes: int | None = None) -> list[B.FitSpec]:
+    first: dict[tuple, int] = {}
+    return [B.FitSpec(fid, rate, depth, iterations, classes, first.setdefault((outer, inner, vectorizer), fid))
+            for fid, outer, inner, vectorizer, rate, depth, iterations in specs]
+
+
 def _grid_data(rows: DataFrame, candidates: Sequence[Candidate], k: int, seed: int, label: str,
                first_fit_id: int = 0, vectorizers: Mapping[str, TextVectorizer] = VECTORIZERS) -> tuple[DataFrame, list[tuple]]:
-    """Training and validation rows of every inner fit, and the fit specs.
+    """Training and validation rows of the inner fits, and the fit specs.
 
     Returns ``fit_id, row_id, indices, values, label, is_valid`` and specs
-    ``(fit_id, outer_fold, inner_fold, vectorizer, learning_rate, depth, iterations)``.
+    ``(fit_id, outer_fold, inner_fold, vectorizer, learning_rate, depth, iterations)``. Fits that differ in
+    boosting parameters only share the rows of the first of them.
     """
     spark = rows.sparkSession
     nf = nested_folds(rows, label, k, k, seed)
@@ -69,7 +76,7 @@ def _grid_data(rows: DataFrame, candidates: Sequence[Candidate], k: int, seed: i
             for c in candidates:
                 specs.append((fid, o, i, c.vectorizer, c.learning_rate, c.depth, c.iterations))
                 fid += 1
-    spec = _spec_frame(spark, specs)
+    spec = _spec_frame(spark, [s for s, f in zip(specs, _inner_fits(specs)) if f.source == f.fit_id])
     keys = ["outer_fold", "heldout", "row_id"]
     feats = None
     for kind in sorted({c.vectorizer for c in candidates}):
@@ -118,8 +125,7 @@ def _train_and_score(data: DataFrame, fits: list[B.FitSpec], num_classes: int, c
     data = cut_lineage(data)
     forest = B.train(data.where(~F.col("is_valid")).drop("is_valid"), fits, num_classes, config.l2, config.bins)
     valid = data.where(F.col("is_valid"))
-    pred = forest.predict(valid.select("fit_id", "row_id", "indices", "values"), ["row_id"])
-    acc = B.accuracy(pred.join(valid.select("fit_id", "row_id", "label"), ["fit_id", "row_id"]))
+    acc = B.accuracy(forest.predict(B.rows_of_each_fit(valid, fits), ["label"]))
     return forest, {r["fit_id"]: float(r["accuracy"]) for r in acc.collect()}
 
 
@@ -137,8 +143,7 @@ def grid_search(rows: DataFrame, num_classes: int, config: TuningConfig) -> Data
     in one batch.
     """
     data, specs = _grid_data(rows, config.candidates, config.folds, config.seed, config.label)
-    fits = [B.FitSpec(s[0], s[4], s[5], s[6]) for s in specs]
-    _, acc = _train_and_score(data, fits, num_classes, config)
+    _, acc = _train_and_score(data, _inner_fits(specs), num_classes, config)
     return _inner_frame(rows.sparkSession, specs, acc)
 
 
@@ -180,7 +185,7 @@ def nested_cv_together(problems: Sequence[Problem], config: TuningConfig, refit:
     for p in problems:
         data, specs = _grid_data(p.rows, cands, k, seed, p.label, len(fits), vectorizers)
         parts.append(data)
-        fits += [B.FitSpec(s[0], s[4], s[5], s[6], len(p.classes)) for s in specs]
+        fits += _inner_fits(specs, len(p.classes))
         inner_specs.append(specs)
     if len(cands) == 1:
         best = [{o: cands[0] for o in range(1, k + 1)} for _ in problems]
