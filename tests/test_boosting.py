@@ -138,3 +138,13 @@ def test_fits_that_share_rows_equal_fits_with_their_own(spark):
     want = B.train(copies, [B.FitSpec(f.fit_id, f.learning_rate, f.depth, f.iterations) for f in shared], 3).scores(copies, keys).collect()
     assert sorted((r.fit_id, r.row_id, [round(s, 9) for s in r.scores]) for r in got) == \
         sorted((r.fit_id, r.row_id, [round(s, 9) for s in r.scores]) for r in want)
+
+
+def test_certain_leaves_keep_their_rows(spark):
+    # Made-up rows: large steps make the model so sure of feature 5 that its hessian vanishes, while others stay mixed.
+    counts = [([5], 0, 10), ([], 0, 5), ([], 1, 6), ([4], 0, 8), ([4], 1, 2)]
+    data = spark.createDataFrame([(0, f, [1.0] * len(f), label) for f, label, n in counts for _ in range(n)],
+                                 "fit_id int, indices array<int>, values array<double>, label int")
+    forest = B.train(data, [B.FitSpec(0, 60.0, 2, 3)], 2)
+    asked = data.distinct().where("array_contains(indices, 5)").withColumn("row_id", F.lit(1))
+    assert [r.prediction for r in forest.predict(asked, ["row_id"]).collect()] == [0]
