@@ -40,3 +40,15 @@ def test_population_std_and_plurality_tie(spark):
     assert S.vote_params(outer).first().depth == 8
     third = spark.createDataFrame(rows + [("r1", "e", "model", 3, "Bigrams", 0.15, 10, 700, 0.7, t)], schema)
     assert S.vote_params(third).first().depth == 10
+
+
+def test_history_has_one_file_per_run(spark, tmp_path):
+    # Made-up scores of two runs, whose folds lie in different partitions.
+    rows = [(run, "e", "model", fold, "Bigrams", 0.1, 8, 10, 0.5 + fold / 10, dt.datetime(2024, 1, 1))
+            for fold in range(1, 5) for run in ("a", "b")]
+    outer = spark.createDataFrame(rows, "run_id string, experiment string, label string, outer_fold int, vectorizer string, "
+                                        "learning_rate double, depth int, iterations int, accuracy double, finished_at timestamp")
+    P.record_runs(outer.repartition(4, "outer_fold"), str(tmp_path))
+    for table, rows_per_run in (("folds", 4), ("runs", 1)):
+        assert len(list((tmp_path / table).rglob("*.parquet"))) == 2
+        assert spark.read.parquet(str(tmp_path / table)).count() == 2 * rows_per_run

@@ -44,10 +44,19 @@ def record_runs(outer: DataFrame, history_dir: str) -> None:
     to ``<history>/runs``, both partitioned by ``experiment, run_id``. A run
     counts as recorded once its summary exists, so the summary is written last.
     """
-    (outer.where(F.col("finished_at").isNotNull())
-     .write.mode("append").partitionBy("experiment", "run_id").parquet(f"{history_dir}/folds"))
-    S.run_summary(outer).write.mode("append").partitionBy("experiment", "run_id").parquet(
-        f"{history_dir}/runs")
+    _append_by_run(outer.where(F.col("finished_at").isNotNull()), f"{history_dir}/folds")
+    _append_by_run(S.run_summary(outer), f"{history_dir}/runs")
+
+
+def _append_by_run(rows: DataFrame, path: str) -> None:
+    """Append rows in one file per run.
+
+    Nearly all the time goes into creating files. The number of tasks is given, as the few bytes would otherwise end
+    up in one task, and tasks put their files in place themselves instead of leaving that to the driver.
+    """
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    (rows.repartition(tasks, "run_id").write.mode("append").partitionBy("experiment", "run_id")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
 
 
 def recorded_runs(spark: SparkSession, history_dir: str) -> DataFrame:
