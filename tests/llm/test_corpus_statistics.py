@@ -6,11 +6,13 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vinsift.llm import collocations, divergence, packing, sharding
+from vinsift.llm import collocations, divergence, language_model, packing, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, name string, n long, value int, share int"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -201,3 +203,10 @@ def test_shards_of_large_tables_do_not_overflow(spark, rows):
     got = spark.createDataFrame([(p,) for p in places], "place long").selectExpr("place", shard, slot).collect()
     for place, s, n in got:
         assert (s, n) == ((place - 1) * 40 // rows, place - 1 + (-((place - 1) * 40 // rows * rows) // 40))
+
+
+def test_chunks_of_texts_stay_small(monkeypatch):
+    monkeypatch.setattr(language_model.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([False]), pa.array(["a b " * 50_000])], ["id", "held_out", "text"])
+    sizes = [chunk["n_tokens"][0].as_py() for chunk in language_model._gather(iter([batch] * 10))]
+    assert sum(sizes) == 10 * 100_001 and max(sizes) < 700_000

@@ -32,7 +32,7 @@ from vinsift.sources.tables import read_table
 
 FREQUENT_WORDS = 500_000        # words whose exact counts go to all workers: 16 bytes each
 BITS_PER_LEVEL, PROBES = 32, 5   # one n-gram in thousands is read too high; segments stay where they are built
-CHUNK_TOKENS = 1 << 20          # tokens after which a chunk of texts is full
+CHUNK_TOKENS = 1 << 19          # tokens after which a chunk of texts is full; a task's memory grows with it
 SEGMENT_TOKENS = 1 << 21        # n-grams for each separately built segment of the filter, repeats included
 LEAST_BITS = 6                  # 64 segments at least, so that small inputs are spread too
 BIGRAM_WEIGHT = 0.5
@@ -249,7 +249,8 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
                          F.col(text_col).alias("text"))
     kind = dict(source.dtypes)["id"]
     chunks = stored(source.mapInArrow(_gather, f"chunk long, n_tokens long, ids array<{kind}>, held_out array<boolean>, "
-                                               "sizes binary, words binary, place binary"), "text-chunks")
+                                               "sizes binary, words binary, place binary"), "text-chunks",
+                    compression="zstd")     # word numbers repeat in no order: only entropy coding shrinks them
     vocabulary = stored(chunks.mapInArrow(_count_words, "word long, n long").groupBy("word")
                         .agg(F.sum("n").alias("n")), "vocabulary")
     sent = spark.sparkContext.broadcast(model := _learn(vocabulary))

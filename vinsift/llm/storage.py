@@ -10,13 +10,14 @@ from vinsift.session import fresh_workspace
 BROADCAST_BYTES = 32 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder of the workspace and read it back.
 
-    Like a checkpoint, this cuts the lineage; in addition the planner learns the size.
+    Like a checkpoint, this cuts the lineage; in addition the planner learns the size. ``options`` are
+    those of the Parquet writer.
     """
     path = fresh_workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
