@@ -26,6 +26,8 @@ from vinsift.streaming import scoring as SS
 from vinsift.streaming import validation as SV
 from vinsift.streaming.common import run_until_done, table_stream
 
+ONE_FILE = 1    # byte per micro-batch: every file gets its own
+
 
 def _stage(input_dir: str, name: str, order: str, pieces: int, redeliver: int = 0) -> tuple[str, list]:
     """Split a table into arrival-ordered files; the last file repeats ``redeliver`` early rows."""
@@ -49,9 +51,9 @@ def test_stream_ingest_equals_batch(spark, odd):
     root, parts = _stage(odd, "raw_uploads", "arrived_at", 4, redeliver=40)
     out = tempfile.mkdtemp(prefix="run-out-")
     _drop(root, "raw_uploads", parts, range(2))
-    run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), out))
+    run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads", ONE_FILE), out))
     _drop(root, "raw_uploads", parts, range(2, 4))  # more data lands while the job is stopped
-    run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), out))
+    run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads", ONE_FILE), out))
     got = rows_of(SI.raw_zone(spark, out))
     assert got == rows_of(ingest.ingest_uploads(spark, odd))
     assert rows_of(SI.quarantine(spark, out)) == rows_of(ingest.upload_quarantine(spark, odd))
@@ -62,15 +64,31 @@ def test_incremental_validation_equals_batch(spark, odd):
     root, parts = _stage(odd, "vin_observations", "loaded_at", 3)
     out = tempfile.mkdtemp(prefix="run-out-")
     _drop(root, "vin_observations", parts, range(1))
-    run_until_done(SV.start(spark, table_stream(spark, root, "vin_observations"), out))
+    run_until_done(SV.start(spark, table_stream(spark, root, "vin_observations", ONE_FILE), out))
     first = SV.current_verdicts(spark, out)
     bad = first.where("verdict = 'bad'").select("label", "row_id")
     good = first.where("verdict = 'good'").select("label", "row_id")
     assert bad.join(good, ["label", "row_id"]).count() == 0
     _drop(root, "vin_observations", parts, range(1, 3))
-    run_until_done(SV.start(spark, table_stream(spark, root, "vin_observations"), out))
+    run_until_done(SV.start(spark, table_stream(spark, root, "vin_observations", ONE_FILE), out))
     got = rows_of(SV.current_verdicts(spark, out).select("label", "row_id", "verdict"))
     assert got == rows_of(cleaning.validate_labels(spark, odd))
+    report = SV.conflict_reports(spark, out).select("label", "vin", "value_set", "n_values", "rows")
+    assert rows_of(report) == rows_of(cleaning.conflict_report(spark, odd))
+
+
+def test_validation_costs_a_batch_only_its_own_rows(spark):
+    """Made-up observations of one VIN in four deliveries; what a batch writes does not grow."""
+    root, out = tempfile.mkdtemp(prefix="run-made-up-"), tempfile.mkdtemp(prefix="run-out-")
+    for i in range(4):
+        (spark.createDataFrame([(10 * i + n, "V1", "Veltra", f"A{i}", 2000 + n, None, "feed", None) for n in range(5)],
+                               T.DDL["vin_observations"]).coalesce(1)
+         .write.mode("append").parquet(f"{root}/vin_observations.parquet"))
+    run_until_done(SV.start(spark, table_stream(spark, root, "vin_observations", ONE_FILE), out))
+    written = [sum(pq.read_metadata(os.path.join(folder, f)).num_rows for f in files if f.endswith(".parquet"))
+               for folder, _, files in os.walk(out) if "batch=" in folder]
+    assert written == [5] * 4
+    assert SV.quarantined_table(spark, out, "model").count() == 20
 
 
 def _tiny_model(spark, input_dir) -> VinModel:
@@ -90,9 +108,9 @@ def test_stream_scoring_equals_batch(spark, odd):
     root, parts = _stage(odd, "scoring_requests", "received_at", 3, redeliver=25)
     out = tempfile.mkdtemp(prefix="run-out-")
     _drop(root, "scoring_requests", parts, range(2))
-    run_until_done(SS.start(spark, table_stream(spark, root, "scoring_requests"), model, out))
+    run_until_done(SS.start(spark, table_stream(spark, root, "scoring_requests", ONE_FILE), model, out))
     _drop(root, "scoring_requests", parts, range(2, 3))
-    run_until_done(SS.start(spark, table_stream(spark, root, "scoring_requests"), model, out))
+    run_until_done(SS.start(spark, table_stream(spark, root, "scoring_requests", ONE_FILE), model, out))
     got = rows_of(SS.responses(spark, out).drop("responded_at"))
     want = rows_of(score_validated(R.validate(R.distinct_requests(T.requests(spark, odd))), model))
     assert got == want
@@ -113,7 +131,7 @@ def test_late_conflicts_models_and_headers_change_earlier_labels(spark):
     for i, (lines, want) in enumerate(deliveries):
         (spark.createDataFrame([(*x, None) for x in lines], schema).coalesce(1)
          .write.mode("append").parquet(f"{root}/raw_uploads.parquet"))
-        run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), ingested))
+        run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads", ONE_FILE), ingested))
         run_until_done(SL.start(spark, ingested, out))
         assert set(map(tuple, SL.current_labels(spark, out, None).collect())) == want, i
     assert [tuple(r) for r in SI.quarantine(spark, ingested).collect()] == [("c", 4, "A5", "field_count")]
@@ -126,7 +144,7 @@ def test_training_labels_in_pieces_equal_batch(spark, small):
     ingested, out = tempfile.mkdtemp(prefix="run-in-"), tempfile.mkdtemp(prefix="run-out-")
     for idx in (range(0, 2), range(2, 5), range(5, 6)):
         _drop(root, "raw_uploads", parts, idx)
-        run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), ingested))
+        run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads", ONE_FILE), ingested))
         run_until_done(SL.start(spark, ingested, out))
     assert_same(SL.current_labels(spark, out, T.aliases(spark, small)), small, SL.STREAM_TRAINING_LABELS_SQL)
     assert rows_of(SI.quarantine(spark, ingested)) == rows_of(ingest.upload_quarantine(spark, small))

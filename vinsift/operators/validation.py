@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from vinsift.config import KEY, LABELS
 
 
-def label_values(df: DataFrame, labels: Sequence[str] = LABELS, key: str = KEY) -> DataFrame:
-    """Long form ``(label, key, value)`` of every non-null label of a non-null key.
+def label_values(df: DataFrame, labels: Sequence[str] = LABELS, key: str = KEY, carry: Sequence[str] = ()) -> DataFrame:
+    """Long form ``(label, key, value)`` of every non-null label of a non-null key, with the columns ``carry``.
 
     Values are text; integer labels such as ``year`` are shown as decimal text.
     """
@@ -29,27 +29,28 @@ def label_values(df: DataFrame, labels: Sequence[str] = LABELS, key: str = KEY)
              for lab in labels]
     return (
         df.where(F.col(key).isNotNull())
-        .select(F.col(key), F.explode(F.array(*pairs)).alias("p"))
-        .select(F.col("p.label").alias("label"), F.col(key), F.col("p.value").alias("value"))
+        .select(F.col(key), *carry, F.explode(F.array(*pairs)).alias("p"))
+        .select(F.col("p.label").alias("label"), F.col(key), F.col("p.value").alias("value"), *carry)
         .where(F.col("value").isNotNull())
     )
 
 
 def conflict_report(df: DataFrame, labels: Sequence[str] = LABELS, key: str = KEY,
-                    extra_aggs: dict | None = None) -> DataFrame:
+                    extra_aggs: dict | None = None, copies: str | None = None) -> DataFrame:
     """One row per label and conflicting key.
 
     Columns: ``label, key, value_set`` (distinct values sorted by code point),
     ``n_values`` and ``rows`` (rows with a non-null value of the label), plus
     any caller-supplied aggregates, given as ``{name: aggregate Column}``
-    over the columns ``label``, key and ``value``.
+    over the columns ``label``, key and ``value``. If column ``copies`` is named, each
+    row stands for so many.
     """
     extra = extra_aggs or {}
     return (
-        label_values(df, labels, key)
+        label_values(df, labels, key, [copies] if copies else [])
         .groupBy("label", key)
         .agg(F.array_sort(F.collect_set("value")).alias("value_set"),
-             F.count("value").alias("rows"),
+             (F.sum(copies) if copies else F.count("value")).alias("rows"),
              *[agg.alias(name) for name, agg in extra.items()])
         .withColumn("n_values", F.size("value_set"))
         .where(F.col("n_values") >= 2)
