@@ -91,6 +91,16 @@ def test_validation_costs_a_batch_only_its_own_rows(spark):
     assert SV.quarantined_table(spark, out, "model").count() == 20
 
 
+def test_small_files_share_a_micro_batch(spark):
+    """Made-up landing lines in eight files."""
+    root, out = tempfile.mkdtemp(prefix="run-made-up-"), tempfile.mkdtemp(prefix="run-out-")
+    lines = [(f"f{i}", n, text, None) for i in range(8) for n, text in ((1, "vin,model"), (2, f"V{i},A4"))]
+    spark.createDataFrame(lines, T.DDL["raw_uploads"]).repartition(8).write.parquet(f"{root}/raw_uploads.parquet")
+    run_until_done(SI.start(spark, table_stream(spark, root, "raw_uploads"), out))
+    assert len([n for n in os.listdir(f"{out}/_checkpoint/commits") if n.isdigit()]) == 1
+    assert SI.raw_zone(spark, out).count() == 8
+
+
 def _tiny_model(spark, input_dir) -> VinModel:
     labels_df = cleaning.training_labels(spark, input_dir)
     cls = cleaning.classes(labels_df)

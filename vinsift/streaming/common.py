@@ -9,15 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vinsift.sources import fs
 from vinsift.sources.tables import DDL
 
+# Size of the new files that one micro-batch takes.
+BATCH_BYTES = 256 << 20
 
-def table_stream(spark: SparkSession, input_dir: str, name: str, max_files: int = 1) -> DataFrame:
+
+def table_stream(spark: SparkSession, input_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the Parquet files of one input table as a stream of new files.
 
     The table lives at ``<input_dir>/<name>.parquet`` (a file, or a folder of
-    files that grows as data lands).
+    files that grows as data lands). A micro-batch takes ``max_bytes`` of new files, or
+    one larger file, so many small files do not cost a micro-batch each.
     """
     path = f"{input_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(DDL[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(DDL[name]).option("maxBytesPerTrigger", max_bytes)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(input_dir)
