@@ -210,3 +210,14 @@ def test_chunks_of_texts_stay_small(monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([False]), pa.array(["a b " * 50_000])], ["id", "held_out", "text"])
     sizes = [chunk["n_tokens"][0].as_py() for chunk in language_model._gather(iter([batch] * 10))]
     assert sum(sizes) == 10 * 100_001 and max(sizes) < 700_000
+
+
+def test_counts_and_word_numbers_take_few_bytes():
+    numbers = np.array([0, 1, 255, 256, 70_000, 2 ** 32 - 1])
+    packed = np.frombuffer(language_model._by_byte(numbers).tobytes(), dtype=np.uint8)
+    assert language_model._from_bytes(packed).tolist() == numbers.tolist()
+    low = np.arange(3, dtype=np.uint32)
+    table = pa.table({"chunk": [1, 2, 3], "segment": [0] * 3, "ngrams": [low.tobytes()] * 3,
+                      "counts": [language_model._small(np.array(n)) for n in ([1, 0, 2], [1, 0, 300], [0, 0, 70_000])]})
+    assert [len(x) for x in table["counts"].to_pylist()] == [3, 6, 12]
+    assert [list(x) for x in language_model._answer(table)["levels"].to_pylist()] == [[2, 0, 17]] * 3

@@ -58,6 +58,15 @@ def _unigrams(values: np.ndarray) -> np.ndarray:
     return tokens.mix(values ^ _U(0x1D8E4E27C47D124F))
 
 
+def _by_byte(numbers: np.ndarray) -> np.ndarray:
+    """The lowest bytes of all numbers below 2**32, then the next ones: high bytes repeat, so they take little space."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+
+
+def _from_bytes(data: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(4, -1).T).view(np.uint32).reshape(-1)
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk: ids and conditions of its texts, its distinct words, and the word number of every token."""
     task, made = TaskContext.get().partitionId(), 0
@@ -70,7 +79,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array([(task << 20) + made]), pa.array([len(place)]),
              *(pa.ListArray.from_arrays(ends, pa.concat_arrays([part.column(i) for part, _ in held])) for i in (0, 1)),
-             *(pa.array([x.tobytes()], type=pa.binary()) for x in (sizes, words, place.astype(np.uint32)))],
+             *(pa.array([x.tobytes()], type=pa.binary()) for x in (sizes, words, _by_byte(place)))],
             ["chunk", "n_tokens", "ids", "held_out", "sizes", "words", "place"])
 
     for batch in batches:
@@ -94,12 +103,12 @@ class Chunk(NamedTuple):
 
 
 def _chunks(table: pa.RecordBatch | pa.Table) -> Iterator[Chunk]:
-    """The chunks one by one, as views of the Arrow data."""
+    """The chunks one by one."""
     for i in range(len(table)):
         words, place, sizes = (np.frombuffer(table[c][i].as_buffer(), dtype=t)
-                               for c, t in (("words", _U), ("place", np.uint32), ("sizes", np.int64)))
+                               for c, t in (("words", _U), ("place", np.uint8), ("sizes", np.int64)))
         held = table["held_out"][i].values.to_numpy(zero_copy_only=False)
-        yield Chunk(words, place, sizes, np.repeat(~held, sizes))
+        yield Chunk(words, _from_bytes(place), sizes, np.repeat(~held, sizes))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,22 +126,30 @@ def _ngrams(c: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.argsort(keys, kind="stable"), at
 
 
+def _small(counts: np.ndarray) -> bytes:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()
+
+
 def _send(bits: int):
-    """One row per chunk and filter segment: the n-grams' next 32 hash bits and their counts in training, packed."""
+    """One row per chunk and filter segment: the n-grams' next 32 hash bits and their counts in training, packed.
+
+    Counts take as few bytes as the largest one in the row needs, mostly a single one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, c in zip(batch["chunk"].to_pylist(), _chunks(batch)):
                 keys, order, at = _ngrams(c)
                 counts = np.concatenate([np.bincount(c.place[c.trained], minlength=len(c.words)),
                                          np.bincount(at[c.trained], minlength=len(keys) - len(c.words))])
-                keys, counts = keys[order], counts[order].astype(np.uint32)
+                keys, counts = keys[order], counts[order]
                 segment = (keys >> _U(64 - bits)).astype(np.int64)
                 low = (keys << _U(bits) >> _U(32)).astype(np.uint32)
                 edges = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1, [len(keys)]])
                 spans = list(zip(edges[:-1], edges[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(segment[edges[:-1]]), pa.array([name] * len(spans), type=pa.int64()),
-                     *(pa.array([x[a:b].tobytes() for a, b in spans], type=pa.binary()) for x in (low, counts))],
+                     pa.array([low[a:b].tobytes() for a, b in spans], type=pa.binary()),
+                     pa.array([_small(counts[a:b]) for a, b in spans], type=pa.binary())],
                     ["segment", "chunk", "ngrams", "counts"])
     return run
 
@@ -175,7 +192,8 @@ def _answer(table: pa.Table) -> pa.Table:
     sent = table["ngrams"].to_pylist()
     low, place = np.unique(np.frombuffer(b"".join(sent), dtype=np.uint32), return_inverse=True)
     low = low.astype(_U)
-    counts = np.bincount(place, weights=np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32))
+    seen = [np.frombuffer(n, dtype=f"u{4 * len(n) // len(x)}") for n, x in zip(table["counts"].to_pylist(), sent)]
+    counts = np.bincount(place, weights=np.concatenate(seen))
     levels = _levels(_build(low, counts), low)[place].tobytes()
     ends = np.cumsum([0] + [len(x) // 4 for x in sent])
     return pa.table({"chunk": table["chunk"], "segment": table["segment"],
