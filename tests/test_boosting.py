@@ -148,3 +148,32 @@ def test_certain_leaves_keep_their_rows(spark):
     forest = B.train(data, [B.FitSpec(0, 60.0, 2, 3)], 2)
     asked = data.distinct().where("array_contains(indices, 5)").withColumn("row_id", F.lit(1))
     assert [r.prediction for r in forest.predict(asked, ["row_id"]).collect()] == [0]
+
+
+def test_counted_rows_equal_repeated_rows(spark):
+    data = _toy(spark).withColumn("is_valid", F.col("label") == 1)
+    data = data.unionByName(data.where("label = 2"))
+    counted = data.groupBy("fit_id", "indices", "values", "label", "is_valid").agg(F.count("*").alias("n"), F.min("row_id").alias("row_id"))
+    assert counted.count() < data.count()
+    found = []
+    for rows in (data, counted):
+        forest = B.train(rows, [B.FitSpec(0, 0.5, 2, 3)], 3)
+        accuracy = B.accuracy(forest.predict(rows, [c for c in ("label", "n") if c in rows.columns])).first().accuracy
+        curves = [[round(x, 9) for x in r] for r in forest.curves(rows).orderBy("iteration").collect()]
+        found.append(([r.splits for r in forest.trees.orderBy("iteration").collect()], accuracy, curves))
+    assert found[0] == found[1]
+
+
+def test_borders_are_quantiles_of_all_rows(spark):
+    # Made-up values: of 100 rows, 70 have 1.0, and the others have values of their own.
+    values = [1.0] * 70 + [2.0 + i for i in range(30)]
+    data = spark.createDataFrame([(0, [5], [v], 0) for v in values], "fit_id int, indices array<int>, values array<double>, label int")
+    [r] = B._borders(B._counted(data), 10).collect()
+    assert (r.feature, r.borders, r.zero_bin) == (5, [0.0, 1.0, 11.0, 21.0], 0)
+
+
+def test_all_cores_share_the_units_of_small_fits(spark):
+    data = _toy(spark)
+    data = B._counted(data.unionByName(data.withColumn("values", F.transform("values", lambda v: v + F.col("row_id")))))
+    units = B._units(data, B._borders(data, 16), 3, [B.FitSpec(0, 0.5, 2, 3)])
+    assert units.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism

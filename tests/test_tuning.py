@@ -36,6 +36,18 @@ def test_inner_fits_never_see_outer_validation_rows(spark, small):
     assert used.count() > 0 and used.where("own_fold = outer_fold").count() == 0
 
 
+def test_vectors_do_not_grow_with_equal_rows(spark, small):
+    """Ten times as many vehicles with the same texts and labels give ten times the counts, not ten times the vectors."""
+    rows, _ = TR.training_rows(spark, small)
+    more = rows.withColumn("row_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("row_id") * 10 + i)))
+    (data, _), (outer, _, _) = TU._grid_data(more, ONE.candidates, 2, 1, "model"), TU._outer_data(
+        more, {1: ONE.candidates[0], 2: ONE.candidates[0]}, None, 2, 1, "model", 4)
+    texts, n = rows.select("vehicle_attrs", "model").distinct().count(), more.count()
+    # Every row takes part in two fits of each kind, and a text is in up to four folds of the inner ones, two of the outer.
+    for part, folds in ((data, 4), (outer, 2)):
+        assert part.agg(F.sum("n")).first()[0] == 2 * n and part.count() <= 2 * folds * texts
+
+
 def test_each_outer_fold_uses_its_best_inner_candidate(spark, small):
     rows, names = TR.training_rows(spark, small)
     result = TU.nested_cv(rows, names, SEVERAL, refit=True)
