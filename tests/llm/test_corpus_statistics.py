@@ -221,3 +221,20 @@ def test_counts_and_word_numbers_take_few_bytes():
                       "counts": [language_model._small(np.array(n)) for n in ([1, 0, 2], [1, 0, 300], [0, 0, 70_000])]})
     assert [len(x) for x in table["counts"].to_pylist()] == [3, 6, 12]
     assert [list(x) for x in language_model._answer(table)["levels"].to_pylist()] == [[2, 0, 17]] * 3
+
+
+def test_automata_grow_with_the_words_and_not_with_their_square():
+    def automata(words):
+        block, share = collocations.grown_sizes(words, collocations.BLOCK_WORDS, collocations.SHARE_WORDS)
+        return words / block * words / share
+
+    assert automata(1 << 31) <= 16.1 * automata(1 << 27)
+
+
+def test_an_automaton_divides_by_its_first_labels():
+    rng = np.random.default_rng(1)
+    paths, weights = [rng.integers(1, 5, 200).astype(np.uint64) for _ in range(6)], rng.integers(1, 9, 200)
+    whole = collocations.Counts.build(paths, weights)
+    for first, part in zip(whole.labels[0], whole.after_first(), strict=True):
+        own = collocations.Counts.build([p[paths[0] == first] for p in paths[1:]], weights[paths[0] == first])
+        assert part.to_bytes() == own.to_bytes()

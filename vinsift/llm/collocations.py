@@ -34,6 +34,8 @@ TOP = 2000                      # phrases per language
 COVERED = 80                    # percent of a phrase's occurrences within a longer one that make it redundant
 BLOCK_WORDS = 1 << 19
 SHARE_WORDS = 1 << 18           # windows in one share, about
+GROWS_FROM = 1 << 27            # words of an input from which on blocks and shares grow
+MOST_GROWN = 8                  # how many times they grow at most: a task's memory grows with them
 MOST_FREQUENT = 1 << 18         # frequent words known to all workers: 8 bytes each
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -55,17 +57,30 @@ class Counts(NamedTuple):
 
     @staticmethod
     def build(paths: Sequence[np.ndarray], weights: np.ndarray) -> "Counts":
-        """Add the paths in sorted order, each branching off where it first differs from the one before."""
         order = np.lexsort(paths[::-1])
-        branches, labels, firsts = np.arange(len(order)) == 0, [], []
+        return Counts.of_sorted([p[order] for p in paths], weights[order])
+
+    @staticmethod
+    def of_sorted(paths: Sequence[np.ndarray], weights: np.ndarray) -> "Counts":
+        """Add the paths in their order, each branching off where it first differs from the one before."""
+        branches, labels, firsts = np.arange(len(weights)) == 0, [], []
         for column in paths:
-            column = column[order]
             branches[1:] |= column[1:] != column[:-1]
             firsts.append(np.flatnonzero(branches))
             labels.append(column[firsts[-1]])
-        fanout = [np.diff(np.searchsorted(below, np.append(above, len(order)))).astype(np.int32)
+        fanout = [np.diff(np.searchsorted(below, np.append(above, len(weights)))).astype(np.int32)
                   for above, below in zip(firsts, firsts[1:])]
-        return Counts(labels, fanout, np.add.reduceat(weights[order], firsts[-1]))
+        return Counts(labels, fanout, np.add.reduceat(weights, firsts[-1]))
+
+    def after_first(self) -> Iterator["Counts"]:
+        """What follows each first label, as an automaton of its own."""
+        edges = [np.arange(len(self.labels[0]) + 1)]
+        for f in self.fanout:
+            edges.append(np.append(0, np.cumsum(f))[edges[-1]])
+        for bounds in zip(*(zip(e[:-1].tolist(), e[1:].tolist()) for e in edges[1:])):
+            own = [slice(*b) for b in bounds]
+            yield Counts([x[o] for x, o in zip(self.labels[1:], own)], [x[o] for x, o in zip(self.fanout[1:], own)],
+                         self.weights[own[-1]])
 
     @staticmethod
     def union(parts: Sequence["Counts"]) -> "Counts":
@@ -150,7 +165,7 @@ def _piece_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _windows(lang: np.ndarray, words: np.ndarray, left: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct windows of two words or more, as paths, and how often each occurs."""
+    """The distinct windows of two words or more, as ascending paths, and how often each occurs."""
     names, number = np.unique(words, return_inverse=True)
     names, number = np.append(_U(0), names), number + 1
     langs, lang_number = np.unique(lang, return_inverse=True)
@@ -191,11 +206,11 @@ def _deal(sent, shares: int, block_words: int):
     def dealt(block: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         paths, weights = _windows(*(np.concatenate(x) for x in zip(*block)))
         for decides, share, own, n in _shares(paths, weights, sent.value, shares):
-            order = np.argsort(share, kind="stable")
-            edges = np.append(np.flatnonzero(np.append(True, np.diff(share[order]) != 0)), len(order))
-            made = [Counts.build([p[order[a:b]] for p in own], n[order[a:b]]).to_bytes() for a, b in zip(edges, edges[1:])]
+            order = np.argsort(share, kind="stable")    # the windows of a share stay in ascending order
+            counts = Counts.of_sorted([x[order] for x in (share, *own)], n[order])
+            made = [c.to_bytes() for c in counts.after_first()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(made), decides)), pa.array(share[order[edges[:-1]]]), pa.array(made, pa.binary())],
+                [pa.array(np.full(len(made), decides)), pa.array(counts.labels[0]), pa.array(made, pa.binary())],
                 ["decides", "share", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,11 +268,22 @@ def _look_up(phrases: pa.Table, parts: pa.Table) -> pa.Table:
     return pa.table({"lang": parts["lang"], "words": parts["words"], "within": parts["within"], "n": found})
 
 
+def grown_sizes(every: int, block_words: int, share_words: int) -> tuple[int, int]:
+    """Words of a block and windows of a share for an input of ``every`` words.
+
+    There is an automaton for every block and share. Both grow with the root of a large input, so the number of
+    automata grows with the input and not with its square.
+    """
+    grown = min(max(1.0, (every / GROWS_FROM) ** 0.5), MOST_GROWN)
+    return int(block_words * grown), int(share_words * grown)
+
+
 def phrase_counts(texts: DataFrame, vocabulary: DataFrame, least: int = LEAST, block_words: int = BLOCK_WORDS,
                   share_words: int = SHARE_WORDS) -> DataFrame:
     """``lang, words, n`` of all phrases of 2 to 4 words with at least ``least`` occurrences."""
     spark = texts.sparkSession
     every = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    block_words, share_words = grown_sizes(every, block_words, share_words)
     frequent = (vocabulary.where(F.col("n") >= max(share_words // 16, least)).orderBy(F.desc("n")).limit(MOST_FREQUENT)
                 .select("word").toArrow()["word"].to_numpy().view(_U))
     deal = _deal(spark.sparkContext.broadcast(np.unique(frequent)), every // share_words + 1, block_words)
