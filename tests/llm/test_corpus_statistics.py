@@ -10,9 +10,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from vinsift.llm import collocations, divergence, language_model, packing, sharding
+from vinsift.llm import collocations, divergence, language_model, packing, sharding, storage
 
 SCHEMA = "doc_id long, text string, lang string, source string, name string, n long, value int, share int"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -223,6 +224,15 @@ def test_counts_and_word_numbers_take_few_bytes():
     assert [list(x) for x in language_model._answer(table)["levels"].to_pylist()] == [[2, 0, 17]] * 3
 
 
+def test_few_chunks_of_texts_are_read_at_once(spark):
+    """Rows of 2 MB each, made up of random bytes."""
+    rows = [(i, random.Random(i).randbytes(2 << 20)) for i in range(12)]
+    chunks = storage.stored(spark.createDataFrame(rows, "chunk long, place binary").coalesce(1), "chunks", **language_model.CHUNK_STORAGE)
+    groups = [m.row_group(i).num_rows for f in chunks.inputFiles()
+              for m in [pq.read_metadata(f.removeprefix("file://"))] for i in range(m.num_row_groups)]
+    assert sum(groups) == 12 and max(groups) <= 5
+
+
 def test_automata_grow_with_the_words_and_not_with_their_square():
     def automata(words):
         block, share = collocations.grown_sizes(words, collocations.BLOCK_WORDS, collocations.SHARE_WORDS)

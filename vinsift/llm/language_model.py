@@ -38,6 +38,11 @@ LEAST_BITS = 6                  # 64 segments at least, so that small inputs are
 BIGRAM_WEIGHT = 0.5
 ADDED = 0.1                     # count added to every word in the plain score
 
+# A chunk is one row of several MB. Word numbers repeat in no order, so only entropy coding shrinks them. Parquet looks at
+# sizes after 100 rows otherwise, and readers and Python workers would get all chunks of a task at once.
+CHUNK_STORAGE = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1",
+                 "parquet.block.size": str(8 << 20)}
+
 _U = np.uint64
 END = 0xE5D0F7E877A11EE5        # the token that ends every text
 
@@ -268,7 +273,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     kind = dict(source.dtypes)["id"]
     chunks = stored(source.mapInArrow(_gather, f"chunk long, n_tokens long, ids array<{kind}>, held_out array<boolean>, "
                                                "sizes binary, words binary, place binary"), "text-chunks",
-                    compression="zstd")     # word numbers repeat in no order: only entropy coding shrinks them
+                    **CHUNK_STORAGE)
     vocabulary = stored(chunks.mapInArrow(_count_words, "word long, n long").groupBy("word")
                         .agg(F.sum("n").alias("n")), "vocabulary")
     sent = spark.sparkContext.broadcast(model := _learn(vocabulary))
